@@ -15,7 +15,7 @@ from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
 from pitreport.functions import date_key_issue, scale_amount, strict_int, zero
 from pitreport.operators import latest_by_max, rollup_accounts
 from pitreport.plans.pipeline import KEY, LINE_ON, ReportBuild, typed_balances
-from pitreport.plans.ratings import RATING_ORDER
+from pitreport.plans.ratings import rating_order
 
 
 # ------------------------------------------------------------------ ledger
@@ -184,9 +184,9 @@ def report_exclusions(b: ReportBuild) -> DataFrame:
 # ----------------------------------------------------------------- ratings
 def rating_timeline(b: ReportBuild) -> DataFrame:
     """Every eligible scenario ranked newest first within its customer, with gaps."""
-    order = RATING_ORDER[:3]
+    order = rating_order()[:3]
     w = Window.partitionBy("entityid").orderBy(*order)
-    w_det = Window.partitionBy("entityid").orderBy(*RATING_ORDER)
+    w_det = Window.partitionBy("entityid").orderBy(*rating_order())
     w_all = Window.partitionBy("entityid")
     e = b.eligible.dropDuplicates(["scenarioid"])
     nxt = F.lead(F.col("approveddate")).over(w_det)

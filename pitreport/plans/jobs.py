@@ -26,7 +26,7 @@ from pitreport.plans import checks
 from pitreport.plans.pipeline import KEY, ReportBuild, typed_balances
 from pitreport.plans.ratings import context_quality as classify_contexts
 from pitreport.sources import load as loads
-from pitreport.sources.delivery import deliver_csv
+from pitreport.sources.delivery import deliver_csv, read_delivery
 from pitreport.sources.read import Sources, read_source
 from pitreport.sources.sinks import VersionedTable, publish_view, refresh_table, tables_root
 
@@ -167,7 +167,7 @@ def statement_metrics_lookup(spark: SparkSession, source: str) -> DataFrame:
     b = build(spark, source)
     first = b.expanded.agg(F.min_by("entityid", F.col("entityid").try_cast("bigint")).alias("entityid"))
     requested = b.expanded.join(first, "entityid", "left_semi").select("entityid", "statementid")
-    return statement_metrics(b.totals, requested, ["entityid", "statementid"])
+    return statement_metrics(b.totals, requested, ["entityid", "statementid"]).select(*b.totals.columns)
 
 
 def account_coverage(spark: SparkSession, source: str) -> DataFrame:
@@ -300,7 +300,7 @@ def export_file(spark: SparkSession, source: str) -> DataFrame:
     """The export delivered as CSV files with a header, in export order, and read back."""
     export = build(spark, source).export()
     path = deliver_csv(export, _table(spark, "export_file", source).path)
-    return spark.read.schema(export.schema).option("header", True).csv(path)
+    return read_delivery(spark, path, export.schema)
 
 
 def debt_ratios(spark: SparkSession, source: str) -> DataFrame:
@@ -346,7 +346,7 @@ def report_row_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Report rows of one customer label and publish date: here the smallest pair in the report."""
     r = build(spark, source).report
     first = r.agg(F.min(F.struct("entityid2", "publish_date")).alias("k")).select("k.entityid2", "k.publish_date")
-    return r.join(first, ["entityid2", "publish_date"], "left_semi")
+    return r.join(first, ["entityid2", "publish_date"], "left_semi").select(*r.columns)
 
 
 def statement_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -197,7 +197,9 @@ class ReportBuild:
 
     def bucket_totals(self, buckets: tuple[Bucket, ...] = BUCKETS, lines: DataFrame | None = None) -> DataFrame:
         """Bucket totals of the statements that have lines in the buckets' accounts."""
-        return rollup_accounts(self.snapshot if lines is None else lines, KEY, buckets)
+        accounts = sorted({a for b in buckets for a in b.accounts})
+        lines = self.snapshot if lines is None else lines
+        return rollup_accounts(lines.where(F.col("accountid").isin(*accounts)), KEY, buckets)
 
     @cached_property
     def totals(self) -> DataFrame:

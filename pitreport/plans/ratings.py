@@ -20,15 +20,17 @@ from pitreport.params import ReportParams
 
 RATING_COLUMNS = ("entityid", "financialcontext", "approveddate", "updateddate_", "sourcepopulateddate_")
 
-# Newest approval first; then the later load, then the greater context in
-# binary order; the last two only make exact ties deterministic.
-RATING_ORDER = (
-    F.col("approveddate").desc(),
-    F.col("sourcepopulateddate_").desc(),
-    F.col("financialcontext").desc(),
-    F.col("updateddate_").desc_nulls_last(),
-    F.col("scenarioid").desc_nulls_last(),
-)
+
+def rating_order() -> list:
+    """Newest approval first; then the later load, then the greater context in
+    binary order.  The last two keys only make exact ties deterministic."""
+    return [
+        F.col("approveddate").desc(),
+        F.col("sourcepopulateddate_").desc(),
+        F.col("financialcontext").desc(),
+        F.col("updateddate_").desc_nulls_last(),
+        F.col("scenarioid").desc_nulls_last(),
+    ]
 
 
 def eligible_ratings(ratings: DataFrame, params: ReportParams) -> DataFrame:
@@ -49,7 +51,7 @@ def eligible_ratings(ratings: DataFrame, params: ReportParams) -> DataFrame:
 
 def latest_ratings(eligible: DataFrame) -> DataFrame:
     """One rating per customer: the latest approval (``DISTINCT ON`` entity)."""
-    return latest_per_key(eligible, ["entityid"], RATING_ORDER).select(*RATING_COLUMNS)
+    return latest_per_key(eligible, ["entityid"], rating_order()).select(*RATING_COLUMNS)
 
 
 def expand_context(latest: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ the Spark jobs, not part of them.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from pitreport.params import ReportParams
@@ -20,6 +21,13 @@ SOURCE_TABLES = (
 )
 
 
+# Parameters of the queries that do not run with the report's defaults.
+QUERY_PARAMS: dict[str, ReportParams] = {
+    "scheduled_credit_report": ReportParams().for_run_date(dt.date(2022, 8, 5)),
+    "report_as_of_load_time": ReportParams().as_of_moment(dt.datetime(2022, 1, 1)),
+}
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "report_base")
 
@@ -43,9 +51,9 @@ def _fill(text: str, params: ReportParams) -> str:
 
 def reference_sql(name: str, params: ReportParams | None = None) -> str:
     """The full DuckDB SQL text of query ``name``."""
-    params = params or ReportParams()
+    params = params or QUERY_PARAMS.get(name, ReportParams())
     text = (SQL_DIR / f"{name}.sql").read_text()
     if text.startswith(BASE_MARK):
         base = (SQL_DIR / "report_base.sql").read_text()
-        return _fill(base, params) + "\n" + text
+        return _fill(base + "\n" + text, params)
     return text

@@ -5,7 +5,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A NULL is written as \\N and an empty string as "", so a reader can tell
+# them apart.
+NULL_MARK = "\\N"
+CSV_OPTIONS = {"header": "true", "nullValue": NULL_MARK}
 
 
 def deliver_csv(df: DataFrame, folder: str) -> str:
@@ -16,5 +22,10 @@ def deliver_csv(df: DataFrame, folder: str) -> str:
     gets its own folder, so a consumer never sees a half-written one.
     """
     path = f"{folder.rstrip('/')}/delivery={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:6]}"
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a delivery back with its schema, NULLs and empty strings kept apart."""
+    return spark.read.schema(schema).options(header="true", nullValue=NULL_MARK).csv(path)
