@@ -137,9 +137,12 @@ def typed_balances(balances: DataFrame) -> DataFrame:
 class ReportBuild:
     """All intermediates of one report run, built lazily and shared."""
 
-    def __init__(self, sources: Sources, params: ReportParams | None = None):
+    def __init__(self, sources: Sources, params: ReportParams | None = None, materialize: bool = True):
         self.params = params or ReportParams()
         self.sources = sources.loaded_by(self.params.as_of)
+        # Write the shared scope to the checkpoint folder; off only for plans
+        # that must stay lazy (streaming).
+        self.materialize = materialize
 
     # ----------------------------------------------------------- ratings
     @cached_property
@@ -154,17 +157,30 @@ class ReportBuild:
     def expanded(self) -> DataFrame:
         return rating_plans.expand_context(self.latest)
 
-    @cached_property
-    def scope_keys(self) -> DataFrame:
-        """Distinct scope statements with the rating's load time as cutoff."""
-        return self.expanded.select(*KEY, F.col("sourcepopulateddate_").alias("cutoff")).distinct()
-
     @cached_property
     def scope(self) -> DataFrame:
-        """Distinct scope statements with version, cutoff and approval time."""
-        return self.expanded.select(
+        """Distinct scope statements with entity version, cutoff and approval time.
+
+        Every branch of the report (balances, statements, customer versions)
+        starts from it.  It holds one row per rated statement -- far smaller
+        than the ledger -- so it is written once to the checkpoint folder
+        (``checkpoint()``), which both shares it between branches and cuts
+        the rating lineage.
+        """
+        scope = self.expanded.select(
             *KEY, "entityversion", F.col("sourcepopulateddate_").alias("cutoff"), F.col("approveddate").alias("rating_approveddate")
         ).distinct()
+        return scope.checkpoint() if self.materialize else scope
+
+    @cached_property
+    def scope_keys(self) -> DataFrame:
+        """Scope statements with the rating's load time as cutoff.
+
+        One customer has one chosen rating, so the cutoff (and the other
+        rating columns) depend on the customer alone and the scope stays
+        distinct on its key.
+        """
+        return self.scope.select(*KEY, "cutoff")
 
     # ---------------------------------------------------------- balances
     @cached_property
@@ -175,9 +191,13 @@ class ReportBuild:
     def chosen_versions(self) -> DataFrame:
         """Per scope statement, the balance version loaded last strictly before the cutoff.
 
-        Chosen over every account, before any account filter.
+        Chosen over every account, before any account filter.  One row per
+        scope statement; checkpointed like the scope, because both the line
+        snapshot and the per-statement totals start from it and the ledger
+        should be scanned for it once.
         """
-        return asof_version(self.scope_keys, self.balances, LINE_ON, "sourcepopulateddate_", "versionid_", "cutoff", strict=True)
+        chosen = asof_version(self.scope_keys, self.balances, LINE_ON, "sourcepopulateddate_", "versionid_", "cutoff", strict=True)
+        return chosen.checkpoint() if self.materialize else chosen
 
     @cached_property
     def report_lines(self) -> DataFrame:

@@ -19,32 +19,20 @@ def duck_connect(source: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, bool):
+def _canon(v):
+    """A comparable form: exact numbers by value, doubles to 9 significant digits."""
+    if v is None or isinstance(v, bool):
         return v
-    if isinstance(v, Decimal):
-        return ("num", format(v.normalize(), "f") if v == v.to_integral_value() or True else v)
+    if isinstance(v, (Decimal, int)):
+        d = Decimal(v)
+        return ("num", d.normalize() if d != 0 else Decimal(0))
     if isinstance(v, float):
-        if math.isnan(v):
-            return ("float", "nan")
-        return ("float", float(f"{v:.9g}"))
-    if isinstance(v, int):
-        return ("num", format(Decimal(v).normalize(), "f"))
+        return ("float", "nan") if math.isnan(v) else ("float", float(f"{v:.9g}"))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None))
     return v
 
 
-def _canon(v):
-    n = _norm(v)
-    if isinstance(n, tuple) and n[0] == "num":
-        d = Decimal(n[1])
-        return ("num", d.normalize() if d != 0 else Decimal(0))
-    return n
-
-
 def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_canon(v) for v in r) for r in df.collect()]
 
