@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
 from pitreport.functions import date_key_issue, scale_amount, strict_int, zero
 from pitreport.operators import latest_by_max, rollup_accounts
+from pitreport.operators.ranking import split_rank
 from pitreport.plans.pipeline import KEY, LINE_ON, ReportBuild, typed_balances
 from pitreport.plans.ratings import rating_order
 
@@ -182,21 +183,24 @@ def report_exclusions(b: ReportBuild) -> DataFrame:
 
 
 # ----------------------------------------------------------------- ratings
-def rating_timeline(b: ReportBuild) -> DataFrame:
-    """Every eligible scenario ranked newest first within its customer, with gaps."""
-    order = rating_order()[:3]
-    w = Window.partitionBy("entityid").orderBy(*order)
-    w_det = Window.partitionBy("entityid").orderBy(*rating_order())
-    w_all = Window.partitionBy("entityid")
+def rating_timeline(b: ReportBuild, slices: int | None = None) -> DataFrame:
+    """Every eligible scenario ranked newest first within its customer, with gaps.
+
+    A customer may hold a large share of all scenarios, so the ranking is
+    split across range partitions rather than done in one window per
+    customer.
+    """
     e = b.eligible.dropDuplicates(["scenarioid"])
-    nxt = F.lead(F.col("approveddate")).over(w_det)
-    return e.select(
+    n = slices or int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = rating_order()
+    ranked = split_rank(e, "entityid", order[:3], order, "approveddate", n)
+    return ranked.select(
         "scenarioid",
         "entityid",
         "approveddate",
-        F.rank().over(w).alias("rank"),
-        F.count(F.lit(1)).over(w_all).cast("int").alias("n_eligible"),
-        F.datediff(F.to_date("approveddate"), F.to_date(nxt)).alias("days_to_previous"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("group_size").cast("int").alias("n_eligible"),
+        F.datediff(F.to_date("approveddate"), F.to_date("next_approveddate")).alias("days_to_previous"),
     )
 
 

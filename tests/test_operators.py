@@ -125,3 +125,28 @@ def test_reconcile(spark):
     right = spark.createDataFrame([(1, "a", None), (2, "b", 5), (4, "d", 1)], "k int, x string, y int")
     got = {r.k: r.status for r in reconcile(left, right, ["k"], ["x", "y"]).collect()}
     assert got == {2: "differs", 3: "missing_in_right", 4: "missing_in_left"}
+
+
+def test_split_rank_matches_window_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from pitreport.operators.ranking import split_rank
+
+    rnd = random.Random(11)
+    # Group "hot" holds most rows and spans several slices; ties on t are common.
+    rows = [("hot" if rnd.random() < 0.8 else f"g{rnd.randint(1, 5)}", rnd.randint(1, 30), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    rank_order = [F.col("t").desc()]
+    full_order = [F.col("t").desc(), F.col("id").desc()]
+    got = split_rank(df, "g", rank_order, full_order, "id", slices=7)
+    w = Window.partitionBy("g")
+    want = df.select(
+        "*",
+        F.rank().over(w.orderBy(*rank_order)).alias("rank"),
+        F.count(F.lit(1)).over(w).alias("group_size"),
+        F.lead("id").over(w.orderBy(*full_order)).alias("next_id"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # The hot group really is spread over several range slices.
+    ranged = df.repartitionByRange(7, F.col("g"), *rank_order).withColumn("s", F.spark_partition_id())
+    assert ranged.where(F.col("g") == "hot").select("s").distinct().count() > 1
