@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitreport.sources.sinks import has_checkpoint_dir
+
 CHECKPOINT_EVERY = 3
 
 
@@ -26,6 +28,8 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     Runs until no label changes; the number of rounds follows the graph's
     diameter.
     """
+    if not has_checkpoint_dir(edges.sparkSession):
+        raise RuntimeError("connected_components needs spark.checkpoint.dir on shared storage")
     e = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).where(F.col("n").isNotNull()).distinct()
     e = e.checkpoint()
     labels = e.select("n").distinct().withColumn("c", F.col("n")).checkpoint()

@@ -15,7 +15,7 @@ from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
 from pitreport.functions import date_key_issue, scale_amount, strict_int, zero
 from pitreport.operators import latest_by_max, rollup_accounts
 from pitreport.operators.ranking import split_rank
-from pitreport.plans.pipeline import KEY, LINE_ON, ReportBuild, typed_balances
+from pitreport.plans.pipeline import BUCKET_COLUMNS, KEY, LINE_ON, MEASURE_COLUMNS, ReportBuild, typed_balances
 from pitreport.plans.ratings import rating_order
 
 
@@ -305,3 +305,45 @@ def entity_version_crosscheck(entities: DataFrame, facts: DataFrame) -> DataFram
         F.col("status").isNotNull()
     )
 
+
+
+def report_funnel(b: ReportBuild) -> DataFrame:
+    """Customers and statements that survive each stage of the report.
+
+    One global aggregate per stage (distinct counts are two-phase, so no
+    stage gathers its rows in one task), seven rows in all.
+    """
+    statement = F.struct(*KEY)
+    stages = [
+        ("ratings", b.sources.ratings, None),
+        ("eligible_ratings", b.eligible, None),
+        ("scope", b.scope, statement),
+        ("balance_version", b.chosen_versions, statement),
+        ("statement_version", b.any_length_pick, statement),
+        ("twelve_month_statement", b.twelve_month_pick, statement),
+        ("report", b.wide.select(F.col("scope_entityid").alias("entityid"), "financialid", F.col("scope_statementid").alias("statementid")), statement),
+    ]
+    parts = []
+    for step, (name, df, stmt) in enumerate(stages, start=1):
+        parts.append(
+            df.agg(
+                F.count_distinct("entityid").alias("customers"),
+                (F.count_distinct(stmt) if stmt is not None else F.lit(None).cast("bigint")).alias("statements"),
+            ).select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "customers", "statements")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def zero_filled_measures(b: ReportBuild) -> DataFrame:
+    """Per zero-filled report column: rows, and rows whose 0.00 only replaces a missing value."""
+    a = b.assembled
+    sources = {**{out: src for out, src in MEASURE_COLUMNS.items()}, **BUCKET_COLUMNS}
+    counts = a.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count(F.when(F.col(src).isNull(), F.lit(1))).alias(out) for out, src in sources.items()],
+    )
+    pairs = F.explode(F.array(*[F.struct(F.lit(out).alias("report_column"), F.col(out).alias("n_filled")) for out in sources]))
+    return counts.select("n_rows", pairs.alias("p")).select("p.report_column", "n_rows", "p.n_filled")

@@ -76,8 +76,7 @@ def load_statements(spark: SparkSession, source: str) -> DataFrame:
 def load_entities(spark: SparkSession, source: str) -> DataFrame:
     """Distinct typed customer versions, published as a table."""
     typed = _table(spark, "entities_typed", source)
-    typed.publish(loads.load_entities(read_source(spark, source, "entities")))
-    return typed.read()
+    return typed.read(typed.publish(loads.load_entities(read_source(spark, source, "entities"))))
 
 
 # ---------------------------------------------------------------- ratings
@@ -280,8 +279,7 @@ def entity_version_crosscheck(spark: SparkSession, source: str) -> DataFrame:
 def credit_report(spark: SparkSession, source: str) -> DataFrame:
     """The credit report, published as a durable table replaced on each run, and read back."""
     table = _table(spark, "credit_report", source)
-    table.publish(build(spark, source).report)
-    return table.read()
+    return table.read(table.publish(build(spark, source).report))
 
 
 def compact_report(spark: SparkSession, source: str) -> DataFrame:
@@ -292,8 +290,7 @@ def export_report(spark: SparkSession, source: str) -> DataFrame:
     """The export, published as a table whose files hold the rows in export order."""
     export = build(spark, source).export()
     table = _table(spark, "export_report", source)
-    table.publish(export)
-    return table.read().orderBy(F.col("entityid2").asc_nulls_last(), F.col("publish_date").asc_nulls_last())
+    return table.read(table.publish(export)).orderBy(F.col("entityid2").asc_nulls_last(), F.col("publish_date").asc_nulls_last())
 
 
 def export_file(spark: SparkSession, source: str) -> DataFrame:
@@ -365,8 +362,7 @@ def scheduled_credit_report(spark: SparkSession, source: str) -> DataFrame:
     """The report for the run date stored in the run parameter table, published as a table."""
     run_date = read_run_date(spark, source)
     table = _table(spark, "scheduled_credit_report", source)
-    table.publish(build(spark, source, ReportParams().for_run_date(run_date)).report)
-    return table.read()
+    return table.read(table.publish(build(spark, source, ReportParams().for_run_date(run_date)).report))
 
 
 def read_run_date(spark: SparkSession, source: str) -> dt.date:
@@ -387,6 +383,16 @@ def report_run_diff(spark: SparkSession, source: str) -> DataFrame:
     return checks.report_run_diff(before, after)
 
 
+def report_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Customers and statements left after each report stage."""
+    return checks.report_funnel(build(spark, source))
+
+
+def zero_filled_measures(spark: SparkSession, source: str) -> DataFrame:
+    """How many printed 0.00 values of each report column fill a missing value."""
+    return checks.zero_filled_measures(build(spark, source))
+
+
 # -------------------------------------------------------- run parameters
 def run_parameter_table(spark: SparkSession, source: str) -> VersionedTable:
     """The writable run parameter table, created from the source table when missing."""

@@ -44,6 +44,7 @@ from pitreport.operators import (
 from pitreport.params import ReportParams
 from pitreport.plans import ratings as rating_plans
 from pitreport.sources.read import Sources
+from pitreport.sources.sinks import has_checkpoint_dir
 
 KEY = ["entityid", "financialid", "statementid"]
 LINE_ON = ["financialid", "statementid"]
@@ -140,9 +141,9 @@ class ReportBuild:
     def __init__(self, sources: Sources, params: ReportParams | None = None, materialize: bool = True):
         self.params = params or ReportParams()
         self.sources = sources.loaded_by(self.params.as_of)
-        # Write the shared scope to the checkpoint folder; off only for plans
-        # that must stay lazy (streaming).
-        self.materialize = materialize
+        # Write the shared scope and version picks to the checkpoint folder
+        # when the session names one; otherwise they stay lazy.
+        self.materialize = materialize and has_checkpoint_dir(sources.ratings.sparkSession)
 
     # ----------------------------------------------------------- ratings
     @cached_property

@@ -30,6 +30,11 @@ def tables_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether ``checkpoint()`` has a reliable folder to write to."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -75,17 +80,17 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_version() is not None
 
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def read(self, version: str | None = None) -> DataFrame:
+        """The current version, or the given one."""
+        version = version or self.current_version()
         if version is None:
             raise FileNotFoundError(f"table {self.path} has no published version")
         return self.spark.read.parquet(self.version_path(version))
 
-    def publish(self, df: DataFrame, sort_within: list | None = None) -> str:
+    def publish(self, df: DataFrame) -> str:
         """Write ``df`` as a new version and make it current; return the version id."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        out = df if sort_within is None else df.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(self.version_path(version))
+        df.write.mode("errorifexists").parquet(self.version_path(version))
         stamp = self.spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
         stamp.coalesce(1).write.mode("append").parquet(self._manifest)
         return version
