@@ -277,7 +277,13 @@ def entity_version_crosscheck(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------------------ report
 def credit_report(spark: SparkSession, source: str) -> DataFrame:
-    """The credit report, published as a durable table replaced on each run, and read back."""
+    """The credit report, published as a durable table replaced on each run, and read back.
+
+    Balance lines whose amount is not a number are left out of the totals and
+    published to the balance quarantine with their raw values.
+    """
+    quarantine = loads.load_balances(read_source(spark, source, "balances")).quarantine
+    _table(spark, "credit_report_balance_quarantine", source).publish(quarantine)
     table = _table(spark, "credit_report", source)
     return table.read(table.publish(build(spark, source).report))
 
@@ -366,7 +372,8 @@ def scheduled_credit_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_run_date(spark: SparkSession, source: str) -> dt.date:
-    row = read_source(spark, source, "run_parameters").where(F.col("id_") == 1).select("ref_date").first()
+    """The run date stored for id 1 in the run parameter table (as maintained by ``set_run_date``)."""
+    row = run_parameter_table(spark, source).read().where(F.col("id_") == 1).select("ref_date").first()
     if row is None or row[0] is None:
         raise ValueError("run_parameters has no run date for id_ 1")
     return row[0]
