@@ -2,8 +2,11 @@
 
 from pitreport.functions.money import (
     MONEY,
+    debt_to_ebitda,
+    interest_coverage,
     is_plain_decimal,
     money,
+    net_debt_to_ebitda,
     ratio,
     scale_amount,
     to_cents,
@@ -34,6 +37,9 @@ __all__ = [
     "context_has_version",
     "context_statement_tokens",
     "date_key_issue",
+    "debt_to_ebitda",
+    "interest_coverage",
+    "net_debt_to_ebitda",
     "format_yyyymmdd",
     "in_date_window",
     "is_plain_decimal",

@@ -71,3 +71,18 @@ def ratio(numerator: Column, denominator: Column, on_zero: str = "zero") -> Colu
     if on_zero == "null":
         return F.when(d == F.lit(0), F.lit(None).cast(MONEY)).otherwise(quotient)
     raise ValueError(f"on_zero must be 'zero' or 'null', not {on_zero!r}")
+
+
+def debt_to_ebitda(debt: Column, ebitda: Column, on_zero: str = "zero") -> Column:
+    """Banking debt over EBITDA; NULL when either is NULL (debt is not zero-filled)."""
+    return ratio(debt, ebitda, on_zero)
+
+
+def net_debt_to_ebitda(debt: Column, cash: Column, ebitda: Column, on_zero: str = "zero") -> Column:
+    """(Debt, or 0 when absent, minus cash) over EBITDA."""
+    return ratio(F.coalesce(debt, zero()) - cash, ebitda, on_zero)
+
+
+def interest_coverage(ebitda: Column, interest: Column, on_zero: str = "zero") -> Column:
+    """EBITDA over interest expense; a missing interest bucket counts as zero under ``on_zero="zero"``."""
+    return ratio(ebitda, F.coalesce(interest, zero()) if on_zero == "zero" else interest, on_zero)

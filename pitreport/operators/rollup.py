@@ -18,6 +18,19 @@ def _signed(bucket: Bucket, account: Column, amount: Column) -> Column:
     return expr
 
 
+def filter_accounts(df: DataFrame, codes: Iterable[str], account: str = "accountid") -> DataFrame:
+    """Lines of the listed accounts (exact text); a literal list, so it reaches the scan."""
+    return df.where(F.col(account).isin(*sorted(set(codes))))
+
+
+def enrich(base: DataFrame, metrics: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Left-join metric tables on a key, keeping base rows that lack them."""
+    out = base
+    for m in metrics:
+        out = out.join(m, list(on), "left")
+    return out
+
+
 def bucket_total(bucket: Bucket, account: str = "accountid", amount: str = "amount") -> Column:
     """Signed sum of a bucket's accounts; NULL when the group has none of them.
 

@@ -112,3 +112,12 @@ def asof_join(
     """Latest history row per ``identity`` loaded before (or at) the cutoff."""
     cand = history_before(scope, history, on, time, cutoff, strict)
     return latest_per_key(cand, identity, [F.col(time).desc(), *tie_break])
+
+
+def join_version(facts: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Attach the dimension row of the exact (key, version) each fact names.
+
+    An inner join: facts whose version is NULL or missing from the dimension
+    drop out.  Repeated dimension rows must be removed first.
+    """
+    return facts.join(dim, list(on), "inner")

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pitreport.accounts import BUCKETS, INVENTORY, REPORT_ACCOUNTS, Bucket
 from pitreport.functions import (
     MONEY,
+    debt_to_ebitda,
     format_yyyymmdd,
+    interest_coverage,
     is_plain_decimal,
     money,
+    net_debt_to_ebitda,
     parse_date_key,
-    ratio,
     scale_amount,
     strict_int,
     to_cents,
@@ -35,7 +37,10 @@ from pitreport.functions import (
 )
 from pitreport.operators import (
     asof_version,
+    enrich,
+    filter_accounts,
     history_before,
+    join_version,
     latest_per_key,
     period_change,
     rollup_accounts,
@@ -135,6 +140,11 @@ def typed_balances(balances: DataFrame) -> DataFrame:
     )
 
 
+def full_period(statements: DataFrame, months: int = 12) -> DataFrame:
+    """Statements covering ``months`` months (applied before any version pick)."""
+    return statements.where(F.col("statementmonths") == F.lit(months))
+
+
 class ReportBuild:
     """All intermediates of one report run, built lazily and shared."""
 
@@ -203,7 +213,7 @@ class ReportBuild:
     @cached_property
     def report_lines(self) -> DataFrame:
         """Raw lines of the chosen versions in the report accounts, loaded before the cutoff."""
-        lines = self.balances.where(F.col("accountid").isin(*REPORT_ACCOUNTS))
+        lines = filter_accounts(self.balances, REPORT_ACCOUNTS)
         snap = version_snapshot(self.chosen_versions, lines, LINE_ON, "versionid_", "sourcepopulateddate_", "cutoff")
         return snap.withColumn("amount", scale_amount(F.col("cents"), F.col("originrounding")))
 
@@ -218,9 +228,8 @@ class ReportBuild:
 
     def bucket_totals(self, buckets: tuple[Bucket, ...] = BUCKETS, lines: DataFrame | None = None) -> DataFrame:
         """Bucket totals of the statements that have lines in the buckets' accounts."""
-        accounts = sorted({a for b in buckets for a in b.accounts})
         lines = self.snapshot if lines is None else lines
-        return rollup_accounts(lines.where(F.col("accountid").isin(*accounts)), KEY, buckets)
+        return rollup_accounts(filter_accounts(lines, [a for b in buckets for a in b.accounts]), KEY, buckets)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -265,7 +274,7 @@ class ReportBuild:
     @cached_property
     def twelve_month_pick(self) -> DataFrame:
         """The latest statement version of the report's length, filtered before the pick."""
-        return self._pick(self.statement_candidates.where(F.col("statementmonths") == F.lit(self.params.months)))
+        return self._pick(full_period(self.statement_candidates, self.params.months))
 
     @cached_property
     def capital(self) -> DataFrame:
@@ -295,11 +304,12 @@ class ReportBuild:
         Ratios read the raw, nullable inputs; zero-filling happens only in the
         projection of the report columns.
         """
-        pick = self.twelve_month_pick
-        base = pick.join(self.entities, ["__entity", "entityversion"], "inner")
-        base = base.join(self.totals, KEY, "left")
+        # The pick is already partitioned by pkid_, so the capital change joins
+        # first without moving it; the customer versions are a small dimension.
         cap = self.capital.select("pkid_", "chgcommonsharecapital_chgsharepremium")
-        return base.join(cap, ["pkid_"], "left")
+        base = enrich(self.twelve_month_pick, [cap], ["pkid_"])
+        base = join_version(base, self.entities, ["__entity", "entityversion"])
+        return enrich(base, [self.totals], KEY)
 
     def ratio_columns(self, on_zero: str | None = None) -> dict[str, Column]:
         on_zero = on_zero or self.params.on_zero
@@ -307,11 +317,10 @@ class ReportBuild:
         c = to_cents(F.col("cashandequivalents"))
         d = F.col("totalbankingdebt")
         i = F.col("interestexpense")
-        interest = F.coalesce(i, zero()) if on_zero == "zero" else i
         return {
-            "totalbankingdebttoebitda": ratio(d, e, on_zero),
-            "netbankingdebttoebitda": ratio(F.coalesce(d, zero()) - c, e, on_zero),
-            "interestcoverage": ratio(e, interest, on_zero),
+            "totalbankingdebttoebitda": debt_to_ebitda(d, e, on_zero),
+            "netbankingdebttoebitda": net_debt_to_ebitda(d, c, e, on_zero),
+            "interestcoverage": interest_coverage(e, i, on_zero),
         }
 
     @cached_property

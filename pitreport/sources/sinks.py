@@ -101,6 +101,13 @@ class VersionedTable:
             self.publish(self.spark.createDataFrame([], schema))
 
 
+def create_table(spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
+    """A versioned table at ``path``, created empty with ``schema`` if it has no version."""
+    table = VersionedTable(spark, path)
+    table.create_if_missing(schema)
+    return table
+
+
 def write_table(df: DataFrame, table: VersionedTable) -> str:
     """Replace a durable result table with ``df``."""
     return table.publish(df)
