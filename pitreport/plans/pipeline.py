@@ -46,6 +46,7 @@ from pitreport.operators import (
     rollup_accounts,
     version_snapshot,
 )
+from pitreport.operators.sizing import broadcast_if_small
 from pitreport.params import ReportParams
 from pitreport.plans import ratings as rating_plans
 from pitreport.sources.read import Sources
@@ -176,12 +177,13 @@ class ReportBuild:
         starts from it.  It holds one row per rated statement -- far smaller
         than the ledger -- so it is written once to the checkpoint folder
         (``checkpoint()``), which both shares it between branches and cuts
-        the rating lineage.
+        the rating lineage.  When its counted size is small it is broadcast,
+        so the ledger and statements are joined to it without a shuffle.
         """
         scope = self.expanded.select(
             *KEY, "entityversion", F.col("sourcepopulateddate_").alias("cutoff"), F.col("approveddate").alias("rating_approveddate")
         ).distinct()
-        return scope.checkpoint() if self.materialize else scope
+        return broadcast_if_small(scope.checkpoint()) if self.materialize else scope
 
     @cached_property
     def scope_keys(self) -> DataFrame:
@@ -208,7 +210,7 @@ class ReportBuild:
         should be scanned for it once.
         """
         chosen = asof_version(self.scope_keys, self.balances, LINE_ON, "sourcepopulateddate_", "versionid_", "cutoff", strict=True)
-        return chosen.checkpoint() if self.materialize else chosen
+        return broadcast_if_small(chosen.checkpoint()) if self.materialize else chosen
 
     @cached_property
     def report_lines(self) -> DataFrame:
