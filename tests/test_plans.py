@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from pitreport.plans import jobs
@@ -30,3 +32,19 @@ def test_at_most_two_balance_scans(report_plan):
 
 def test_account_filter_reaches_the_scan(report_plan):
     assert "In(accountid" in report_plan
+
+
+def test_report_is_the_same_without_broadcasts(spark, data_dir):
+    src = str(data_dir / "odd")
+    default = jobs.build(spark, src).report.collect()
+    spark.conf.set("pitreport.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = jobs.build(spark, src)
+        plan = b.report._jdf.queryExecution().executedPlan().toString()
+        shuffled = b.report.collect()
+    finally:
+        spark.conf.unset("pitreport.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert Counter(map(tuple, shuffled)) == Counter(map(tuple, default))
