@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.sources.sinks import has_checkpoint_dir
+from pitreport.sources.sinks import materialize
 
 CHECKPOINT_EVERY = 3
 
@@ -28,11 +28,9 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     Runs until no label changes; the number of rounds follows the graph's
     diameter.
     """
-    if not has_checkpoint_dir(edges.sparkSession):
-        raise RuntimeError("connected_components needs spark.checkpoint.dir on shared storage")
     e = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).where(F.col("n").isNotNull()).distinct()
-    e = e.checkpoint()
-    labels = e.select("n").distinct().withColumn("c", F.col("n")).checkpoint()
+    e = materialize(e)
+    labels = materialize(e.select("n").distinct().withColumn("c", F.col("n")))
     rnd = 0
     previous = None
     while True:
@@ -42,7 +40,7 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
         new = labels.join(pulled, "n", "left").select(
             "n", F.least(F.coalesce("c2", "c"), "c").alias("c"), F.coalesce(F.col("c2") < F.col("c"), F.lit(False)).alias("chg")
         )
-        new = new.checkpoint() if rnd % CHECKPOINT_EVERY == 0 else new.cache()
+        new = materialize(new) if rnd % CHECKPOINT_EVERY == 0 else new.cache()
         changed = new.where("chg").count()
         if previous is not None:
             previous.unpersist()

@@ -50,7 +50,7 @@ from pitreport.operators.sizing import broadcast_if_small
 from pitreport.params import ReportParams
 from pitreport.plans import ratings as rating_plans
 from pitreport.sources.read import Sources
-from pitreport.sources.sinks import has_checkpoint_dir
+from pitreport.sources.sinks import materialize
 
 KEY = ["entityid", "financialid", "statementid"]
 LINE_ON = ["financialid", "statementid"]
@@ -149,12 +149,12 @@ def full_period(statements: DataFrame, months: int = 12) -> DataFrame:
 class ReportBuild:
     """All intermediates of one report run, built lazily and shared."""
 
-    def __init__(self, sources: Sources, params: ReportParams | None = None, materialize: bool = True):
+    def __init__(self, sources: Sources, params: ReportParams | None = None, share: bool = True):
         self.params = params or ReportParams()
         self.sources = sources.loaded_by(self.params.as_of)
-        # Write the shared scope and version picks to the checkpoint folder
-        # when the session names one; otherwise they stay lazy.
-        self.materialize = materialize and has_checkpoint_dir(sources.ratings.sparkSession)
+        # Compute the scope and version picks once (checkpointed when the
+        # session names a checkpoint folder); off keeps the plan fully lazy.
+        self.share = share
 
     # ----------------------------------------------------------- ratings
     @cached_property
@@ -183,7 +183,7 @@ class ReportBuild:
         scope = self.expanded.select(
             *KEY, "entityversion", F.col("sourcepopulateddate_").alias("cutoff"), F.col("approveddate").alias("rating_approveddate")
         ).distinct()
-        return broadcast_if_small(scope.checkpoint()) if self.materialize else scope
+        return broadcast_if_small(materialize(scope)) if self.share else scope
 
     @cached_property
     def scope_keys(self) -> DataFrame:
@@ -210,7 +210,7 @@ class ReportBuild:
         should be scanned for it once.
         """
         chosen = asof_version(self.scope_keys, self.balances, LINE_ON, "sourcepopulateddate_", "versionid_", "cutoff", strict=True)
-        return broadcast_if_small(chosen.checkpoint()) if self.materialize else chosen
+        return broadcast_if_small(materialize(chosen)) if self.share else chosen
 
     @cached_property
     def report_lines(self) -> DataFrame:

@@ -35,6 +35,21 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for reuse and cut its lineage where possible.
+
+    With a checkpoint folder, ``checkpoint()`` writes it to shared storage,
+    which survives lost executors.  Without one (a session that names no
+    folder), it is cached and computed eagerly; lost blocks are then
+    recomputed from lineage.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint()
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

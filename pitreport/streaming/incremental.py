@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pitreport.params import ReportParams
 from pitreport.plans.pipeline import ReportBuild
 from pitreport.sources.read import Sources
-from pitreport.sources.sinks import VersionedTable
+from pitreport.sources.sinks import VersionedTable, materialize
 
 
 def period_bounds(first: dt.datetime, last: dt.datetime, months: int = 12) -> list[dt.datetime]:
@@ -111,7 +111,7 @@ class IncrementalReport:
         after = self.last_bound()
         if after is not None and until <= after:
             return
-        entities = affected_entities(sources, after, until).checkpoint()
+        entities = materialize(affected_entities(sources, after, until))
         fresh = batch_report(sources, self.params, entities, until)
         current = self.table.read() if self.table.exists() else None
         self.table.publish(merge(current, entities, fresh))
