@@ -16,6 +16,7 @@ from pitreport.functions.dates import (
     date_key_issue,
     format_yyyymmdd,
     in_date_window,
+    ntz,
     parse_date_key,
 )
 from pitreport.functions.context import (
@@ -44,6 +45,7 @@ __all__ = [
     "in_date_window",
     "is_plain_decimal",
     "money",
+    "ntz",
     "parse_date_key",
     "ratio",
     "scale_amount",

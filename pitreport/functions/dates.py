@@ -8,6 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz(moment: dt.datetime | dt.date) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock moment.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if not isinstance(moment, dt.datetime):
+        moment = dt.datetime.combine(moment, dt.time())
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_date_window(ts: Column, after: dt.date, through: dt.date) -> Column:
     """Calendar day of ``ts`` in ``(after, through]``.
 
@@ -16,7 +27,7 @@ def in_date_window(ts: Column, after: dt.date, through: dt.date) -> Column:
     """
     lo = dt.datetime.combine(after + dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(through + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return (ts >= ntz(lo)) & (ts < ntz(hi))
 
 
 def parse_date_key(key: Column) -> Column:

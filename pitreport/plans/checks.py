@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
-from pitreport.functions import date_key_issue, scale_amount, strict_int, zero
+from pitreport.functions import date_key_issue, ntz, scale_amount, strict_int, zero
 from pitreport.operators import latest_by_max, rollup_accounts
 from pitreport.operators.ranking import split_rank
 from pitreport.plans.pipeline import BUCKET_COLUMNS, KEY, LINE_ON, MEASURE_COLUMNS, ReportBuild, typed_balances
@@ -80,7 +80,7 @@ def balances_as_of(balances_raw: DataFrame, moment: dt.datetime) -> DataFrame:
 
     The global bound ``load < moment`` is a literal, so it reaches the scan.
     """
-    bound = F.lit(moment).cast("timestamp_ntz")
+    bound = ntz(moment)
     lines = typed_balances(balances_raw).where(F.col("sourcepopulateddate_") < bound)
     loads = lines.select(*LINE_ON, "versionid_", "sourcepopulateddate_").distinct()
     chosen = latest_loaded_versions(loads, LINE_ON).select(*LINE_ON, "versionid_")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitreport.functions.dates import ntz
 from pitreport.sources.schemas import SCHEMAS
 
 
@@ -41,7 +42,7 @@ class Sources:
         """Only rows loaded at or before ``moment`` (pushed down to the scans)."""
         if moment is None:
             return self
-        bound = F.lit(moment).cast("timestamp_ntz")
+        bound = ntz(moment)
 
         def keep(df: DataFrame) -> DataFrame:
             return df.where(F.col("sourcepopulateddate_") <= bound)

@@ -25,6 +25,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitreport.functions import ntz
 from pitreport.params import ReportParams
 from pitreport.plans.pipeline import ReportBuild
 from pitreport.sources.read import Sources
@@ -59,9 +60,9 @@ def load_span(sources: Sources) -> tuple[dt.datetime, dt.datetime]:
 
 def _in_batch(df: DataFrame, after: dt.datetime | None, until: dt.datetime) -> DataFrame:
     t = F.col("sourcepopulateddate_")
-    cond = t < F.lit(until).cast("timestamp_ntz")
+    cond = t < ntz(until)
     if after is not None:
-        cond = cond & (t >= F.lit(after).cast("timestamp_ntz"))
+        cond = cond & (t >= ntz(after))
     return df.where(cond)
 
 
@@ -77,7 +78,7 @@ def affected_entities(sources: Sources, after: dt.datetime | None, until: dt.dat
 
 def batch_report(sources: Sources, params: ReportParams, entities: DataFrame, until: dt.datetime) -> DataFrame:
     """Report rows of the given customers over the rows loaded before ``until``."""
-    seen = Sources(*(s.where(F.col("sourcepopulateddate_") < F.lit(until).cast("timestamp_ntz")) for s in
+    seen = Sources(*(s.where(F.col("sourcepopulateddate_") < ntz(until)) for s in
                      (sources.ratings, sources.balances, sources.statements, sources.entities)))
     mine = seen.ratings.withColumn("__entity", F.col("entityid").try_cast("bigint")).join(entities, "__entity", "left_semi").drop("__entity")
     return ReportBuild(Sources(mine, seen.balances, seen.statements, seen.entities), replace(params, as_of=None)).report

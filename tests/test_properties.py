@@ -129,3 +129,13 @@ def test_context_decoding_matches_character_reading(spark, batch):
         fin, version, ids = decode(c)
         want = [(int(fin), None if version is None else int(version), s) for s in ids]
         assert sorted(got.get(str(i), [])) == sorted(want), c
+
+
+def test_session_time_zone_does_not_matter(spark, sources, report):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        shifted = _report(sources)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == report
