@@ -84,3 +84,27 @@ def test_late_rows_do_not_change_the_report(spark, build):
     late = late.withColumn("versionid_", F.lit(99).cast("bigint"))
     more = type(src)(src.ratings, src.balances.unionByName(late), src.statements, src.entities)
     assert sorted(ReportBuild(more).report.collect()) == sorted(build.report.collect())
+
+
+def test_rating_ties_go_to_later_load_then_greater_context(spark):
+    import datetime as dt
+
+    from pitreport.plans.ratings import latest_ratings
+    from pitreport.sources.schemas import RATINGS
+
+    t = dt.datetime(2022, 5, 1, 12, 0)
+    # Made-up scenarios of three customers approved at the same instant.
+    rows = [
+        (1, "201", "601:1#201;1#0:#1:1;2:1", t, t, t, False, True, True, "FA_FIN"),
+        (2, "201", "601:1#201;2#0:#1:1;2:1", t, t, t + dt.timedelta(hours=1), False, True, True, "FA_FIN"),
+        (3, "202", "602:1#202;1#0:#1:1;2:1", t, t, t, False, True, True, "FA_FIN"),
+        (4, "202", "602:1#202;1#0:#9:1;2:1", t, t, t, False, True, True, "FA_FIN"),
+        (5, "203", "603:1#203;1#0:#1:1;2:1", t, t, t, False, True, True, "FA_FIN"),
+        (5, "203", "603:1#203;1#0:#1:1;2:1", t, t, t, False, True, True, "FA_FIN"),
+    ]
+    got = {r.entityid: r.financialcontext for r in latest_ratings(spark.createDataFrame(rows, RATINGS)).collect()}
+    assert got == {
+        "201": "601:1#201;2#0:#1:1;2:1",
+        "202": "602:1#202;1#0:#9:1;2:1",
+        "203": "603:1#203;1#0:#1:1;2:1",
+    }
