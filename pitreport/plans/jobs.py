@@ -8,7 +8,6 @@ publish tables write them under the session's tables root (see
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pitreport.plans.ratings import context_quality as classify_contexts
 from pitreport.sources import load as loads
 from pitreport.sources.delivery import deliver_csv, read_delivery
 from pitreport.sources.read import Sources, read_source
-from pitreport.sources.sinks import VersionedTable, publish_view, refresh_table, tables_root
+from pitreport.sources.sinks import VersionedTable, publish_view, refresh_table, source_table
 
 # Example parameters of the parameterised queries.
 BALANCES_MOMENT = dt.datetime(2022, 8, 5)
@@ -43,9 +42,7 @@ def build(spark: SparkSession, source: str, params: ReportParams | None = None)
 
 
 def _table(spark: SparkSession, name: str, source: str) -> VersionedTable:
-    """A result table per source directory, so runs over different data never mix."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-    return VersionedTable(spark, f"{tables_root(spark)}/{name}/src={tag}")
+    return source_table(spark, name, source)
 
 
 # ------------------------------------------------------------------ loads

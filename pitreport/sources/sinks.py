@@ -15,6 +15,7 @@ Spark's warehouse directory.  On a cluster both name shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from dataclasses import dataclass
@@ -123,6 +124,16 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> Versione
     return table
 
 
+def source_table(spark: SparkSession, name: str, source: str) -> VersionedTable:
+    """The result table ``name`` of jobs over ``source``, under the tables root.
+
+    Keyed by the source folder, so results over different data never mix and
+    rerunning a job over the same data finds its earlier versions.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+    return VersionedTable(spark, f"{tables_root(spark)}/{name}/src={tag}")
+
+
 def write_table(df: DataFrame, table: VersionedTable) -> str:
     """Replace a durable result table with ``df``."""
     return table.publish(df)

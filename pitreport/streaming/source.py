@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitreport.sources.read import source_path
 from pitreport.sources.schemas import SCHEMAS
-from pitreport.sources.sinks import VersionedTable, tables_root
+from pitreport.sources.sinks import VersionedTable, source_table
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -29,10 +28,6 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files: int | N
     return reader.parquet(path)
 
 
-def source_tag(source: str) -> str:
-    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-
-
 def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[VersionedTable, str]:
     """Result table and checkpoint folder of stream ``name`` over ``source``.
 
@@ -41,5 +36,5 @@ def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[Versi
     source, so restarting the same stream resumes it and streams over
     different sources never mix.
     """
-    table = VersionedTable(spark, f"{tables_root(spark)}/{name}/src={source_tag(source)}")
+    table = source_table(spark, name, source)
     return table, f"{table.path}/_checkpoint"
