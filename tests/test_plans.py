@@ -48,3 +48,26 @@ def test_report_is_the_same_without_broadcasts(spark, data_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan
     assert Counter(map(tuple, shuffled)) == Counter(map(tuple, default))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["credit_report", "compact_report", "rollup_accounts", "asof_statements", "capital_movement", "rating_timeline", "missing_periods", "balances_as_of"],
+)
+def test_no_single_partition_funnel(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert "Window [" not in plan or all(", [], [" not in line for line in plan.splitlines() if "Window [" in line)
+
+
+def test_window_filter_reaches_the_ratings_scan(spark, data_dir):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.build(spark, str(data_dir / "sf0.001")).latest.explain("formatted")
+    pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(approveddate" in line and "LessThan(approveddate" in line for line in pushed)
