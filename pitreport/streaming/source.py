@@ -28,6 +28,11 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files: int | N
     return reader.parquet(path)
 
 
+# Bumped whenever a stream's state or result layout changes, so a new layout
+# never resumes from an incompatible checkpoint.
+STATE_LAYOUT = 1
+
+
 def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[VersionedTable, str]:
     """Result table and checkpoint folder of stream ``name`` over ``source``.
 
@@ -36,5 +41,5 @@ def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[Versi
     source, so restarting the same stream resumes it and streams over
     different sources never mix.
     """
-    table = source_table(spark, name, source)
+    table = source_table(spark, f"{name}_v{STATE_LAYOUT}", source)
     return table, f"{table.path}/_checkpoint"
