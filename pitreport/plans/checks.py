@@ -347,3 +347,32 @@ def zero_filled_measures(b: ReportBuild) -> DataFrame:
     )
     pairs = F.explode(F.array(*[F.struct(F.lit(out).alias("report_column"), F.col(out).alias("n_filled")) for out in sources]))
     return counts.select("n_rows", pairs.alias("p")).select("p.report_column", "n_rows", "p.n_filled")
+
+
+def stale_customer_versions(b: ReportBuild) -> DataFrame:
+    """Reported customers whose rating used an older customer master version than the latest.
+
+    The report prints the tax id and code of the version the rating names;
+    this lists where a newer master version exists and whether those values
+    have changed since.  One row per customer in the report.
+    """
+    used = b.assembled.select("__entity", "entityversion", "ent_entityid", "gc18", "cdicode").distinct()
+    latest = latest_by_max(
+        b.sources.entities.select(F.col("entityid").try_cast("bigint").alias("__entity"), "versionid_", "gc18", "cdicode"),
+        ["__entity"],
+        ["versionid_"],
+        ["versionid_", "gc18", "cdicode"],
+    ).select(
+        "__entity",
+        F.col("versionid_").alias("latest_version"),
+        F.col("gc18").alias("latest_gc18"),
+        F.col("cdicode").alias("latest_cdicode"),
+    )
+    j = used.join(latest, "__entity", "inner").where(F.col("latest_version") > F.col("entityversion"))
+    return j.select(
+        F.col("ent_entityid").alias("entityid"),
+        F.col("entityversion").alias("report_version"),
+        "latest_version",
+        (~F.col("gc18").eqNullSafe(F.col("latest_gc18"))).alias("afm_changed"),
+        (~F.col("cdicode").eqNullSafe(F.col("latest_cdicode"))).alias("cdi_changed"),
+    )

@@ -397,6 +397,11 @@ def zero_filled_measures(spark: SparkSession, source: str) -> DataFrame:
     return checks.zero_filled_measures(build(spark, source))
 
 
+def stale_customer_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Reported customers with a newer master version than the one their rating used."""
+    return checks.stale_customer_versions(build(spark, source))
+
+
 # -------------------------------------------------------- run parameters
 def run_parameter_table(spark: SparkSession, source: str) -> VersionedTable:
     """The writable run parameter table, created from the source table when missing."""
