@@ -345,7 +345,8 @@ def approx_ratio_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def report_row_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Report rows of one customer label and publish date: here the smallest pair in the report."""
     r = build(spark, source).report
-    first = r.agg(F.min(F.struct("entityid2", "publish_date")).alias("k")).select("k.entityid2", "k.publish_date")
+    known = r.where(F.col("entityid2").isNotNull() & F.col("publish_date").isNotNull())
+    first = known.agg(F.min(F.struct("entityid2", "publish_date")).alias("k")).select("k.entityid2", "k.publish_date")
     return r.join(first, ["entityid2", "publish_date"], "left_semi").select(*r.columns)
 
 
