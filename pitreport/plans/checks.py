@@ -45,9 +45,18 @@ def latest_loaded_versions(balances: DataFrame, keys: list[str]) -> DataFrame:
     return latest_by_max(balances, keys, ["sourcepopulateddate_", "versionid_"], ["sourcepopulateddate_", "versionid_"])
 
 
+def version_loads(balances: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct (statement, version, load time): one row per loaded version.
+
+    A hash aggregate combined map-side; it shrinks the ledger by the number of
+    lines per version before any sort-based step.
+    """
+    return balances.select(*keys, "versionid_", "sourcepopulateddate_").distinct()
+
+
 def late_balance_impact(b: ReportBuild) -> DataFrame:
     """Scope statements whose ledger gained a newer version after the rating was loaded."""
-    latest = latest_loaded_versions(b.balances.select(*LINE_ON, "versionid_", "sourcepopulateddate_"), LINE_ON)
+    latest = latest_loaded_versions(version_loads(b.balances, LINE_ON), LINE_ON)
     joined = b.chosen_versions.join(latest, LINE_ON, "inner")
     return joined.where(F.col("versionid_") != F.col("max_versionid_")).select(
         *KEY, "max_versionid_", F.col("versionid_").alias("latest_versionid_"), F.col("sourcepopulateddate_").alias("latest_load")
@@ -56,7 +65,7 @@ def late_balance_impact(b: ReportBuild) -> DataFrame:
 
 def version_order_anomalies(balances_raw: DataFrame) -> DataFrame:
     """Statements whose latest-loaded version is not their largest version id."""
-    agg = balances_raw.groupBy("financialid", "statementid").agg(
+    agg = version_loads(balances_raw, ["financialid", "statementid"]).groupBy("financialid", "statementid").agg(
         F.max(F.struct("sourcepopulateddate_", "versionid_"))["versionid_"].alias("latest_loaded_versionid"),
         F.max("versionid_").alias("max_versionid"),
     )
@@ -82,8 +91,7 @@ def balances_as_of(balances_raw: DataFrame, moment: dt.datetime) -> DataFrame:
     """
     bound = ntz(moment)
     lines = typed_balances(balances_raw).where(F.col("sourcepopulateddate_") < bound)
-    loads = lines.select(*LINE_ON, "versionid_", "sourcepopulateddate_").distinct()
-    chosen = latest_loaded_versions(loads, LINE_ON).select(*LINE_ON, "versionid_")
+    chosen = latest_loaded_versions(version_loads(lines, LINE_ON), LINE_ON).select(*LINE_ON, "versionid_")
     snap = lines.join(chosen, LINE_ON + ["versionid_"], "left_semi")
     return snap.select(*LINE_ON, "versionid_", "accountid", scale_amount(F.col("cents"), F.col("originrounding")).alias("amount")).distinct()
 
