@@ -33,7 +33,12 @@ def tables_root(spark: SparkSession) -> str:
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
     """Whether ``checkpoint()`` has a reliable folder to write to."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return True
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return False
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -53,7 +58,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
