@@ -56,19 +56,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # sessions without a local SparkContext (Spark Connect)
-            root = None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
-
-
 @dataclass(frozen=True)
 class RefreshResult:
     status: bool
