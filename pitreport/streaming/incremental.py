@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitreport.functions import ntz
+from pitreport.operators.sizing import broadcast_if_small
 from pitreport.params import ReportParams
 from pitreport.plans.pipeline import ReportBuild
 from pitreport.sources.read import Sources
@@ -88,7 +89,8 @@ def merge(current: DataFrame | None, entities: DataFrame, fresh: DataFrame) -> D
     """Delete the customers' rows and insert their fresh rows."""
     if current is None:
         return fresh
-    kept = current.withColumn("__entity", F.col("entityid").try_cast("bigint")).join(entities, "__entity", "left_anti").drop("__entity")
+    replaced = broadcast_if_small(entities)
+    kept = current.withColumn("__entity", F.col("entityid").try_cast("bigint")).join(replaced, "__entity", "left_anti").drop("__entity")
     return kept.unionByName(fresh)
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitreport.sources.sinks import VersionedTable
+from pitreport.operators.sizing import broadcast_if_small
+from pitreport.sources.sinks import VersionedTable, materialize
 
 
 def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -27,12 +28,18 @@ def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], p
 
 
 def upsert(table: VersionedTable, keys: Sequence[str]):
-    """A ``foreachBatch`` function replacing the rows of the batch's keys."""
+    """A ``foreachBatch`` function replacing the rows of the batch's keys.
+
+    The batch's changes are computed once; when their counted size is small
+    they are broadcast, so removing the replaced keys from the current table
+    is a map-only pass instead of a shuffle of the whole table.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.dropDuplicates(list(keys))
+        changes = materialize(batch.dropDuplicates(list(keys)))
         if table.exists():
-            merged = table.read().join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+            replaced = broadcast_if_small(changes.select(*keys))
+            merged = table.read().join(replaced, list(keys), "left_anti").unionByName(changes)
         else:
             merged = changes
         table.publish(merged)
