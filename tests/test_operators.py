@@ -150,3 +150,22 @@ def test_split_rank_matches_window_on_a_hot_group(spark):
     # The hot group really is spread over several range slices.
     ranged = df.repartitionByRange(7, F.col("g"), *rank_order).withColumn("s", F.spark_partition_id())
     assert ranged.where(F.col("g") == "hot").select("s").distinct().count() > 1
+
+
+def test_asof_join_inclusive_cutoff(spark):
+    from pitreport.operators import asof_join
+
+    scope = spark.createDataFrame([("k", dt.datetime(2022, 3, 1))], "key string, cutoff timestamp_ntz")
+    hist = spark.createDataFrame(
+        [
+            ("k", "a", dt.datetime(2022, 1, 1), 1),
+            ("k", "a", dt.datetime(2022, 3, 1), 2),  # exactly at the cutoff: counts
+            ("k", "a", dt.datetime(2022, 3, 2), 3),  # after the cutoff
+            ("k", "b", dt.datetime(2021, 5, 1), 4),
+        ],
+        "key string, pkid string, loaded timestamp_ntz, v int",
+    )
+    got = {r.pkid: r.v for r in asof_join(scope, hist, ["key"], "loaded", "cutoff", ["pkid"]).collect()}
+    assert got == {"a": 2, "b": 4}
+    strict = {r.pkid: r.v for r in asof_join(scope, hist, ["key"], "loaded", "cutoff", ["pkid"], strict=True).collect()}
+    assert strict == {"a": 1, "b": 4}
