@@ -139,3 +139,29 @@ def test_session_time_zone_does_not_matter(spark, sources, report):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == report
+
+
+# ---------------------------------------------------------------- decimal maths
+cents = st.decimals(min_value=-10**9, max_value=10**9, places=2, allow_nan=False, allow_infinity=False)
+fourths = st.decimals(min_value=-10**6, max_value=10**6, places=4, allow_nan=False, allow_infinity=False)
+
+
+@settings(max_examples=2, deadline=None)
+@given(st.lists(st.tuples(cents, fourths), min_size=300, max_size=300))
+def test_ratio_rounds_exactly_half_away_from_zero(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pitreport.functions import ratio
+
+    # A few exact half-cent cases and zero-rounding denominators among the random ones.
+    pairs = list(pairs) + [(Decimal("201.00"), Decimal("200.0000")), (Decimal("-1.00"), Decimal("0.0040")), (Decimal("1.00"), Decimal("-0.0050"))]
+    df = spark.createDataFrame([(i, n, d) for i, (n, d) in enumerate(pairs)], "i int, n decimal(19,2), d decimal(18,4)")
+    got = {r.i: r.r for r in df.select("i", ratio(F.col("n"), F.col("d")).alias("r")).collect()}
+    import decimal
+
+    decimal.getcontext().prec = 60
+    cent = Decimal("0.01")
+    for i, (n, d) in enumerate(pairs):
+        d2 = d.quantize(cent, rounding=ROUND_HALF_UP)
+        want = Decimal("0.00") if d2 == 0 else (n / d2).quantize(cent, rounding=ROUND_HALF_UP)
+        assert got[i] == want, (n, d)
