@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
 from pitreport.functions import date_key_issue, ntz, scale_amount, strict_int, zero
-from pitreport.operators import latest_by_max, rollup_accounts
+from pitreport.operators import latest_by_max, latest_per_key, rollup_accounts
 from pitreport.operators.ranking import split_rank
 from pitreport.plans.pipeline import BUCKET_COLUMNS, KEY, LINE_ON, MEASURE_COLUMNS, ReportBuild, typed_balances
-from pitreport.plans.ratings import rating_order
+from pitreport.plans import ratings as rating_plans
+from pitreport.plans.ratings import RATING_COLUMNS, RATING_ORDER_COLUMNS, expand_context, rating_order
 
 
 # ------------------------------------------------------------------ ledger
@@ -384,3 +385,30 @@ def stale_customer_versions(b: ReportBuild) -> DataFrame:
         (~F.col("gc18").eqNullSafe(F.col("latest_gc18"))).alias("afm_changed"),
         (~F.col("cdicode").eqNullSafe(F.col("latest_cdicode"))).alias("cdi_changed"),
     )
+
+
+def rating_basis_changes(b: ReportBuild) -> DataFrame:
+    """Statements a customer's chosen rating adds or drops against its previous approved rating.
+
+    The previous rating is the next one in the rating order among the
+    customer's ratings that pass every eligibility test except the
+    latest-approved flag (which marks only the current one).  Both picks are
+    top-1 per customer (partial before the shuffle, so a customer with very
+    many scenarios is never gathered in one task); their contexts are decoded
+    and the two statement sets compared with a full outer join.
+    """
+    chosen = latest_per_key(b.eligible.dropDuplicates(["scenarioid"]), ["entityid"], rating_order())
+    approved = rating_plans.eligible_ratings(b.sources.ratings, b.params, latest_flag=False).dropDuplicates(["scenarioid"])
+    earlier = approved.join(chosen.select("entityid", F.struct(*RATING_ORDER_COLUMNS).alias("__top")), "entityid", "inner").where(
+        F.struct(*RATING_ORDER_COLUMNS) < F.col("__top")
+    )
+    previous = latest_per_key(earlier.drop("__top"), ["entityid"], rating_order())
+    key = ["entityid", "financialid", "statementid"]
+
+    def statements(ratings: DataFrame, flag: str) -> DataFrame:
+        return expand_context(ratings.select(*RATING_COLUMNS)).select(*key).distinct().withColumn(flag, F.lit(True))
+
+    both = statements(chosen, "__now").join(statements(previous, "__before"), key, "full_outer")
+    with_previous = previous.select("entityid").distinct()
+    change = F.when(F.col("__before").isNull(), F.lit("added")).when(F.col("__now").isNull(), F.lit("dropped"))
+    return both.join(with_previous, "entityid", "left_semi").select(*key, change.alias("change")).where(F.col("change").isNotNull())

@@ -403,6 +403,11 @@ def stale_customer_versions(spark: SparkSession, source: str) -> DataFrame:
     return checks.stale_customer_versions(build(spark, source))
 
 
+def rating_basis_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Statements each customer's chosen rating adds or drops against its previous eligible rating."""
+    return checks.rating_basis_changes(build(spark, source))
+
+
 # -------------------------------------------------------- run parameters
 def run_parameter_table(spark: SparkSession, source: str) -> VersionedTable:
     """The writable run parameter table, created from the source table when missing."""

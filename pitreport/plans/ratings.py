@@ -20,6 +20,9 @@ from pitreport.params import ReportParams
 
 RATING_COLUMNS = ("entityid", "financialcontext", "approveddate", "updateddate_", "sourcepopulateddate_")
 
+# Columns of the rating order, most significant first; all descending.
+RATING_ORDER_COLUMNS = ("approveddate", "sourcepopulateddate_", "financialcontext", "updateddate_", "scenarioid")
+
 
 def rating_order() -> list:
     """Newest approval first; then the later load, then the greater context in
@@ -33,20 +36,24 @@ def rating_order() -> list:
     ]
 
 
-def eligible_ratings(ratings: DataFrame, params: ReportParams) -> DataFrame:
+def eligible_ratings(ratings: DataFrame, params: ReportParams, latest_flag: bool = True) -> DataFrame:
     """Ratings in the approval window that pass the flag, model and context tests.
 
     A NULL flag fails its test.  Model ids compare exactly (case and blanks
     matter).  The window test is a timestamp range, so it reaches the scan.
+    ``latest_flag=False`` drops the latest-approved test, to reach a
+    customer's earlier approved ratings.
     """
-    return ratings.where(
+    cond = (
         in_date_window(F.col("approveddate"), params.after, params.through)
         & (F.col("isdeleted_") == F.lit(False))
-        & (F.col("islatestapprovedscenario") == F.lit(True))
         & (F.col("isprimary") == F.lit(True))
         & F.col("modelid").isin(*params.models)
         & valid_context(F.col("financialcontext"))
     )
+    if latest_flag:
+        cond = cond & (F.col("islatestapprovedscenario") == F.lit(True))
+    return ratings.where(cond)
 
 
 def latest_ratings(eligible: DataFrame) -> DataFrame:
