@@ -108,3 +108,10 @@ def test_rating_ties_go_to_later_load_then_greater_context(spark):
         "202": "602:1#202;1#0:#9:1;2:1",
         "203": "603:1#203;1#0:#1:1;2:1",
     }
+
+
+def test_rating_basis_changes(build):
+    from pitreport.plans.checks import rating_basis_changes
+
+    got = sorted((r.entityid, r.financialid, r.statementid, r.change) for r in rating_basis_changes(build).collect())
+    assert got == [("101", 501, "2", "added"), ("101", 501, "3", "added"), ("101", 501, "4", "added")]
