@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitreport.params import ReportParams
 from pitreport.plans.pipeline import REPORT_COLUMNS
-from pitreport.plans.ratings import RATING_COLUMNS, eligible_ratings
+from pitreport.plans.ratings import RATING_COLUMNS, RATING_ORDER_COLUMNS, eligible_ratings
 from pitreport.sources.read import Sources
 from pitreport.sources.sinks import VersionedTable
 from pitreport.streaming.incremental import IncrementalReport, load_span, period_bounds
@@ -20,7 +20,8 @@ from pitreport.streaming.latest import maintain_latest
 from pitreport.streaming.source import read_stream, stream_locations
 
 
-def _run_latest(spark, source, name, table_name, keys, order, payload, prepare=None) -> DataFrame:
+def _run_latest(spark: SparkSession, source: str, name: str, table_name: str, keys: list[str], order: list[str], payload: list[str], prepare=None) -> DataFrame:
+    """Stream ``table_name`` into a latest-row-per-key table and return that table."""
     table, ckpt = stream_locations(spark, name, source)
     stream = read_stream(spark, source, table_name)
     if prepare is not None:
@@ -32,7 +33,7 @@ def _run_latest(spark, source, name, table_name, keys, order, payload, prepare=N
 def stream_latest_ratings(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's latest eligible rating, maintained as ratings stream in."""
     params = ReportParams()
-    order = ["approveddate", "sourcepopulateddate_", "financialcontext", "updateddate_", "scenarioid"]
+    order = list(RATING_ORDER_COLUMNS)
     payload = [c for c in RATING_COLUMNS if c != "entityid"]
     return _run_latest(
         spark, source, "stream_latest_ratings", "ratings", ["entityid"], order, payload,
