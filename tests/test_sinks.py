@@ -45,3 +45,13 @@ def test_export_table_keeps_row_order(spark, data_dir):
     rows = jobs.export_report(spark, str(data_dir / "sf0.01")).collect()
     keys = [(r.entityid2 is None, r.entityid2, r.publish_date is None, r.publish_date) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/interrupted_test")
+    committed = table.publish(spark.createDataFrame([(1,)], "x int"))
+    # Data written under a newer version name without a manifest row, as an
+    # interrupted publish would leave it.
+    spark.createDataFrame([(2,)], "x int").write.parquet(table.version_path("99999999999999999999-ffffffff"))
+    assert table.current_version() == committed
+    assert [r.x for r in table.read().collect()] == [1]
