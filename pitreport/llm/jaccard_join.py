@@ -13,8 +13,10 @@ linked documents form a component.  No link is lost:
    and a traversal of node pairs from the root down drops each pair whose
    largest possible overlap is too small.  Remaining pairs are compared
    exactly, except where links already connect them.
-4. Blocks beyond a task's bound are cut into chunks that share two pivots;
-   if that leaves them in several components, all pairs of chunks are joined.
+4. First every document takes part in its largest block only; then the blocks
+   that still hold several components are joined whole.  Blocks beyond a
+   task's bound are cut into chunks, which share two pivots in the first step
+   and are joined pair by pair in the second.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,34 +91,31 @@ def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFra
     # Similar sets agree on many parts; blocks with the same members are joined once.
     chunks = F.ceil(F.greatest(F.col("n") / UNIT_SETS, F.col("shingles") / UNIT_SHINGLES)).cast("int")
     blocks = blocks.groupBy("n", "shingles", "lo", "hi", "members").agg(F.min("key").alias("key")).withColumn("chunks", chunks)
-    members = stored(postings.join(blocks.select("key", "chunks", "lo", "hi"), "key"), "blocks")
-    ids = members.select(F.col("rep").alias("id")).distinct()
-    contents = stored(
-        own.join(broadcast_if_small(stored(ids, "block-documents")), "id", "left_semi").mapInArrow(
-            partial(_contents, words=words), "rep long, shingles binary"
-        ),
-        "block-sets",
-    )
-
+    members = stored(postings.join(blocks.select("key", "n", "chunks", "lo", "hi"), "key").drop("n_shingles"), "blocks")
     chunk = F.pmod(F.xxhash64("rep", "key"), F.col("chunks")).cast("int")
-    pivot = F.col("rep").isin(F.col("lo"), F.col("hi"))
-    first = members.select("key", "rep", F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(chunk))).alias("unit"))
-    links = stored(_join_units(first, contents, percent), "links")
-    large = members.where("chunks > 1")
-    if large.isEmpty():
-        return links
 
+    # First each document joins one block, its largest; that finds most components.
+    largest = members.groupBy("rep").agg(F.max(F.struct("n", "key", "chunks", "lo", "hi")).alias("block")).select("rep", "block.*")
+    all_chunks = F.sequence(F.lit(0), F.col("chunks") - 1)
+    pivots = largest.select(F.explode(F.array("lo", "hi")).alias("rep"), "key", F.explode(all_chunks).alias("unit"))
+    first = largest.select("rep", "key", chunk.alias("unit")).union(pivots).distinct()
+    links = stored(_join_units(first.withColumn("root", F.col("rep")), own, words, percent), "links")
+
+    # Then the blocks whose documents are still in several components are joined whole.
     roots = component_roots(links).select(F.col("node").alias("rep"), "root")
-    large = large.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    open_blocks = large.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    pairs = large.join(open_blocks, "key").withColumn("own", chunk).withColumn("other", other).where("own != other")
+    labelled = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    mixed = labelled.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
+    rest = labelled.join(mixed, "key").withColumn("own", chunk).withColumn("other", F.explode(all_chunks)).where("own != other or chunks = 1")
     unit = F.least("own", "other") * F.col("chunks") + F.greatest("own", "other")
-    return links.union(_join_units(pairs.select("key", "rep", unit.cast("int").alias("unit")), contents, percent))
+    return links.union(_join_units(rest.select("rep", "key", unit.cast("int").alias("unit"), "root"), own, words, percent))
 
 
-def _join_units(units: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    rows = units.join(contents, "rep").select("key", "unit", "rep", "shingles")
+def _join_units(units: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links inside each (key, unit), between documents whose ``root`` differs."""
+    wanted = units.groupBy(F.col("rep").alias("id")).agg(F.collect_list(F.struct("key", "unit", "root")).alias("units"))
+    rows = own.join(broadcast_if_small(stored(wanted, "join-units")), "id").mapInArrow(
+        partial(_contents, words=words), "key long, unit int, root long, rep long, shingles binary"
+    )
     placed = rows.repartition("key", "unit").sortWithinPartitions("key", "unit")
     return placed.mapInArrow(partial(_tree_links, percent=percent), "a long, b long")
 
@@ -199,8 +199,11 @@ def _summaries(batches, words: int, percent: int):
 
 def _contents(batches, words: int):
     for batch in pieces(batches, 1):
-        sets = [s.tobytes() for s in _shingle_sets(batch.column(1), words)]
-        yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(sets, pa.binary())], ["rep", "shingles"])
+        sets = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), words)], pa.binary())
+        units = batch.column(2)
+        row = pc.list_parent_indices(units)
+        columns = [*pc.list_flatten(units).flatten(), batch.column(0).take(row), sets.take(row)]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "unit", "root", "rep", "shingles"])
 
 
 def _units(batches):
@@ -223,18 +226,20 @@ def _tree_links(batches, percent: int):
     found: list[tuple[int, int]] = []
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     for rows in _units(batches):
-        ids = rows.column(2).to_pylist()
-        found += ((ids[i], ids[j]) for i, j in tree_join([np.frombuffer(s, np.uint64) for s in rows.column(3).to_pylist()], percent))
+        roots, ids = rows.column(2).to_numpy(), rows.column(3).to_pylist()
+        sets = [np.frombuffer(s, np.uint64) for s in rows.column(4).to_pylist()]
+        found += ((ids[i], ids[j]) for i, j in tree_join(sets, percent, roots))
         if len(found) > 10_000:
             yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema)
             found = []
     yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found], schema)
 
 
-def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def tree_join(sets: list[np.ndarray], percent: int, roots: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links between similar sets that connect each component of them.
 
-    ``sets`` are sorted arrays of distinct hashes.  Returns index pairs.
+    ``sets`` are sorted arrays of distinct hashes; those with equal ``roots``
+    are connected already.  Returns index pairs.
     """
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), sets[i][:4].tolist()))
     sets = [sets[i] for i in order]
@@ -248,7 +253,9 @@ def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         keep = _may_overlap(level, left, right, percent)
         left, right = left[keep], right[keep]
 
-    root = np.arange(len(sets))
+    root = np.arange(len(sets)) if roots is None else roots[order]
+    differ = root[left] != root[right]
+    left, right = left[differ], right[differ]
     links = []
     while len(left):
         _, tried = np.unique(right, return_index=True)
