@@ -8,8 +8,13 @@ and so on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitreport.llm.decontamination import benchmark_hits
 from pitreport.llm.jaccard_join import similar_documents
+from pitreport.llm.quality_classifier import quality_scores
+from pitreport.llm.storage import new_folder
+from pitreport.llm.warc import read_archives, write_archives
 from pitreport.sources.read import source_path
 
 
@@ -20,3 +25,29 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents sharing at least 90 % of their three-word shingles."""
     return similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of benchmark items, ten words long or a whole shorter item."""
+    hits = benchmark_hits(table(spark, folder, "documents"), table(spark, folder, "benchmark"), size=10)
+    ranges = F.sequence(F.lit(0), F.size("hits") - 2, F.lit(2))
+    n_hit = F.aggregate(ranges, F.lit(0).cast("long"), lambda n, i: n + F.get("hits", i + 1) - F.get("hits", i))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        F.when(F.size("hits") > 0, n_hit).otherwise(0).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents kept by importance resampling towards documents labelled good."""
+    return quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to seekable archives and read back from them."""
+    index = write_archives(table(spark, folder, "pages"), new_folder(spark, "archives"))
+    return read_archives(index).drop("payload")

@@ -1,9 +1,12 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables and files in the folder that all executors share."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,3 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """What opens ``path`` from a task, and the path as it takes it.  Works for every store that pyarrow knows."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
+@contextmanager
+def new_file(folder: str, suffix: str):
+    """A file of its own for one attempt of a task: yields its path and the open stream.
+
+    A failed or repeated attempt leaves a file that no index names.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}{suffix}"
+    store, at = file_system(path)
+    store.create_dir(at.rpartition("/")[0], recursive=True)
+    with store.open_output_stream(at, compression=None) as out:
+        yield path, out
