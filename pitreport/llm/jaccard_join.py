@@ -6,17 +6,15 @@ linked documents form a component.  No link is lost:
 1. Documents with equal sets count as one.
 2. A set is cut by hash range into more parts than two similar sets can
    differ in, so two similar sets agree on at least one whole part.  Sets
-   that agree on a part form a *block*.  Sharing a passage is not enough:
-   a part is shared only if all its shingles are.
-3. Each block is joined by a *signature tree*: sets are ordered by size,
+   connected by equal parts form a *family*.  Sharing a passage is not
+   enough: a part is shared only if all its shingles are.
+3. Each family is joined by a *signature tree*: sets are ordered by size,
    every node holds the OR of its sets' token bitmaps and their size range,
    and a traversal of node pairs from the root down drops each pair whose
    largest possible overlap is too small.  Remaining pairs are compared
    exactly, except where links already connect them.
-4. First every document takes part in its largest block only; then the blocks
-   that still hold several components are joined whole.  Blocks beyond a
-   task's bound are cut into chunks, which share two pivots in the first step
-   and are joined pair by pair in the second.
+4. Families beyond a task's bound are cut into chunks that share two pivots;
+   if links leave them in several components, all pairs of chunks are joined.
 """
 
 from __future__ import annotations
@@ -76,47 +74,39 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
 
 def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough (a, b) links between distinct sets to connect each component."""
-    postings = sets.select("rep", "n_shingles", F.explode("keys").alias("key")).repartition("key")
-    blocks = (
-        postings.groupBy("key")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("n_shingles").alias("shingles"),
-            F.min("rep").alias("lo"),
-            F.max("rep").alias("hi"),
-            F.bit_xor(F.xxhash64("rep")).alias("members"),
-        )
-        .where("n > 1")
+    postings = sets.select("rep", F.explode("keys").alias("key")).repartition("key")
+    blocks = postings.groupBy("key").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo < hi")
+    meetings = postings.join(blocks, "key").where("rep > lo").select("rep", "lo")
+    members = component_roots(meetings).select(F.col("node").alias("rep"), F.col("root").alias("family"))
+    members = stored(members.join(sets.select("rep", "n_shingles"), "rep"), "families")
+    families = members.groupBy("family").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / UNIT_SETS, F.sum("n_shingles") / UNIT_SHINGLES)).cast("int").alias("chunks"), F.max("rep").alias("last")
     )
-    # Similar sets agree on many parts; blocks with the same members are joined once.
-    chunks = F.ceil(F.greatest(F.col("n") / UNIT_SETS, F.col("shingles") / UNIT_SHINGLES)).cast("int")
-    blocks = blocks.groupBy("n", "shingles", "lo", "hi", "members").agg(F.min("key").alias("key")).withColumn("chunks", chunks)
-    members = stored(postings.join(blocks.select("key", "n", "chunks", "lo", "hi"), "key").drop("n_shingles"), "blocks")
-    chunk = F.pmod(F.xxhash64("rep", "key"), F.col("chunks")).cast("int")
-
-    # First each document joins one block, its largest; that finds most components.
-    largest = members.groupBy("rep").agg(F.max(F.struct("n", "key", "chunks", "lo", "hi")).alias("block")).select("rep", "block.*")
+    members = members.join(families, "family").withColumn("chunk", F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int"))
     all_chunks = F.sequence(F.lit(0), F.col("chunks") - 1)
-    pivots = largest.select(F.explode(F.array("lo", "hi")).alias("rep"), "key", F.explode(all_chunks).alias("unit"))
-    first = largest.select("rep", "key", chunk.alias("unit")).union(pivots).distinct()
-    links = stored(_join_units(first.withColumn("root", F.col("rep")), own, words, percent), "links")
 
-    # Then the blocks whose documents are still in several components are joined whole.
+    pivot = F.col("rep").isin(F.col("family"), F.col("last"))
+    units = members.select("rep", "family", F.explode(F.when(pivot, all_chunks).otherwise(F.array("chunk"))).alias("unit"), F.col("rep").alias("root"))
+    links = stored(_join_units(units, own, words, percent), "links")
+    large = members.where("chunks > 1")
+    if large.isEmpty():
+        return links
+
     roots = component_roots(links).select(F.col("node").alias("rep"), "root")
-    labelled = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    mixed = labelled.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("key")
-    rest = labelled.join(mixed, "key").withColumn("own", chunk).withColumn("other", F.explode(all_chunks)).where("own != other or chunks = 1")
-    unit = F.least("own", "other") * F.col("chunks") + F.greatest("own", "other")
-    return links.union(_join_units(rest.select("rep", "key", unit.cast("int").alias("unit"), "root"), own, words, percent))
+    large = large.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    mixed = large.groupBy("family").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("family")
+    pairs = large.join(mixed, "family").withColumn("other", F.explode(all_chunks)).where("other != chunk")
+    unit = (F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")).alias("unit")
+    return links.union(_join_units(pairs.select("rep", "family", unit, "root"), own, words, percent))
 
 
 def _join_units(units: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links inside each (key, unit), between documents whose ``root`` differs."""
-    wanted = units.groupBy(F.col("rep").alias("id")).agg(F.collect_list(F.struct("key", "unit", "root")).alias("units"))
+    """Links inside each (family, unit), between documents whose ``root`` differs."""
+    wanted = units.groupBy(F.col("rep").alias("id")).agg(F.collect_list(F.struct("family", "unit", "root")).alias("units"))
     rows = own.join(broadcast_if_small(stored(wanted, "join-units")), "id").mapInArrow(
-        partial(_contents, words=words), "key long, unit int, root long, rep long, shingles binary"
+        partial(_contents, words=words), "family long, unit int, root long, rep long, shingles binary"
     )
-    placed = rows.repartition("key", "unit").sortWithinPartitions("key", "unit")
+    placed = rows.repartition("family", "unit").sortWithinPartitions("family", "unit")
     return placed.mapInArrow(partial(_tree_links, percent=percent), "a long, b long")
 
 
@@ -203,18 +193,18 @@ def _contents(batches, words: int):
         units = batch.column(2)
         row = pc.list_parent_indices(units)
         columns = [*pc.list_flatten(units).flatten(), batch.column(0).take(row), sets.take(row)]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "unit", "root", "rep", "shingles"])
+        yield pa.RecordBatch.from_arrays(columns, ["family", "unit", "root", "rep", "shingles"])
 
 
 def _units(batches):
-    """The rows of each (key, unit) in turn; rows arrive sorted by them."""
+    """The rows of each (family, unit) in turn; rows arrive sorted by them."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
-        key, unit = table.column(0).to_numpy(), table.column(1).to_numpy()
+        family, unit = table.column(0).to_numpy(), table.column(1).to_numpy()
         start = 0
-        for end in np.flatnonzero((key[1:] != key[:-1]) | (unit[1:] != unit[:-1])) + 1:
+        for end in np.flatnonzero((family[1:] != family[:-1]) | (unit[1:] != unit[:-1])) + 1:
             yield table.slice(start, end - start)
             start = end
         rest = table.slice(start)

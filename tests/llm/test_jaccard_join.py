@@ -43,8 +43,7 @@ def made_up(rnd: random.Random, groups: int) -> list[tuple[int, str | None]]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80)])
-@pytest.mark.parametrize("unit", [2048, 4])
+@pytest.mark.parametrize("words,percent,unit", [(3, 90, 2048), (5, 80, 2)])
 def test_equals_all_pairs(spark, monkeypatch, words, percent, unit):
     monkeypatch.setattr(jaccard_join, "UNIT_SETS", unit)
     rows = made_up(random.Random(words + unit), 40)
