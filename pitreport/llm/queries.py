@@ -7,13 +7,17 @@ and so on.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitreport.llm.decontamination import benchmark_hits
 from pitreport.llm.jaccard_join import similar_documents
 from pitreport.llm.quality_classifier import quality_scores
-from pitreport.llm.storage import new_folder
+from pitreport.llm.storage import new_folder, stored
+from pitreport.llm.token_files import checksums, read_token_files, token_ids, write_token_files
 from pitreport.llm.warc import read_archives, write_archives
 from pitreport.sources.read import source_path
 
@@ -51,3 +55,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to seekable archives and read back from them."""
     index = write_archives(table(spark, folder, "pages"), new_folder(spark, "archives"))
     return read_archives(index).drop("payload")
+
+
+def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place and checksum in Huffman-coded token files, read back from them.
+
+    ``tokenizers`` is the folder of tokenizer files (default: TOKENIZER_DIR).
+    """
+    text = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    tokens = stored(token_ids(table(spark, folder, "documents"), text, end_id=2), "token-ids")
+    return checksums(read_token_files(write_token_files(tokens, new_folder(spark, "token-files"))))

@@ -47,3 +47,8 @@ def new_file(folder: str, suffix: str):
     store.create_dir(at.rpartition("/")[0], recursive=True)
     with store.open_output_stream(at, compression=None) as out:
         yield path, out
+
+
+def spread(df: DataFrame, per_task: int) -> DataFrame:
+    """``df`` dealt out with about ``per_task`` rows a task, for small rows that stand for much work."""
+    return df.repartition(max(1, -(-df.count() // per_task)))

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.llm.storage import file_system, new_file, stored
+from pitreport.llm.storage import file_system, new_file, spread, stored
 from pitreport.operators.sizing import broadcast_if_small
 
 FRAME_BYTES = 1 << 20
@@ -63,7 +63,7 @@ def read_archives(index: DataFrame) -> DataFrame:
     ``payload`` is null for revisits; their size and digest come from the record.
     """
     frames = index.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("records"))
-    return frames.mapInArrow(_read, RECORD)
+    return spread(stored(frames, "archive-frames"), 16).mapInArrow(_read, RECORD)
 
 
 def record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
