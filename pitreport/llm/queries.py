@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from pitreport.llm.decontamination import benchmark_hits
 from pitreport.llm.jaccard_join import similar_documents
+from pitreport.llm.license_scan import scan_licenses
 from pitreport.llm.quality_classifier import quality_scores
+from pitreport.llm.quality_rules import apply_rules
 from pitreport.llm.storage import new_folder, stored
 from pitreport.llm.token_files import checksums, read_token_files, token_ids, write_token_files
 from pitreport.llm.warc import read_archives, write_archives
@@ -65,3 +67,17 @@ def token_file_documents(spark: SparkSession, folder: str, tokenizers: str | Non
     text = Path(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     tokens = stored(token_ids(table(spark, folder, "documents"), text, end_id=2), "token-ids")
     return checksums(read_token_files(write_token_files(tokens, new_folder(spark, "token-files"))))
+
+
+def rule_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents kept by quality rules whose cutoffs rarely reject good documents."""
+    return apply_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    found = scan_licenses(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
