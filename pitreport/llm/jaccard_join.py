@@ -72,6 +72,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     )
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that ``similar_documents`` groups with a smaller ``doc_id``.
+
+    Rows with null ids and rows without words stay, and so do rows repeated
+    with the id that stays.
+    """
+    found = similar_documents(docs, words, percent)
+    repeats = stored(found.where("component_id < doc_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(broadcast_if_small(repeats), "doc_id", "left_anti").select(docs.columns)
+
+
 def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough (a, b) links between distinct sets to connect each component."""
     postings = sets.select("rep", F.explode("keys").alias("key")).repartition("key")

@@ -13,9 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitreport.llm.byte_pairs import decode_documents, encode_documents, rank_file
 from pitreport.llm.decontamination import benchmark_hits
 from pitreport.llm.jaccard_join import similar_documents
 from pitreport.llm.license_scan import scan_licenses
+from pitreport.llm.personal_data import KINDS, find_personal_data, spans_text
 from pitreport.llm.quality_classifier import quality_scores
 from pitreport.llm.quality_rules import apply_rules
 from pitreport.llm.storage import new_folder, stored
@@ -81,3 +83,21 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "spans")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:4])]
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's token ids, and its text decoded from them, as checksums."""
+    ranks = rank_file(tokenizers)
+    decoded = decode_documents(encode_documents(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
+    )
