@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitreport.llm.byte_pairs import decode_documents, encode_documents, rank_file
 from pitreport.llm.decontamination import benchmark_hits
 from pitreport.llm.jaccard_join import similar_documents
+from pitreport.llm.language_model import score_documents
 from pitreport.llm.license_scan import scan_licenses
 from pitreport.llm.personal_data import KINDS, find_personal_data, spans_text
 from pitreport.llm.quality_classifier import quality_scores
@@ -101,3 +102,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is by the word pairs of all others."""
+    return score_documents(table(spark, folder, "documents"))
