@@ -18,8 +18,8 @@ from pitreport.accounts import UNIT_FACTORS
 MONEY = DecimalType(19, 2)
 
 # Amount text accepted as a number: optional minus, digits, optional
-# fraction.  No blanks, grouping separators or exponents.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# fraction.  No blanks, line ends, grouping separators or exponents.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def zero() -> Column:

@@ -4,7 +4,8 @@
 group may hold a large share of all rows, ``split_rank`` instead
 
 1. range-partitions the rows by (group, order), so a large group spans
-   several consecutive slices and equal order keys never straddle two;
+   several consecutive slices and equal order keys never straddle two, and
+   stores them, because Spark samples new slice bounds each time it ranges;
 2. ranks and looks ahead within each (group, slice);
 3. summarises each slice (row count, first row) -- one small row per slice
    -- and turns the summaries into offsets and cross-slice successors with
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitreport.sources.sinks import materialize
+
 
 def split_rank(
     df: DataFrame,
@@ -35,7 +38,7 @@ def split_rank(
     ``rank_order`` defines ties; ``full_order`` extends it to a total order
     for the successor.  ``slices`` is the number of range partitions.
     """
-    ranged = df.repartitionByRange(slices, F.col(group), *rank_order).withColumn("__slice", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(slices, F.col(group), *rank_order).withColumn("__slice", F.spark_partition_id()))
     local = Window.partitionBy(group, "__slice")
     with_local = ranged.select(
         "*",

@@ -8,7 +8,9 @@ publish tables write them under the session's tables root (see
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from pitreport.plans.ratings import context_quality as classify_contexts
 from pitreport.sources import load as loads
 from pitreport.sources.delivery import deliver_csv, read_delivery
 from pitreport.sources.read import Sources, read_source
-from pitreport.sources.sinks import VersionedTable, publish_view, refresh_table, source_table
+from pitreport.sources.schemas import SCHEMAS
+from pitreport.sources.sinks import RefreshResult, VersionedTable, publish_view, refresh_table, source_table
 
 # Example parameters of the parameterised queries.
 BALANCES_MOMENT = dt.datetime(2022, 8, 5)
@@ -342,19 +345,26 @@ def approx_ratio_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return approx_quantiles(r, "fnc_year", "totalbankingdebttoebitda", (0.1, 0.5, 0.9))
 
 
-def report_row_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """Report rows of one customer label and publish date: here the smallest pair in the report."""
+def report_row_lookup(spark: SparkSession, source: str, label: str | None = None, publish_date: dt.date | None = None) -> DataFrame:
+    """Report rows of one customer label and publish date; without them, of the smallest pair in the report."""
     r = build(spark, source).report
+    if label is not None and publish_date is not None:
+        return r.where((F.col("entityid2") == label) & (F.col("publish_date") == F.lit(publish_date)))
     known = r.where(F.col("entityid2").isNotNull() & F.col("publish_date").isNotNull())
     first = known.agg(F.min(F.struct("entityid2", "publish_date")).alias("k")).select("k.entityid2", "k.publish_date")
     return r.join(first, ["entityid2", "publish_date"], "left_semi").select(*r.columns)
 
 
-def statement_audit(spark: SparkSession, source: str) -> DataFrame:
-    """As-of statements of any length of one customer (the first in the scope) with its version."""
-    b = build(spark, source)
-    first = b.expanded.agg(F.min_by("entityid", F.col("entityid").try_cast("bigint")).alias("entityid"))
-    pick = b.any_length_pick.join(first, "entityid", "left_semi")
+def statement_audit(spark: SparkSession, source: str, customer: str | None = None) -> DataFrame:
+    """As-of statements of any length of one customer (without one, the first in the scope) with its version."""
+    if customer is None:
+        b = build(spark, source)
+        first = b.expanded.agg(F.min_by("entityid", F.col("entityid").try_cast("bigint")).alias("entityid"))
+        pick = b.any_length_pick.join(first, "entityid", "left_semi")
+    else:
+        sources = Sources.read(spark, source)
+        b = ReportBuild(replace(sources, ratings=sources.ratings.where(F.col("entityid") == customer)), ReportParams())
+        pick = b.any_length_pick
     ent = b.entities.select("__entity", "entityversion", F.col("entityversion").alias("versionid_"), "cdicode", "gc18")
     return pick.join(ent, ["__entity", "entityversion"], "inner").select(
         "pkid_", F.col("st_entityid").alias("entityid"), "financialid", "statementid", "statementyear",
@@ -410,19 +420,24 @@ def rating_basis_changes(spark: SparkSession, source: str) -> DataFrame:
 
 # -------------------------------------------------------- run parameters
 def run_parameter_table(spark: SparkSession, source: str) -> VersionedTable:
-    """The writable run parameter table, created from the source table when missing."""
+    """The writable run parameter table, created when missing: from the source table if there is one, else empty."""
     table = _table(spark, "run_parameters", source)
     if not table.exists():
-        table.publish(read_source(spark, source, "run_parameters").select("id_", "ref_date"))
+        try:
+            table.publish(read_source(spark, source, "run_parameters").select("id_", "ref_date"))
+        except AnalysisException:  # no such source table
+            table.create_if_missing(SCHEMAS["run_parameters"])
     return table
 
 
 def set_run_date(spark: SparkSession, source: str, run_date: dt.date = NEW_RUN_DATE) -> DataFrame:
-    """Replace the run parameter table with (1, run_date) and republish its view."""
-    table = run_parameter_table(spark, source)
-    new = spark.createDataFrame([(1, run_date)], "id_ int, ref_date date")
-    result = refresh_table(new, table)
-    publish_view(spark, RUN_DATE_VIEW, table, ["id_", "ref_date"])
+    """Replace the run parameter table with (1, run_date) and republish its view; one row tells whether all of it worked."""
+    try:
+        table = run_parameter_table(spark, source)
+        result = refresh_table(spark.createDataFrame([(1, run_date)], "id_ int, ref_date date"), table)
+        publish_view(spark, RUN_DATE_VIEW, table, ["id_", "ref_date"])
+    except Exception as exc:  # the status row carries the error to the caller
+        result = RefreshResult(False, f"{type(exc).__name__}: {exc}")
     return result.to_df(spark)
 
 

@@ -33,17 +33,22 @@ from pitreport.sources.read import Sources
 from pitreport.sources.sinks import VersionedTable, materialize
 
 
+INSTANT = dt.timedelta(microseconds=1)
+
+
 def period_bounds(first: dt.datetime, last: dt.datetime, months: int = 12) -> list[dt.datetime]:
-    """Batch upper bounds: period starts after ``first`` up to the one after ``last``.
+    """Batch upper bounds: period starts after ``first``, then the instant after ``last``.
 
-    Periods of ``months`` months aligned to the calendar year.
+    Periods of ``months`` months aligned to the calendar year.  The last bound
+    goes no further than the rows received, so rows that are loaded later in
+    the same period belong to a later batch.
     """
     out = []
     index = (first.year * 12 + first.month - 1) // months * months
     while True:
         index += months
         bound = dt.datetime(index // 12, index % 12 + 1, 1)
-        out.append(bound)
+        out.append(min(bound, last + INSTANT))
         if bound > last:
             return out
 
@@ -110,10 +115,15 @@ class IncrementalReport:
         return row[0] if row else None
 
     def advance(self, sources: Sources, until: dt.datetime) -> None:
-        """Merge the rows loaded in ``[last bound, until)`` and commit."""
-        after = self.last_bound()
-        if after is not None and until <= after:
+        """Merge the rows loaded in ``[last bound, until)`` and commit.
+
+        The last instant of the previous batch is taken again, as more rows
+        of the same load may have arrived since.
+        """
+        done = self.last_bound()
+        if done is not None and until < done:
             return
+        after = done and done - INSTANT
         entities = materialize(affected_entities(sources, after, until))
         fresh = batch_report(sources, self.params, entities, until)
         current = self.table.read() if self.table.exists() else None

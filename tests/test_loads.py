@@ -46,3 +46,27 @@ def test_command_line_runs_a_job(spark, data_dir, capsys):
 
     assert main(["period_bounds", str(data_dir / "sf0.001")]) == 0
     assert "period_bounds:" in capsys.readouterr().out
+
+
+def test_amounts_with_a_line_end_are_not_numbers(spark):
+    from pitreport.functions.money import is_plain_decimal
+
+    rows = spark.createDataFrame([("12.5",), ("12.5\n",), ("-3",), (" 3",)], "amount string")
+    assert [r[0] for r in rows.select(is_plain_decimal(rows.amount)).collect()] == [True, False, True, False]
+
+
+def test_run_date_without_a_source_table(spark, tmp_path):
+    from pitreport.plans import jobs
+
+    assert jobs.set_run_date(spark, str(tmp_path), dt.date(2023, 1, 2)).first().status
+    assert [tuple(r) for r in jobs.run_date_view(spark, str(tmp_path)).collect()] == [(1, dt.date(2023, 1, 2))]
+
+
+def test_audit_of_a_chosen_customer(spark, data_dir):
+    from pitreport.plans import jobs
+
+    source = str(data_dir / "sf0.001")
+    usual = sorted(map(str, jobs.statement_audit(spark, source).collect()))
+    customer = jobs.statement_audit(spark, source).first().entityid
+    assert sorted(map(str, jobs.statement_audit(spark, source, customer).collect())) == usual
+    assert jobs.statement_audit(spark, source, "no such customer").isEmpty()

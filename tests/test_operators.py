@@ -152,6 +152,23 @@ def test_split_rank_matches_window_on_a_hot_group(spark):
     assert ranged.where(F.col("g") == "hot").select("s").distinct().count() > 1
 
 
+def test_split_rank_loses_nothing_beyond_the_range_sample(spark):
+    from pyspark.sql import Window
+
+    from pitreport.operators.ranking import split_rank
+
+    g = F.when(F.xxhash64("id") % 10 < 8, "hot").otherwise((F.col("id") % 50).cast("string"))
+    df = spark.range(200_000).select(g.alias("g"), (F.xxhash64("id", F.lit(1)) % 5000).alias("t"), "id")
+    rank_order, full_order = [F.col("t").desc()], [F.col("t").desc(), F.col("id").desc()]
+    got = split_rank(df, "g", rank_order, full_order, "id", slices=7)
+    w = Window.partitionBy("g")
+    want = df.select(
+        "*", F.rank().over(w.orderBy(*rank_order)).alias("rank"), F.count(F.lit(1)).over(w).alias("group_size"), F.lead("id").over(w.orderBy(*full_order)).alias("next_id")
+    )
+    assert got.count() == 200_000
+    assert got.exceptAll(want).isEmpty()
+
+
 def test_asof_join_inclusive_cutoff(spark):
     from pitreport.operators import asof_join
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -85,3 +86,17 @@ def _statement_latest(spark, src):
 def test_incremental_report_matches_rebuild(spark, data_dir):
     src = str(data_dir / "sf0.001")
     _same(stream_jobs.incremental_credit_report(spark, src), jobs.build(spark, src).report)
+
+
+def test_incremental_report_takes_rows_that_arrive_later_in_a_year(spark, data_dir, tmp_path):
+    from pitreport.plans.pipeline import ReportBuild
+    from pitreport.sources.read import Sources
+    from pitreport.sources.sinks import VersionedTable
+    from pitreport.streaming.incremental import IncrementalReport, load_span, period_bounds
+
+    everything = Sources.read(spark, str(data_dir / "sf0.01"))
+    report = IncrementalReport(spark, VersionedTable(spark, f"{tmp_path}/report"), VersionedTable(spark, f"{tmp_path}/progress"))
+    for moment in (dt.datetime(2022, 3, 15), None):
+        landed = everything.loaded_by(moment)
+        got = report.run(landed, period_bounds(*load_span(landed)))
+        _same(got, ReportBuild(landed).report)
