@@ -35,7 +35,7 @@ _cache_of = [None]
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Per row of ``docs``: ``doc_id`` and ``ids``, its token ids and ``end_id`` as little-endian 32-bit numbers.
+    """Per row of ``docs``: ``doc_id`` and ``ids``, its token ids and ``end_id`` packed by ``pack_ids``.
 
     ``tokenizer`` is the text of a byte-level BPE tokenizer file of the
     tokenizers library.  Special tokens in a text count as ordinary text; null
@@ -91,12 +91,22 @@ def _encode(batches, tokenizer: str, end_id: int):
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             _cache.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(some, encoder.encode_batch(some, add_special_tokens=False)))
-        ids = [b"".join(map(_cache.__getitem__, parts)) + end for parts in cut]
+        ids = [pack_ids(b"".join(map(_cache.__getitem__, parts)) + end) for parts in cut]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
+def pack_ids(ids: bytes) -> bytes:
+    """Little-endian 32-bit numbers with all lower halves first: the upper ones, mostly 0, then compress to nothing."""
+    halves = np.frombuffer(ids, "<u2").reshape(-1, 2)
+    return halves.T.tobytes()
+
+
+def unpack_ids(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "<u2").reshape(2, -1).T).view("<u4").ravel()
+
+
 def _ids(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x, "<u4") for x in column.to_pylist()]
+    return [unpack_ids(x) for x in column.to_pylist()]
 
 
 def _count(batches):
