@@ -37,6 +37,7 @@ from pitreport.operators.sizing import broadcast_if_small
 UNIT_SETS = 2048
 UNIT_SHINGLES = 1 << 21
 FAN_OUT = 4
+STRICT = 85
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -127,7 +128,7 @@ def part_count(size: int, percent: int) -> tuple[int, int]:
     Two similar sets of at most this size differ in at most ``apart`` shingles.
     """
     apart = 2 * size * (100 - percent) // (100 + percent)
-    spare = apart // 6 + 1
+    spare = apart // (6 if percent > STRICT else 4) + 1
     return apart + 1 + spare, spare
 
 
@@ -137,7 +138,7 @@ def size_classes(n: int, percent: int) -> Iterator[int]:
     while percent * (low + 1) <= 100 * n:
         if n <= high:
             yield high
-        low, high = high, math.ceil(high * max(1.5, 100 / percent))
+        low, high = high, math.ceil(high * (1.5 if percent > STRICT else 100 / percent))
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -146,6 +147,8 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     A part with under two shingles says little, so it is extended by the parts
     after it.  That can cost the agreement on at most as many parts as are
     thin; sets with more thin parts than spared for add the plain parts' keys.
+    Up to ``STRICT`` % similarity parts are so many that most hold two or three
+    shingles; there only empty ones count as thin.
     """
     n, keys = len(shingles), []
     total = np.zeros(2 * n + 1, np.uint64)
@@ -157,7 +160,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         limits = (np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)).astype(np.uint64)
         edge = np.searchsorted(shingles, limits)
         edge = np.concatenate([edge, edge + n, [2 * n]])
-        end = np.searchsorted(edge, edge[:parts] + 2)
+        end = np.searchsorted(edge, edge[:parts] + (2 if percent > STRICT else 1))
         salt = (np.arange(parts, dtype=np.uint64) + np.uint64(1)) * np.uint64(2 * size + 1)
         keys.append(mix(total[edge[end]] - total[edge[:parts]] + mix(salt)))
         if np.count_nonzero(end > np.arange(parts) + 1) > spare:
