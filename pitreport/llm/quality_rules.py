@@ -19,10 +19,10 @@ from pitreport.llm.storage import stored
 BLANKS = r"[\x20\x09-\x0D]+"
 #: Per rule: its measure and the cutoffs to test.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), [3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1]),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), [0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1]),
-    "lines": (F.col("n_dup_lines") / F.col("n_words"), [0.2, 0.1, 0.05, 0.03, 0.02, 0.01]),
-    "long_words": (F.col("word_chars") / F.col("n_words"), [40.0, 30.0, 20.0, 15.0, 12.0, 10.0]),
+    "symbols": ("try_divide(n_symbols, n_words)", [3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1]),
+    "repeats": ("try_divide(n_repeat_words, n_words)", [0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1]),
+    "lines": ("try_divide(n_dup_lines, n_words)", [0.2, 0.1, 0.05, 0.03, 0.02, 0.01]),
+    "long_words": ("try_divide(word_chars, n_words)", [40.0, 30.0, 20.0, 15.0, 12.0, 10.0]),
 }
 
 
@@ -41,7 +41,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk:
     limits = chosen.groupBy(F.col("stratum").alias("of")).pivot("rule", list(RULES)).agg(F.min("cutoff"))
     rejected = F.lit(False)
     for rule, (measure, _) in RULES.items():
-        rejected = rejected | F.coalesce(measure > F.col(rule), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(measure) > F.col(rule), F.lit(False))
     joined = rows.join(limits, F.col("stratum").eqNullSafe(F.col("of")), "left")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return joined.select("doc_id", *counts, "base_failed", F.when(F.col("base_failed"), False).otherwise(~rejected).alias("kept"), "stratum")
@@ -75,7 +75,7 @@ def measures(docs: DataFrame) -> DataFrame:
 def cutoffs(rows: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
     """The strictest safe cutoff per ``stratum`` and ``rule``, where there is one."""
     good = rows.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), measure.alias("measure"), F.array(*map(F.lit, grid)).alias("grid")) for rule, (measure, grid) in RULES.items()))
+    rules = F.array(*(F.struct(F.lit(rule).alias("rule"), F.expr(measure).alias("measure"), F.array(*map(F.lit, grid)).alias("grid")) for rule, (measure, grid) in RULES.items()))
     tests = (
         good.select("stratum", F.explode(rules).alias("r"))
         .select("stratum", "r.rule", "r.measure", F.explode("r.grid").alias("cutoff"))
