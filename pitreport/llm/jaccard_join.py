@@ -4,10 +4,11 @@ Every pair of documents whose shingle sets are similar enough is linked, and
 linked documents form a component.  No link is lost:
 
 1. Documents with equal sets count as one.
-2. A set is cut by hash range into more parts than two similar sets can
-   differ in, so two similar sets agree on at least one whole part.  Sets
-   connected by equal parts form a *family*.  Sharing a passage is not
-   enough: a part is shared only if all its shingles are.
+2. Shingles are ordered from rare to common.  Two similar sets share so many
+   that the rarest common ones are among the rarest few of both.  Sets
+   connected by such shingles form a *family*.  A passage that many documents
+   quote is common, so it connects none that have text of their own; a
+   shingle that just two sets have connects them only with others like it.
 3. Each family is joined by a *signature tree*: sets are ordered by size,
    every node holds the OR of its sets' token bitmaps and their size range,
    and a traversal of node pairs from the root down drops each pair whose
@@ -19,7 +20,6 @@ linked documents form a component.  No link is lost:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -37,7 +37,9 @@ from pitreport.operators.sizing import broadcast_if_small
 UNIT_SETS = 2048
 UNIT_SHINGLES = 1 << 21
 FAN_OUT = 4
-STRICT = 85
+BUCKETS = 1 << 20
+SLICE = 1 << 14
+MOST_SHARED = 4
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -54,8 +56,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     named columns are read.
     """
     own = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    counts = shingle_counts(own, words)
     keyed = stored(
-        own.mapInArrow(partial(_summaries, words=words, percent=percent), "id long, n_shingles long, set_a long, set_b long, keys array<long>"),
+        own.mapInArrow(partial(_summaries, words=words, percent=percent, counts=counts), "id long, n_shingles long, set_a long, set_b long, keys array<long>"),
         "shingle-sets",
     )
     same = ["n_shingles", "set_a", "set_b"]
@@ -87,8 +90,9 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough (a, b) links between distinct sets to connect each component."""
     postings = sets.select("rep", F.explode("keys").alias("key")).repartition("key")
-    blocks = postings.groupBy("key").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo < hi")
-    meetings = postings.join(blocks, "key").where("rep > lo").select("rep", "lo")
+    blocks = postings.groupBy("key").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo < hi")
+    pairs = blocks.where("n = 2").groupBy(F.col("hi").alias("rep"), "lo").count().where(F.col("count") >= least_shared(percent)).select("rep", "lo")
+    meetings = pairs.union(postings.join(blocks.where("n > 2"), "key").where("rep > lo").select("rep", "lo"))
     members = component_roots(meetings).select(F.col("node").alias("rep"), F.col("root").alias("family"))
     members = stored(members.join(sets.select("rep", "n_shingles"), "rep"), "families")
     families = members.groupBy("family").agg(
@@ -122,50 +126,28 @@ def _join_units(units: DataFrame, own: DataFrame, words: int, percent: int) -> D
     return placed.mapInArrow(partial(_tree_links, percent=percent), "a long, b long")
 
 
-def part_count(size: int, percent: int) -> tuple[int, int]:
-    """Parts for sets of up to ``size`` shingles, and how many of them may be too thin to use.
-
-    Two similar sets of at most this size differ in at most ``apart`` shingles.
-    """
-    apart = 2 * size * (100 - percent) // (100 + percent)
-    spare = apart // (6 if percent > STRICT else 4) + 1
-    return apart + 1 + spare, spare
+def shingle_counts(own: DataFrame, words: int) -> np.ndarray:
+    """In how many documents the shingles of each hash bucket occur; all documents count."""
+    slices = own.select("text").mapInArrow(partial(_count, words=words), "slice int, counts binary")
+    total = np.zeros((BUCKETS // SLICE, SLICE), np.int64)
+    for row in slices.repartition("slice").mapInArrow(_add, "slice int, counts binary").collect():
+        total[row["slice"]] += np.frombuffer(row["counts"], "<i8")
+    return total.ravel()
 
 
-def size_classes(n: int, percent: int) -> Iterator[int]:
-    """Upper bounds of the size classes in which a set of ``n`` shingles can meet a similar one."""
-    low, high = 0, (100 + percent - 1) // (2 * (100 - percent)) or 1
-    while percent * (low + 1) <= 100 * n:
-        if n <= high:
-            yield high
-        low, high = high, math.ceil(high * (1.5 if percent > STRICT else 100 / percent))
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a sorted set; similar, unequal sets have ``least_shared(percent)`` of them in common.
 
+    Similar sets share at least ``percent`` % of the larger one, so only the
+    remaining places can come before the rarest shingle they share.
+    """
+    order = np.argsort(counts[shingles & np.uint64(BUCKETS - 1)], kind="stable")
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + least_shared(percent)]]
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set; two similar, unequal sets have a key in common.
 
-    A part with under two shingles says little, so it is extended by the parts
-    after it.  That can cost the agreement on at most as many parts as are
-    thin; sets with more thin parts than spared for add the plain parts' keys.
-    Up to ``STRICT`` % similarity parts are so many that most hold two or three
-    shingles; there only empty ones count as thin.
-    """
-    n, keys = len(shingles), []
-    total = np.zeros(2 * n + 1, np.uint64)
-    np.cumsum(np.tile(mix(shingles), 2), out=total[1:])
-    for size in size_classes(n, percent):
-        parts, spare = part_count(size, percent)
-        if parts <= 2:
-            continue  # so small that similar sets are equal
-        limits = (np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)).astype(np.uint64)
-        edge = np.searchsorted(shingles, limits)
-        edge = np.concatenate([edge, edge + n, [2 * n]])
-        end = np.searchsorted(edge, edge[:parts] + (2 if percent > STRICT else 1))
-        salt = (np.arange(parts, dtype=np.uint64) + np.uint64(1)) * np.uint64(2 * size + 1)
-        keys.append(mix(total[edge[end]] - total[edge[:parts]] + mix(salt)))
-        if np.count_nonzero(end > np.arange(parts) + 1) > spare:
-            keys.append(mix(total[edge[1 : parts + 1]] - total[edge[:parts]] + mix(~salt)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def least_shared(percent: int) -> int:
+    """Shingles that similar, unequal sets surely share: n of n + 1 are at least ``percent`` % only from some n on."""
+    return max(1, min(MOST_SHARED, percent // max(1, 100 - percent)))
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -184,10 +166,31 @@ def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
 
 
-def _summaries(batches, words: int, percent: int):
+def _count(batches, words: int):
+    total = np.zeros(BUCKETS, np.int64)
+    for batch in pieces(batches, 0):
+        shingles = np.concatenate(list(_shingle_sets(batch.column(0), words)))
+        total += np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
+    yield _slices(enumerate(total.reshape(-1, SLICE)))
+
+
+def _add(batches):
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total[i] = total.get(i, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+    yield _slices(total.items())
+
+
+def _slices(counts) -> pa.RecordBatch:
+    rows = [{"slice": i, "counts": x.astype("<i8").tobytes()} for i, x in counts]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([("slice", pa.int32()), ("counts", pa.binary())]))
+
+
+def _summaries(batches, words: int, percent: int, counts: np.ndarray):
     for batch in pieces(batches, 1):
         sets = list(_shingle_sets(batch.column(1), words))
-        keys = [part_keys(s, percent) if len(s) else s for s in sets]
+        keys = [rarest(s, counts, percent) if len(s) else s for s in sets]
         ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
