@@ -7,8 +7,8 @@ linked documents form a component.  No link is lost:
 2. Shingles are ordered from rare to common.  Two similar sets share so many
    that the rarest common ones are among the rarest few of both.  Sets
    connected by such shingles form a *family*.  A passage that many documents
-   quote is common, so it connects none that have text of their own; a
-   shingle that just two sets have connects them only with others like it.
+   quote is common, so it connects none that have text of their own; sets
+   that share too few rare shingles with all others are left out.
 3. Each family is joined by a *signature tree*: sets are ordered by size,
    every node holds the OR of its sets' token bitmaps and their size range,
    and a traversal of node pairs from the root down drops each pair whose
@@ -39,7 +39,7 @@ UNIT_SHINGLES = 1 << 21
 FAN_OUT = 4
 BUCKETS = 1 << 20
 SLICE = 1 << 14
-MOST_SHARED = 4
+FEWEST_SHARED = 4
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,11 +89,7 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough (a, b) links between distinct sets to connect each component."""
-    postings = sets.select("rep", F.explode("keys").alias("key")).repartition("key")
-    blocks = postings.groupBy("key").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo < hi")
-    pairs = blocks.where("n = 2").groupBy(F.col("hi").alias("rep"), "lo").count().where(F.col("count") >= least_shared(percent)).select("rep", "lo")
-    meetings = pairs.union(postings.join(blocks.where("n > 2"), "key").where("rep > lo").select("rep", "lo"))
-    members = component_roots(meetings).select(F.col("node").alias("rep"), F.col("root").alias("family"))
+    members = component_roots(_meetings(sets, percent)).select(F.col("node").alias("rep"), F.col("root").alias("family"))
     members = stored(members.join(sets.select("rep", "n_shingles"), "rep"), "families")
     families = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / UNIT_SETS, F.sum("n_shingles") / UNIT_SHINGLES)).cast("int").alias("chunks"), F.max("rep").alias("last")
@@ -116,6 +112,26 @@ def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFra
     return links.union(_join_units(pairs.select("rep", "family", unit, "root"), own, words, percent))
 
 
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """(rep, lo) links that put all similar sets into one family.
+
+    A set without enough shared shingles for any partner is left out.  Where
+    only two sets have a shingle, they must have enough such shingles, or
+    another one that more sets have, which links them as well.
+    """
+    partner = F.floor(F.col("n_shingles") * percent / 100)
+    needs = (F.floor(partner * percent / 2000) + least_shared(0, percent)).alias("needs")
+    postings = sets.select("rep", needs, F.explode("keys").alias("key")).repartition("key")
+    repeated = postings.groupBy("key").count().where("count > 1").select("key")
+    shared = stored(postings.join(repeated, "key"), "shared-shingles")
+    able = shared.groupBy("rep").agg(F.count(F.lit(1)).alias("n"), F.max("needs").alias("needs")).where("n >= needs").select("rep")
+    shared = shared.join(able, "rep")
+    blocks = shared.groupBy("key").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi"), F.count(F.lit(1)).alias("n"), F.max("needs").alias("least")).where("lo < hi")
+    pairs = blocks.where("n = 2").groupBy(F.col("hi").alias("rep"), "lo").agg(F.count(F.lit(1)).alias("n"), F.max("least").alias("least"))
+    groups = shared.join(blocks.where("n > 2").select("key", "lo"), "key").where("rep > lo")
+    return pairs.where("n >= least").select("rep", "lo").union(groups.select("rep", "lo"))
+
+
 def _join_units(units: DataFrame, own: DataFrame, words: int, percent: int) -> DataFrame:
     """Links inside each (family, unit), between documents whose ``root`` differs."""
     wanted = units.groupBy(F.col("rep").alias("id")).agg(F.collect_list(F.struct("family", "unit", "root")).alias("units"))
@@ -136,18 +152,24 @@ def shingle_counts(own: DataFrame, words: int) -> np.ndarray:
 
 
 def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a sorted set; similar, unequal sets have ``least_shared(percent)`` of them in common.
+    """The rarest shingles of a sorted set.
 
     Similar sets share at least ``percent`` % of the larger one, so only the
-    remaining places can come before the rarest shingle they share.
+    remaining places can come before the rarest shingle they share.  The
+    places added to those make similar, unequal sets have at least
+    ``least_shared`` of the smaller one's size in common here.
     """
     order = np.argsort(counts[shingles & np.uint64(BUCKETS - 1)], kind="stable")
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + least_shared(percent)]]
+    return shingles[order[: len(shingles) * (100 - percent) // 100 + least_shared(len(shingles), percent)]]
+
 
+def least_shared(size: int, percent: int) -> int:
+    """How many rare shingles two similar, unequal sets must share if the smaller one has ``size``.
 
-def least_shared(percent: int) -> int:
-    """Shingles that similar, unequal sets surely share: n of n + 1 are at least ``percent`` % only from some n on."""
-    return max(1, min(MOST_SHARED, percent // max(1, 100 - percent)))
+    It never exceeds what they share at all: n of n + 1 shingles are at least
+    ``percent`` % only from some n on, and larger sets share ``percent`` %.
+    """
+    return max(1, min(FEWEST_SHARED, percent // max(1, 100 - percent))) + size * percent // 2000
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -71,7 +71,7 @@ def test_similar_sets_share_rare_shingles(percent):
         other = np.unique(np.concatenate([keep, rng.integers(0, 2**63, int(rng.integers(0, 1 + n // 12)), dtype=np.uint64)]))
         both = len(np.intersect1d(base, other))
         if len(base) != both and 100 * both >= percent * (len(base) + len(other) - both):
-            assert len(np.intersect1d(rarest(base, counts, percent), rarest(other, counts, percent))) >= least_shared(percent)
+            assert len(np.intersect1d(rarest(base, counts, percent), rarest(other, counts, percent))) >= least_shared(min(len(base), len(other)), percent)
 
 
 def test_tree_links_connect_what_all_pairs_connect():
