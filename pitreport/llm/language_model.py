@@ -6,27 +6,28 @@ word's own frequency, at a discount.  Counts leave out the document that is
 scored, else nothing would ever be unseen.
 
 The count tables are partitioned by n-gram hash.  Documents are taken in
-*chunks*; each chunk sends its distinct n-grams to the tables once, with their
-numbers, and gets their totals back, which are joined to the chunk's
-documents and summed per document.
+*chunks*, whose words stay in one file each; a chunk sends its distinct
+n-grams to the tables once, with their numbers, and gets their totals back,
+which are joined to the chunk's documents and summed per document.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.llm.storage import stored
+from pitreport.llm.storage import load_batch, new_folder, save_batch, spread, stored
 from pitreport.llm.words import WHITESPACE, WordHasher, pieces, windows
 
 DISCOUNT = 0.4
 CHUNK_WORDS = 1 << 21
 TABLE_WORDS = 1 << 21
+SCORED_WORDS = 1 << 18
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
 
 
@@ -39,21 +40,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ones included, score 0 with a null mean.  Repeated rows count as separate
     documents.
     """
-    chunks = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, "chunk string, doc_ids array<long>, sizes binary, hashes binary, numbers binary, n_words long"),
-        "word-chunks",
-    )
+    folder = new_folder(docs.sparkSession, "chunk-words")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    chunks = stored(rows.mapInArrow(partial(_chunks, folder=folder), "chunk string, n_words long"), "word-chunks")
     total = chunks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(0, int(total // TABLE_WORDS).bit_length())
-    grams = chunks.select("chunk", "sizes", "hashes", "numbers").mapInArrow(partial(_requests, bits=bits), "slice long, chunk string, size int, keys binary, counts binary")
+    grams = spread(chunks.select("chunk"), 1).mapInArrow(partial(_requests, bits=bits), "slice long, chunk string, size int, keys binary, counts binary")
     tables = grams.repartition("slice", "size").sortWithinPartitions("slice", "size").mapInArrow(_totals, "chunk string, size int, slice long, totals binary")
-    answers = tables.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("size", "slice", "totals"))).alias("answers"))
-    joined = chunks.drop("n_words").join(answers, "chunk")
-    scored = joined.mapInArrow(partial(_score, total=total), "doc_id long, n_words long, log_score double")
+    answers = tables.repartition("chunk").sortWithinPartitions("chunk", "size", "slice")
+    scored = answers.mapInArrow(partial(_score, total=total), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
-def _chunks(batches):
+def _chunks(batches, folder: str):
     docs, sizes, words, n = [], [], [], 0
     for batch in pieces(batches, 1):
         hashes, bounds = _HASHER(batch.column(1))
@@ -62,31 +61,33 @@ def _chunks(batches):
         words.append(hashes)
         n += len(hashes)
         if n >= CHUNK_WORDS:
-            yield _chunk(docs, np.concatenate(sizes), np.concatenate(words))
+            yield _chunk(folder, docs, np.concatenate(sizes), np.concatenate(words))
             docs, sizes, words, n = [], [], [], 0
     if docs:
-        yield _chunk(docs, np.concatenate(sizes), np.concatenate(words))
+        yield _chunk(folder, docs, np.concatenate(sizes), np.concatenate(words))
 
 
-def _chunk(docs: list, sizes: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+def _chunk(folder: str, docs: list, sizes: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
     distinct, numbers = np.unique(words, return_inverse=True)
     binary = [pa.array([x.tobytes()], pa.binary()) for x in (sizes.astype("<i8"), distinct, numbers.astype("<u4"))]
-    columns = [pa.array([uuid.uuid4().hex]), pa.array([docs], pa.list_(pa.int64())), *binary, pa.array([len(words)], pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["chunk", "doc_ids", "sizes", "hashes", "numbers", "n_words"])
+    path = save_batch(folder, pa.RecordBatch.from_arrays([pa.array([docs], pa.list_(pa.int64())), *binary], ["doc_ids", "sizes", "hashes", "numbers"]))
+    return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(words)], pa.int64())], ["chunk", "n_words"])
 
 
-def _read(sizes: bytes, hashes: bytes, numbers: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's document bounds, distinct words, their numbers in order, and the hashes of all word pairs."""
+def _read(chunk: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's document ids and bounds, distinct words, their numbers in order, and the hashes of all word pairs."""
+    row = load_batch(chunk)
+    sizes, hashes, numbers = (row.column(name)[0].as_py() for name in ("sizes", "hashes", "numbers"))
     bounds = np.concatenate([[0], np.cumsum(np.frombuffer(sizes, "<i8"))])
     words, places = np.frombuffer(hashes, np.uint64), np.frombuffer(numbers, "<u4")
-    return bounds, words, places, windows(words[places], bounds, 2)[0]
+    return row.column("doc_ids").flatten(), bounds, words, places, windows(words[places], bounds, 2)[0]
 
 
 def _requests(batches, bits: int):
     """A chunk's distinct n-grams with their counts, a row for each slice of the count tables."""
     for batch in batches:
         for row in batch.to_pylist():
-            _, words, places, pairs = _read(row["sizes"], row["hashes"], row["numbers"])
+            _, _, words, places, pairs = _read(row["chunk"])
             out = []
             for size, (keys, counts) in ((1, (words, np.bincount(places, minlength=len(words)))), (2, np.unique(pairs, return_counts=True))):
                 part = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
@@ -98,16 +99,14 @@ def _requests(batches, bits: int):
             yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int64()), ("chunk", pa.string()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
+def _rows(batches):
+    return (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+
+
 def _totals(batches):
     """Answers of one slice of a count table after another; rows arrive sorted by slice."""
-    rows: list[dict] = []
-    for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-        if rows and (row["slice"], row["size"]) != (rows[0]["slice"], rows[0]["size"]):
-            yield _answer(rows)
-            rows = []
-        rows.append(row)
-    if rows:
-        yield _answer(rows)
+    for _, rows in groupby(_rows(batches), lambda row: (row["slice"], row["size"])):
+        yield _answer(list(rows))
 
 
 def _answer(rows: list[dict]) -> pa.RecordBatch:
@@ -130,22 +129,38 @@ def _elsewhere(totals: np.ndarray, places: np.ndarray, doc: np.ndarray) -> np.nd
 
 
 def _score(batches, total: int):
-    for batch in batches:
-        for row in batch.to_pylist():
-            bounds, words, places, pairs = _read(row["sizes"], row["hashes"], row["numbers"])
-            single, pair = (np.frombuffer(b"".join(a["totals"] for a in row["answers"] if a["size"] == size), "<i8") for size in (1, 2))
-            sizes = np.diff(bounds)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            others = np.maximum(total - sizes, 1)[doc]
-            alone = _elsewhere(single, places.astype(np.int64), doc)
-            score = np.log(np.where(alone > 0, alone, DISCOUNT) / others)
-            second = np.ones(len(doc), dtype=bool)
-            second[bounds[:-1][sizes > 0]] = False
-            at = np.flatnonzero(second)
-            if len(at):
-                together = _elsewhere(pair, np.searchsorted(np.unique(pairs), pairs), doc[at])
-                seen = together > 0
-                score[at[~seen]] += np.log(DISCOUNT)
-                score[at[seen]] = np.log(together[seen] / alone[at[seen] - 1])
-            sums = np.concatenate([[0.0], np.cumsum(score)])
-            yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(sums[bounds[1:]] - sums[bounds[:-1]])], ["doc_id", "n_words", "log_score"])
+    """Scores of one chunk after another; answers arrive sorted by chunk."""
+    for chunk, answers in groupby(_rows(batches), lambda row: row["chunk"]):
+        totals = {1: [], 2: []}
+        for answer in answers:
+            totals[answer["size"]].append(answer["totals"])
+        single, double = (np.frombuffer(b"".join(parts), "<i8") for parts in totals.values())
+        docs, bounds, words, places, pairs = _read(chunk)
+        pairs = np.unique(pairs)
+        first = 0
+        while first < len(docs):  # some documents at a time, to bound memory
+            stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SCORED_WORDS, "right")) - 1)
+            part, within = places[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
+            own_pairs = np.searchsorted(pairs, windows(words[part], within, 2)[0])
+            scores = _log_scores(part.astype(np.int64), own_pairs, within, single, double, total)
+            yield pa.RecordBatch.from_arrays([docs.slice(first, stop - first), pa.array(np.diff(within)), pa.array(scores)], ["doc_id", "n_words", "log_score"])
+            first = stop
+
+
+def _log_scores(places: np.ndarray, pairs: np.ndarray, bounds: np.ndarray, single: np.ndarray, double: np.ndarray, total: int) -> np.ndarray:
+    """Summed log scores of documents, given the numbers of their words and word pairs and the totals of those."""
+    sizes = np.diff(bounds)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    others = np.maximum(total - sizes, 1)[doc]
+    alone = _elsewhere(single, places, doc)
+    score = np.log(np.where(alone > 0, alone, DISCOUNT) / others)
+    second = np.ones(len(doc), dtype=bool)
+    second[bounds[:-1][sizes > 0]] = False
+    at = np.flatnonzero(second)
+    if len(at):
+        together = _elsewhere(double, pairs, doc[at])
+        seen = together > 0
+        score[at[~seen]] += np.log(DISCOUNT)
+        score[at[seen]] = np.log(together[seen] / alone[at[seen] - 1])
+    sums = np.concatenate([[0.0], np.cumsum(score)])
+    return sums[bounds[1:]] - sums[bounds[:-1]]

@@ -6,6 +6,7 @@ import re
 import uuid
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,19 @@ def new_file(folder: str, suffix: str):
         yield path, out
 
 
+def save_batch(folder: str, batch: pa.RecordBatch) -> str:
+    """Write ``batch`` into a new compressed file under ``folder``; returns its path."""
+    with new_file(folder, ".arrow") as (path, out), pa.ipc.new_file(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return path
+
+
+def load_batch(path: str) -> pa.RecordBatch:
+    store, at = file_system(path)
+    with store.open_input_file(at) as file:
+        return pa.ipc.open_file(file).get_batch(0)
+
+
 def spread(df: DataFrame, per_task: int) -> DataFrame:
     """``df`` dealt out with about ``per_task`` rows a task, for small rows that stand for much work."""
     return df.repartition(max(1, -(-df.count() // per_task)))
