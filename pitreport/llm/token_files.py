@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -88,13 +89,35 @@ def _encode(batches, tokenizer: str, end_id: int):
         if len(_cache) > CACHED_SEGMENTS:
             _cache.clear()
         new = list(set().union(*cut).difference(_cache))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            _cache.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(some, encoder.encode_batch(some, add_special_tokens=False)))
+        for at in range(0, len(new), 20_000):
+            _cache.update(_encode_segments(encoder, new[at : at + 20_000]))
         ids = [pack_ids(b"".join(map(_cache.__getitem__, parts)) + end) for parts in cut]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
+@lru_cache(maxsize=1)
+def _token_sizes(encoder) -> np.ndarray:
+    """How many bytes each token stands for; a byte-level token has one character per byte."""
+    return np.array([len(encoder.id_to_token(i) or "") for i in range(encoder.get_vocab_size())], np.int64)
+
+
+def _encode_segments(encoder, segments: list[str], together: int = 200) -> Iterator[tuple[str, bytes]]:
+    """Each segment with its ids.
+
+    Segments that start with a blank and a word are encoded ``together`` in
+    one text, where no token spans two of them, and told apart by their sizes.
+    """
+    inner = [s for s in segments if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace()]
+    single = list(set(segments).difference(inner))
+    yield from ((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(single, encoder.encode_batch_fast(single, add_special_tokens=False)))
+    texts = ["".join(inner[at : at + together]) for at in range(0, len(inner), together)]
+    ids = np.array([i for e in encoder.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
+    ends = np.cumsum([len(s.encode()) for s in inner])
+    cuts = (4 * (np.searchsorted(np.cumsum(_token_sizes(encoder)[ids]), ends) + 1)).tolist()
+    packed = ids.tobytes()
+    yield from ((s, packed[a:b]) for s, a, b in zip(inner, [0, *cuts], cuts))
+
+
 def pack_ids(ids: bytes) -> bytes:
     """Little-endian 32-bit numbers with all lower halves first: the upper ones, mostly 0, then compress to nothing."""
     halves = np.frombuffer(ids, "<u2").reshape(-1, 2)
