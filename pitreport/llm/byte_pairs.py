@@ -1,18 +1,20 @@
 """Byte-pair encoding of a corpus in which every distinct word is encoded once.
 
-Texts are cut into words at places no token spans.  Tasks replace the words of
-a *chunk* of documents by their numbers in the chunk's own word list; only the
-lists are shuffled.  All chunks' equal words meet, are encoded together, and
-their ids return to the chunks, where each document's ids are put together by
-position.  Decoding looks the ids up in the table of token bytes.
+Texts are cut into words at places no token spans.  Documents are taken in
+*chunks*; a chunk's file holds its distinct words once and the documents as
+word numbers.  Only the distinct words are shuffled, by hash: all chunks'
+equal words meet and are encoded once, and their ids return to the chunks,
+where each document's ids are put together by position.  Decoding looks the
+ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import uuid
+import zlib
 from functools import lru_cache, partial
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitreport.llm.segments import PATTERN, segments
-from pitreport.llm.storage import stored
+from pitreport.llm.storage import each_row, load_batch, new_folder, packed, save_batch, spread, stored, unpacked
 from pitreport.llm.words import pieces
 
 CHUNK_BYTES = 1 << 24
-CHUNK = "chunk string, doc_ids array<long>, sizes binary, numbers binary, words array<string>"
+SLICE_WORDS = 1 << 19
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -60,13 +62,13 @@ def encode_documents(docs: DataFrame, file: bytes) -> DataFrame:
     ``file`` holds the token ranks.  Null texts are empty; nothing in a text
     counts as a special token.  Repeated rows each get a row.
     """
-    chunks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, CHUNK), "word-chunks")
-    words = chunks.select("chunk", F.posexplode("words").alias("at", "word"))
-    together = words.repartition("word").sortWithinPartitions("word")
-    encoded = together.mapInArrow(partial(_encode, file=file), "chunk string, at int, ids binary")
-    lists = encoded.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("list"))
-    joined = chunks.drop("words").join(lists.select("chunk", "list.ids"), "chunk", "left")
-    return joined.mapInArrow(_assemble, "doc_id long, ids array<int>")
+    folder = new_folder(docs.sparkSession, "chunk-words")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    chunks = stored(rows.mapInArrow(partial(_chunks, folder=folder), "chunk string, n_words long"), "word-chunks")
+    slices = 1 + (chunks.agg(F.sum("n_words")).first()[0] or 0) // SLICE_WORDS
+    words = spread(chunks.select("chunk"), 1).mapInArrow(partial(_words, slices=slices), "slice long, chunk string, words binary")
+    encoded = words.repartition("slice").sortWithinPartitions("slice").mapInArrow(partial(_encode, file=file), "chunk string, slice long, ids binary")
+    return encoded.repartition("chunk").sortWithinPartitions("chunk", "slice").mapInArrow(_assemble, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, file: bytes) -> DataFrame:
@@ -74,7 +76,7 @@ def decode_documents(encoded: DataFrame, file: bytes) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, file=file), "doc_id long, ids array<int>, bytes binary")
 
 
-def _chunks(batches):
+def _chunks(batches, folder: str):
     docs, numbers, words, size = [], [], {}, 0
     for batch in pieces(batches, 1):
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -83,52 +85,75 @@ def _chunks(batches):
             numbers.append(np.array([words.setdefault(w, len(words)) for w in found], "<u4"))
             size += len(text or "")
             if size >= CHUNK_BYTES:
-                yield _chunk(docs, numbers, words)
+                yield _chunk(folder, docs, numbers, words)
                 docs, numbers, words, size = [], [], {}, 0
     if docs:
-        yield _chunk(docs, numbers, words)
+        yield _chunk(folder, docs, numbers, words)
 
 
-def _chunk(docs: list, numbers: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
+def _chunk(folder: str, docs: list, numbers: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
     sizes = np.array([len(x) for x in numbers], "<u4").tobytes()
-    row = [uuid.uuid4().hex], [docs], [sizes], [np.concatenate(numbers).tobytes()], [list(words)]
-    kinds = pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.string())
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["chunk", "doc_ids", "sizes", "numbers", "words"])
+    row = [docs], [sizes], [np.concatenate(numbers).tobytes()], [list(words)]
+    kinds = pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.string())
+    path = save_batch(folder, pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["doc_ids", "sizes", "numbers", "words"]))
+    return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(words)], pa.int64())], ["chunk", "n_words"])
+
+
+def _by_hash(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``words`` by hash, and the sorted hashes."""
+    hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64)
+    order = np.argsort(hashes, kind="stable")
+    return order, hashes[order]
+
+
+def _words(batches, slices: int):
+    """A chunk's distinct words by hash, a row for each slice; a chunk without words sends one empty row."""
+    for row in each_row(batches):
+        words = load_batch(row["chunk"]).column("words").flatten()
+        order, hashes = _by_hash(words)
+        words, part = words.take(pa.array(order)), hashes * slices >> 32
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        out = [{"slice": int(part[a]), "chunk": row["chunk"], "words": packed(words.slice(a, b - a))} for a, b in zip(first, [*first[1:], len(words)])]
+        out = out or [{"slice": 0, "chunk": row["chunk"], "words": packed(words)}]
+        yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int64()), ("chunk", pa.string()), ("words", pa.binary())]))
 
 
 def _encode(batches, file: bytes):
+    """The ids of one slice's words after another; rows arrive sorted by slice."""
     encode = _encoder(file).encode_ordinary
-    last, ids = None, b""
-    for batch in batches:
-        out = []
-        for word in batch.column(2).to_pylist():
-            if word != last:
-                last, ids = word, np.array(encode(word), "<u4").tobytes()
-            out.append(ids)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["chunk", "at", "ids"])
+    schema = pa.schema([("chunk", pa.string()), ("slice", pa.int64()), ("ids", pa.binary())])
+    for part, rows in groupby(each_row(batches), lambda row: row["slice"]):
+        chunks, lists = zip(*((row["chunk"], unpacked(row["words"])) for row in rows))
+        words = pa.concat_arrays(lists).dictionary_encode()
+        ids = pa.array(map(encode, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+        at = 0
+        for chunk, own in zip(chunks, lists):
+            found = packed(ids.take(words.indices.slice(at, len(own))))
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "slice": part, "ids": found}], schema)
+            at += len(own)
 
 
 def _assemble(batches):
-    for batch in batches:
-        for i in range(batch.num_rows):
-            docs, sizes, numbers, words = (batch.column(c).slice(i, 1) for c in (1, 2, 3, 4))
-            docs, words = docs.flatten(), words.flatten()
-            numbers, sizes = np.frombuffer(numbers[0].as_py(), "<u4"), np.frombuffer(sizes[0].as_py(), "<u4")
-            ids = np.frombuffer(b"".join(words.to_pylist()), "<u4")
-            length = np.array([len(w) // 4 for w in words.to_pylist()], np.int64)
-            first = np.cumsum(length) - length
-            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            doc = 0
-            while doc < len(docs):  # about a million words at a time
-                stop = max(doc + 1, int(np.searchsorted(ends, ends[doc] + (1 << 20), "right")) - 1)
-                part = numbers[ends[doc] : ends[stop]]
-                n = length[part]
-                end = np.cumsum(n)
-                at = np.arange(int(end[-1]) if len(end) else 0) + np.repeat(first[part] - (end - n), n)
-                bounds = np.concatenate([[0], end])[ends[doc : stop + 1] - ends[doc]]
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[at].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([docs.slice(doc, stop - doc), lists], ["doc_id", "ids"])
-                doc = stop
+    """The documents of one chunk after another; ids arrive sorted by chunk and slice."""
+    for chunk, rows in groupby(each_row(batches), lambda row: row["chunk"]):
+        by_hash = pa.concat_arrays([unpacked(row["ids"]) for row in rows])
+        docs, sizes, numbers, words = load_batch(chunk).columns
+        docs, numbers, sizes = docs.flatten(), np.frombuffer(numbers[0].as_py(), "<u4"), np.frombuffer(sizes[0].as_py(), "<u4")
+        encoded = by_hash.take(pa.array(np.argsort(_by_hash(words.flatten())[0])))
+        ids, starts = encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+        first, length = starts[:-1], np.diff(starts)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        doc = 0
+        while doc < len(docs):  # about a million words at a time
+            stop = max(doc + 1, int(np.searchsorted(ends, ends[doc] + (1 << 20), "right")) - 1)
+            part = numbers[ends[doc] : ends[stop]]
+            n = length[part]
+            end = np.cumsum(n)
+            at = np.arange(int(end[-1]) if len(end) else 0) + np.repeat(first[part] - (end - n), n)
+            bounds = np.concatenate([[0], end])[ends[doc : stop + 1] - ends[doc]]
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[at], pa.int32()))
+            yield pa.RecordBatch.from_arrays([docs.slice(doc, stop - doc), lists], ["doc_id", "ids"])
+            doc = stop
 
 
 def _decode(batches, file: bytes):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.llm.storage import load_batch, new_folder, save_batch, spread, stored
+from pitreport.llm.storage import each_row, load_batch, new_folder, save_batch, spread, stored
 from pitreport.llm.words import WHITESPACE, WordHasher, pieces, windows
 
 DISCOUNT = 0.4
@@ -99,13 +99,9 @@ def _requests(batches, bits: int):
             yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int64()), ("chunk", pa.string()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
 
-def _rows(batches):
-    return (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
-
-
 def _totals(batches):
     """Answers of one slice of a count table after another; rows arrive sorted by slice."""
-    for _, rows in groupby(_rows(batches), lambda row: (row["slice"], row["size"])):
+    for _, rows in groupby(each_row(batches), lambda row: (row["slice"], row["size"])):
         yield _answer(list(rows))
 
 
@@ -130,7 +126,7 @@ def _elsewhere(totals: np.ndarray, places: np.ndarray, doc: np.ndarray) -> np.nd
 
 def _score(batches, total: int):
     """Scores of one chunk after another; answers arrive sorted by chunk."""
-    for chunk, answers in groupby(_rows(batches), lambda row: row["chunk"]):
+    for chunk, answers in groupby(each_row(batches), lambda row: row["chunk"]):
         totals = {1: [], 2: []}
         for answer in answers:
             totals[answer["size"]].append(answer["totals"])

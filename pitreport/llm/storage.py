@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -63,6 +64,23 @@ def load_batch(path: str) -> pa.RecordBatch:
         return pa.ipc.open_file(file).get_batch(0)
 
 
+def packed(column: pa.Array) -> bytes:
+    """A compressed column, for one cell of a table."""
+    sink, batch = pa.BufferOutputStream(), pa.RecordBatch.from_arrays([column], ["column"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(cell: bytes) -> pa.Array:
+    return pa.ipc.open_stream(cell).read_next_batch().column(0)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, for cells too large to convert many at once."""
+    return (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+
+
 def spread(df: DataFrame, per_task: int) -> DataFrame:
     """``df`` dealt out with about ``per_task`` rows a task, for small rows that stand for much work."""
     return df.repartition(max(1, -(-df.count() // per_task)))
