@@ -93,12 +93,21 @@ def _chunks(batches, folder: str):
 
 def _chunk(folder: str, docs: list, numbers: list[np.ndarray], words: dict[str, int]) -> pa.RecordBatch:
     sizes = np.array([len(x) for x in numbers], "<u4").tobytes()
-    row = [docs], [sizes], [np.concatenate(numbers).tobytes()], [list(words)]
+    row = [docs], [sizes], [_planes(np.concatenate(numbers))], [list(words)]
     kinds = pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.string())
     path = save_batch(folder, pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], ["doc_ids", "sizes", "numbers", "words"]))
     return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(words)], pa.int64())], ["chunk", "n_words"])
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all lowest bytes first; the upper ones, mostly 0, then compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _by_hash(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``words`` by hash, and the sorted hashes."""
     hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64)
@@ -128,17 +137,19 @@ def _encode(batches, file: bytes):
         ids = pa.array(map(encode, words.dictionary.to_pylist()), pa.list_(pa.int32()))
         at = 0
         for chunk, own in zip(chunks, lists):
-            found = packed(ids.take(words.indices.slice(at, len(own))))
-            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "slice": part, "ids": found}], schema)
+            found = ids.take(words.indices.slice(at, len(own)))
+            cell = packed(pa.array([_planes(np.diff(found.offsets.to_numpy())), _planes(found.flatten().to_numpy())], pa.binary()))
+            yield pa.RecordBatch.from_pylist([{"chunk": chunk, "slice": part, "ids": cell}], schema)
             at += len(own)
 
 
 def _assemble(batches):
     """The documents of one chunk after another; ids arrive sorted by chunk and slice."""
     for chunk, rows in groupby(each_row(batches), lambda row: row["chunk"]):
-        by_hash = pa.concat_arrays([unpacked(row["ids"]) for row in rows])
+        sizes, ids = zip(*(map(_numbers, unpacked(row["ids"]).to_pylist()) for row in rows))
+        by_hash = pa.ListArray.from_arrays(np.cumsum([0, *np.concatenate(sizes)], dtype=np.int32), np.concatenate(ids).astype(np.int32))
         docs, sizes, numbers, words = load_batch(chunk).columns
-        docs, numbers, sizes = docs.flatten(), np.frombuffer(numbers[0].as_py(), "<u4"), np.frombuffer(sizes[0].as_py(), "<u4")
+        docs, numbers, sizes = docs.flatten(), _numbers(numbers[0].as_py()), np.frombuffer(sizes[0].as_py(), "<u4")
         encoded = by_hash.take(pa.array(np.argsort(_by_hash(words.flatten())[0])))
         ids, starts = encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         first, length = starts[:-1], np.diff(starts)
