@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def encode_documents(docs: DataFrame, file: bytes) -> DataFrame:
     slices = 1 + (chunks.agg(F.sum("n_words")).first()[0] or 0) // SLICE_WORDS
     words = spread(chunks.select("chunk"), 1).mapInArrow(partial(_words, slices=slices), "slice long, chunk string, words binary")
     encoded = words.repartition("slice").sortWithinPartitions("slice").mapInArrow(partial(_encode, file=file), "chunk string, slice long, ids binary")
-    return encoded.repartition("chunk").sortWithinPartitions("chunk", "slice").mapInArrow(_assemble, "doc_id long, ids array<int>")
+    return encoded.repartition("chunk").sortWithinPartitions("chunk", "slice").mapInArrow(partial(_assemble, slices=slices), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, file: bytes) -> DataFrame:
@@ -108,19 +109,20 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _by_hash(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``words`` by hash, and the sorted hashes."""
-    hashes = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64)
-    order = np.argsort(hashes, kind="stable")
-    return order, hashes[order]
+def _by_slice(words: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``words`` by slice of their hashes and then by letters, which compresses well, and the sorted slices."""
+    part = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64) * slices >> 32
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(part[order], kind="stable")]
+    return order, part[order]
 
 
 def _words(batches, slices: int):
     """A chunk's distinct words by hash, a row for each slice; a chunk without words sends one empty row."""
     for row in each_row(batches):
         words = load_batch(row["chunk"]).column("words").flatten()
-        order, hashes = _by_hash(words)
-        words, part = words.take(pa.array(order)), hashes * slices >> 32
+        order, part = _by_slice(words, slices)
+        words = words.take(pa.array(order))
         first = np.flatnonzero(np.diff(part, prepend=-1))
         out = [{"slice": int(part[a]), "chunk": row["chunk"], "words": packed(words.slice(a, b - a))} for a, b in zip(first, [*first[1:], len(words)])]
         out = out or [{"slice": 0, "chunk": row["chunk"], "words": packed(words)}]
@@ -143,14 +145,14 @@ def _encode(batches, file: bytes):
             at += len(own)
 
 
-def _assemble(batches):
+def _assemble(batches, slices: int):
     """The documents of one chunk after another; ids arrive sorted by chunk and slice."""
     for chunk, rows in groupby(each_row(batches), lambda row: row["chunk"]):
         sizes, ids = zip(*(map(_numbers, unpacked(row["ids"]).to_pylist()) for row in rows))
-        by_hash = pa.ListArray.from_arrays(np.cumsum([0, *np.concatenate(sizes)], dtype=np.int32), np.concatenate(ids).astype(np.int32))
+        in_order = pa.ListArray.from_arrays(np.cumsum([0, *np.concatenate(sizes)], dtype=np.int32), np.concatenate(ids).astype(np.int32))
         docs, sizes, numbers, words = load_batch(chunk).columns
         docs, numbers, sizes = docs.flatten(), _numbers(numbers[0].as_py()), np.frombuffer(sizes[0].as_py(), "<u4")
-        encoded = by_hash.take(pa.array(np.argsort(_by_hash(words.flatten())[0])))
+        encoded = in_order.take(pa.array(np.argsort(_by_slice(words.flatten(), slices)[0])))
         ids, starts = encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
         first, length = starts[:-1], np.diff(starts)
         ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
