@@ -1,11 +1,12 @@
 """Personal data in documents: fixed patterns, and secrets found by weak supervision.
 
 E-mail and IP addresses, payment cards and phone numbers follow patterns.
-Passwords, tokens and keys have no fixed form.  Several weak labelers vote on
-each word that might be one: its form, a list of known key prefixes, and the
-words before it.  Expectation-maximisation estimates from all documents how
+Passwords, tokens and keys have no fixed form.  Candidates are long words with
+digits, and whatever follows a word like "password" or starts as known keys do.
+Several weak labelers vote on each: its form, a list of known key prefixes, and
+the words before it.  Expectation-maximisation estimates from all documents how
 reliable each labeler is; with the labels that follow, a classifier is fitted
-to the words' own features, and it decides.  Only counts of vote and feature
+to the words' features, and it decides.  Only counts of vote and feature
 combinations, whose number is fixed, leave the executors.
 """
 
@@ -22,11 +23,20 @@ KINDS = ["email", "ip", "card", "phone", "secret"]
 #: Stands for a character that can't belong to a match; it never occurs in text.
 GAP = "￿"
 LOCAL = "[A-Za-z0-9._%+" + GAP + "-]"
-SUSPECT = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{12,}"
 LABELERS = ["form", "prefix", "context"]
-CUES = r"(?i)(password|passwd|secret|token|api.?key|credential|login)\W{0,4}$"
 PLAIN_CUES = r"(?i)(version|page|number|order|invoice|section|chapter|part|item|www|http)\W{0,4}$"
 PREFIXES = ["AKIA", "ASIA", "ghp_", "gho_", "xoxb", "xoxp", "sk_live", "AIza"]
+#: A word that announces a secret, as in ``aws_secret_access_key``, and what may stand between it and the secret.
+CUE = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|auth).?key|credential|login)s?(?:_[A-Za-z0-9_]{1,24}+)?(?:\s(?:is|was)(?=\s))?"
+LINK = r"""[\s:=>"'`(\[{*|,-]"""
+CUES = rf"(?i){CUE}{LINK}{{1,12}}$"
+ASSIGNED = r"[:=][^:=]{0,8}$"
+QUOTED = r"""[:=]\s*["'`]$"""
+#: Without blanks, quotes and tags, and without the punctuation that ends a clause.
+RUN = rf"""[^\s"'`<>{GAP}]*[^\s"'`<>{GAP}.,;:!?()\[\]{{}}*|]"""
+SUSPECT = rf"(?<={GAP}){RUN}|(?<![A-Za-z0-9_])(?:(?:{'|'.join(PREFIXES)}){RUN}|[A-Za-z0-9_]{{12,}})"
+#: Words of prose and web addresses: letters, perhaps joined by punctuation.
+PROSE = r"^(?:(?:\p{L}{1,15}(?:[^\p{L}0-9]+|$))+|(?:https?://|www\.).*)$"
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -38,10 +48,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     model = fit(docs.select(text.alias("text")))
-    base = F.concat(*_patterns(text))
-    secret = F.filter(_suspects(text), lambda s: (_log_odds(s, model) > 0) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    secrets = F.transform(secret, lambda s: _span(s["start"], 4, s["end"]))
-    return docs.withColumn("spans", F.array_sort(F.concat(base, secrets)))
+    secret = F.filter(_suspects(text), lambda s: _log_odds(s, model) > 0)
+    found = F.struct(F.concat(*_patterns(text)).alias("base"), secret.alias("secret"))
+    return docs.withColumn("spans", _let(found, lambda f: F.array_sort(F.concat(f["base"], F.flatten(F.transform(f["secret"], lambda s: _outside(s, f["base"])))))))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -66,21 +75,39 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _outside(s: Column, base: Column) -> Column:
+    """The parts of a secret that no span of ``base`` covers."""
+
+    def parts(inner: Column) -> Column:
+        starts = F.concat(F.array(s["start"]), F.transform(inner, lambda _, i: F.array_max(F.transform(F.slice(inner, 1, i + 1), lambda b: b["end"]))))
+        ends = F.concat(F.transform(inner, lambda b: b["start"]), F.array(s["end"]))
+        return F.filter(F.zip_with(starts, ends, lambda start, end: _span(start, 4, end)), lambda part: part["start"] < part["end"])
+
+    return _let(F.array_sort(F.filter(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))), parts)
+
+
 def _span(start: Column, kind: int, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), F.lit(kind).alias("kind"), end.cast("int").alias("end"))
 
 
 def _matches(text: Column, pattern: str, valid) -> Column:
-    """The valid matches of ``pattern`` as (start, end, word, before), ``before`` being up to 24 characters."""
-    words, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern)
-    numbered = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("i"), word.alias("word"))), lambda m: valid(m["word"]))
-    length = F.transform(gaps, lambda gap, i: F.length(gap) + F.coalesce(F.length(F.get(words, i - 1)), F.lit(0)))
+    """The valid matches of ``pattern`` as (start, end, word)."""
+
+    def places(m: Column) -> Column:
+        words, length = m["words"], F.transform(m["gaps"], lambda gap, i: F.length(gap) + F.coalesce(F.length(F.get(m["words"], i - 1)), F.lit(0)))
+        numbered = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("i"), word.alias("word"))), lambda n: valid(n["word"]))
+        return _let(length, lambda length: F.transform(numbered, lambda n: place(n, length)))
 
-    def place(m: Column) -> Column:
-        start = F.aggregate(F.slice(length, 1, m["i"] + 1), F.lit(0), lambda n, x: n + x)
-        return F.struct(start.alias("start"), (start + F.length(m["word"])).alias("end"), m["word"].alias("word"), F.right(F.get(gaps, m["i"]), F.lit(24)).alias("before"))
+    def place(n: Column, length: Column) -> Column:
+        start = F.aggregate(F.slice(length, 1, n["i"] + 1), F.lit(0), lambda total, x: total + x)
+        return F.struct(start.alias("start"), (start + F.length(n["word"])).alias("end"), n["word"].alias("word"))
 
-    return F.transform(numbered, place)
+    return _let(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("words"), F.split(text, pattern).alias("gaps")), places)
 
 
 def _patterns(text: Column) -> list[Column]:
@@ -119,31 +146,49 @@ def _luhn(digits: Column) -> Column:
 
 
 def _suspects(text: Column) -> Column:
-    """Words that might be secrets: long, of letters and digits."""
-    return _matches(text, SUSPECT, lambda word: word.rlike("[0-9]"))
+    """Words that might be secrets, as (start, end, word, before), ``before`` being up to 64 characters.
+
+    The last character between a cue and the word after it is marked, which
+    lets the pattern take that word whatever its form.
+    """
+    marked = F.regexp_replace(text, rf"(?i)({CUE}{LINK}{{0,11}}){LINK}(?!{LINK})", f"$1{GAP}")
+    after = lambda s: F.substring(text, F.greatest(s["start"] - 63, F.lit(1)), F.least(s["start"], F.lit(64)))
+    found = _let(marked, lambda marked: _matches(marked, SUSPECT, lambda word: word.rlike(r"[\p{L}0-9]")))
+    placed = F.transform(found, lambda s: F.struct(s["start"], s["end"], s["word"], after(s).alias("before")))
+    return F.filter(placed, lambda s: s["word"].rlike("[0-9]") | s["before"].rlike(CUES) | _known(s["word"]))
+
+
+def _known(word: Column) -> Column:
+    return reduce(lambda a, b: a | b, (F.startswith(word, F.lit(p)) for p in PREFIXES))
 
 
 def _votes(s: Column) -> list[Column]:
-    """Each labeler's vote: 1 for a secret, 0 against, -1 for none."""
+    """Each labeler's vote: 1 for a secret, 0 against, -1 for none.
+
+    Prose after a cue, as in "password reset", speaks against a secret unless
+    it is a quoted value; so does a number that isn't assigned.
+    """
     word, before = s["word"], s["before"]
-    known = reduce(lambda a, b: a | b, (F.startswith(word, F.lit(p)) for p in PREFIXES))
+    prose = word.rlike(PROSE) & ~before.rlike(QUOTED) | word.rlike("^[0-9]+$") & ~before.rlike(ASSIGNED)
+    announced = before.rlike(CUES) & ~prose
     return [
-        F.when(word.rlike("^([0-9a-f]{16,}|[A-Z0-9]{16,})$") & word.rlike("[A-Za-z]"), 1).when(word.rlike("^([0-9]+|[A-Za-z]+[0-9]{1,4})$"), 0).otherwise(-1),
-        F.when(known, 1).otherwise(-1),
-        F.when(before.rlike(CUES), 1).when(before.rlike(PLAIN_CUES), 0).otherwise(-1),
+        F.when(word.rlike("^([0-9a-f]{16,}|[A-Z0-9]{16,})$") & word.rlike("[A-Za-z]"), 1).when(prose | word.rlike("^([0-9]+|[A-Za-z]+[0-9]{1,4})$") & ~announced, 0).otherwise(-1),
+        F.when(_known(word) & ~prose & (F.length(word) >= 16), 1).otherwise(-1),
+        F.when(announced, 1).when(before.rlike(CUES) | before.rlike(PLAIN_CUES), 0).otherwise(-1),
     ]
 
 
 def _features(s: Column) -> list[Column]:
-    """What the classifier sees: length, share of digits, kinds of letters, and changes between letters and digits."""
+    """What the classifier sees: length, share of digits, kinds of letters, changes between letters and digits, and the votes on prefix and context."""
     word = s["word"]
     n = F.length(word)
     changes = F.length(F.regexp_replace(F.regexp_replace(word, "[0-9]+", "0"), "[A-Za-z_]+", "a"))
     return [
         F.least(n / 8, F.lit(5)).cast("int"),
-        (4 * F.length(F.regexp_replace(word, "[^0-9]", "")) / n).cast("int"),
+        F.ceil(4 * F.length(F.regexp_replace(word, "[^0-9]", "")) / n).cast("int"),
         word.rlike("[a-z]").cast("int") + 2 * word.rlike("[A-Z]").cast("int"),
         F.least(changes / 2, F.lit(4)).cast("int"),
+        *_votes(s)[1:],
     ]
 
 
@@ -156,7 +201,10 @@ def fit(texts: DataFrame) -> list[dict[int, float]]:
 
 
 def reliabilities(rows: list[tuple], rounds: int = 50) -> dict[tuple, float]:
-    """Probability of a secret for each combination of votes, by expectation-maximisation."""
+    """Probability of a secret for each combination of votes, by expectation-maximisation.
+
+    Known prefixes are certain, however rare they are among the candidates.
+    """
     chance = {votes: 0.9 if sum(v == 1 for v in votes) > sum(v == 0 for v in votes) else 0.1 for votes, _, _ in rows}
     for _ in range(rounds):
         weight = [defaultdict(lambda: 0.1), defaultdict(lambda: 0.1)]
@@ -169,21 +217,24 @@ def reliabilities(rows: list[tuple], rounds: int = 50) -> dict[tuple, float]:
                     weight[true][labeler] += part
         for votes in chance:
             odds = math.log(total[1] / total[0]) + sum(math.log(weight[1][v] / total[1]) - math.log(weight[0][v] / total[0]) for v in enumerate(votes))
-            chance[votes] = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
+            chance[votes] = 1.0 if votes[1] == 1 else 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
     return chance
 
 
 def classifier(rows: list[tuple], chance: dict[tuple, float]) -> list[dict[int, float]]:
-    """Naive Bayes over the features, fitted to the labels' probabilities."""
+    """Naive Bayes over the features, fitted to the labels' probabilities.
+
+    The four features of a word's form depend on each other, so together they count as one.
+    """
     total, weight = [1.0, 1.0], [defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)]
     for votes, features, n in rows:
         for true, p in enumerate((1 - chance[votes], chance[votes])):
             total[true] += n * p
             for feature in enumerate(features):
                 weight[true][feature] += n * p
-    model: list[dict[int, float]] = [{-1: math.log(total[1] / total[0])}, {}, {}, {}]
-    for i, value in set(weight[0]) | set(weight[1]):
-        model[i][value] = math.log(weight[1][i, value] / total[1]) - math.log(weight[0][i, value] / total[0])
+    model: list[dict[int, float]] = [{-1: math.log(total[1] / total[0])}, *({} for _ in range(5))]
+    for i, value in {x for x in [*weight[0], *weight[1]] if x[1] >= 0}:  # a labeler without a vote tells nothing
+        model[i][value] = (0.25 if i < 4 else 1.0) * (math.log(weight[1][i, value] / total[1]) - math.log(weight[0][i, value] / total[0]))
     return model
 
 
