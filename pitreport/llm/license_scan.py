@@ -4,7 +4,7 @@ A positional index holds the rarest words of each licence notice, rarity
 being counted over all documents.  A document's words are looked up in it;
 words that stand at the same distances as in the notice point to one start,
 and a notice counts as found if enough of them agree and the licence's key
-phrase occurs in the text.  Three plain phrases are located in any case.
+phrase occurs in the text.  A licence may have several notices.  Three plain phrases are located in any case.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ NOTICES = [
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
 ]
+#: The GNU licences' standard headers, for "any later version" and for one version only.  They differ in few words, so the key phrase spans name and version.
+for _label, _name, _version in [("gpl-2", "general", 2), ("gpl-3", "general", 3), ("lgpl-3", "lesser general", 3), ("agpl-3", "affero general", 3)]:
+    for _either in ("either ", ""):
+        _key = f"gnu {_name} public license as published by the free software foundation {_either}version {_version} of the license"
+        NOTICES.append((_label, f"you can redistribute it and or modify it under the terms of the {_key}", _key))
 RARE_WORDS = 4
 
 
@@ -47,18 +52,19 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), plain.alias("plain"))
     places = F.concat(*(_places(F.col("plain"), phrase) for phrase in PHRASES))
     base = F.array_compact(F.array(*(F.when(_has(phrase), F.lit(label)) for phrase, label in PHRASES.items())))
-    keys = F.array_compact(F.array(*(F.when(_has(key), F.lit(label)) for label, _, key in NOTICES)))
+    keys = F.array_compact(F.array(*(F.when(_has(key), F.lit(i)) for i, (_, _, key) in enumerate(NOTICES))))
     facts = rows.select(
         "doc_id", "content", F.when(F.col("plain") == "  ", 0).otherwise(_blanks(F.col("plain")) - 1).cast("long").alias("n_words"),
         places.alias("places"), F.array_sort(base).alias("base_labels"), keys.alias("keys"),
     )
     found = _notices(rows).withColumnsRenamed({"doc_id": "id", "content": "of"})
     joined = facts.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of")), "left")
-    verified = F.filter(F.coalesce("notices", F.array()), lambda x: F.array_contains("keys", x["label"]))
+    verified = F.filter(F.coalesce("notices", F.array()), lambda x: F.array_contains("keys", x["notice"]))
     joined = joined.withColumn("verified", verified)
+    names = F.array(*(F.lit(label) for label, _, _ in NOTICES))
     return joined.select(
         "doc_id", "n_words", "places", "base_labels",
-        F.array_sort(F.array_union("base_labels", F.transform("verified", lambda x: x["label"]))).alias("labels"),
+        F.array_sort(F.array_union("base_labels", F.transform("verified", lambda x: F.get(names, x["notice"])))).alias("labels"),
         F.when(F.size("base_labels") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("verified", lambda x: x["share"])), F.lit(0.0))).alias("score"),
     )
 
@@ -80,16 +86,16 @@ def _places(plain: Column, phrase: str) -> Column:
 
 
 def _notices(rows: DataFrame) -> DataFrame:
-    """Per document with candidates: ``notices``, the labels whose rare words agree on a start, with the share that does."""
+    """Per document with candidates: ``notices``, the numbers of those whose rare words agree on a start, with the share that does."""
     vocabulary = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
     known = F.array(*map(F.lit, vocabulary))
     words = rows.select("doc_id", "content", F.split("plain", " ").alias("words"))
     documents = words.select(F.explode(F.array_intersect("words", known)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
     spark = rows.sparkSession
-    postings = spark.createDataFrame([(label, word, at) for label, notice, _ in NOTICES for at, word in enumerate(notice.split())], "label string, word string, at int")
-    rarest = Window.partitionBy("label").orderBy(F.coalesce("documents", F.lit(0)), "at")
-    index = stored(postings.join(documents, "word", "left").withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= RARE_WORDS).select("label", "word", "at"), "licence-index")
+    postings = spark.createDataFrame([(i, word, at) for i, (_, notice, _) in enumerate(NOTICES) for at, word in enumerate(notice.split())], "notice int, word string, at int")
+    rarest = Window.partitionBy("notice").orderBy(F.coalesce("documents", F.lit(0)), "at")
+    index = stored(postings.join(documents, "word", "left").withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= RARE_WORDS).select("notice", "word", "at"), "licence-index")
     hits = words.select("doc_id", "content", F.posexplode("words").alias("pos", "word")).join(F.broadcast(index), "word")  # at most RARE_WORDS rows a notice
-    starts = hits.groupBy("doc_id", "content", "label", (F.col("pos") - F.col("at")).alias("start")).agg(F.count_distinct("at").alias("agree"))
-    best = starts.groupBy("doc_id", "content", "label").agg((F.max("agree") / RARE_WORDS).alias("share")).where("share > 0.5")
-    return best.groupBy("doc_id", "content").agg(F.collect_list(F.struct("label", "share")).alias("notices"))
+    starts = hits.groupBy("doc_id", "content", "notice", (F.col("pos") - F.col("at")).alias("start")).agg(F.count_distinct("at").alias("agree"))
+    best = starts.groupBy("doc_id", "content", "notice").agg((F.max("agree") / RARE_WORDS).alias("share")).where("share > 0.5")
+    return best.groupBy("doc_id", "content").agg(F.collect_list(F.struct("notice", "share")).alias("notices"))
