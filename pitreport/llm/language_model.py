@@ -1,8 +1,8 @@
-"""Scoring documents by the corpus's own word pairs (stupid backoff).
+"""Scoring documents by the corpus's own n-grams (stupid backoff).
 
-A word after another is as likely as the pair is frequent among the first
-word's occurrences; a pair that no other document has falls back to the
-word's own frequency, at a discount.  Counts leave out the document that is
+A word after others is as likely as the n-gram is frequent among the
+occurrences of the words before it; an n-gram that no other document has falls
+back to one word less, at a discount, and at last to the word's own frequency.  Counts leave out the document that is
 scored, else nothing would ever be unseen.
 
 The count tables are partitioned by n-gram hash.  Documents are taken in
@@ -31,12 +31,13 @@ SCORED_WORDS = 1 << 18
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``log_score`` (summed natural logarithms) and ``mean_log_score``.
 
-    Words are runs without blanks, A-Z compared as a-z.  The first word of a
-    text is scored by its own frequency.  Words that no other document has
-    get the discount twice over the corpus size.  Texts without words, null
+    ``order`` is the length of the longest n-grams, 1 at least.  Words are runs
+    without blanks, A-Z compared as a-z.  The first words of a text are scored
+    by as many words as stand before them.  A word that no other document has
+    counts as often as the discount, besides the discount of each step back.  Texts without words, null
     ones included, score 0 with a null mean.  Repeated rows count as separate
     documents.
     """
@@ -45,10 +46,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     chunks = stored(rows.mapInArrow(partial(_chunks, folder=folder), "chunk string, n_words long"), "word-chunks")
     total = chunks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(0, int(total // TABLE_WORDS).bit_length())
-    grams = spread(chunks.select("chunk"), 1).mapInArrow(partial(_requests, bits=bits), "slice long, chunk string, size int, keys binary, counts binary")
+    grams = spread(chunks.select("chunk"), 1).mapInArrow(partial(_requests, bits=bits, order=order), "slice long, chunk string, size int, keys binary, counts binary")
     tables = grams.repartition("slice", "size").sortWithinPartitions("slice", "size").mapInArrow(_totals, "chunk string, size int, slice long, totals binary")
     answers = tables.repartition("chunk").sortWithinPartitions("chunk", "size", "slice")
-    scored = answers.mapInArrow(partial(_score, total=total), "doc_id long, n_words long, log_score double")
+    scored = answers.mapInArrow(partial(_score, total=total, order=order), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
@@ -74,22 +75,25 @@ def _chunk(folder: str, docs: list, sizes: np.ndarray, words: np.ndarray) -> pa.
     return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(words)], pa.int64())], ["chunk", "n_words"])
 
 
-def _read(chunk: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's document ids and bounds, distinct words, their numbers in order, and the hashes of all word pairs."""
+def _read(chunk: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's document ids and bounds, distinct words, and their numbers in order."""
     row = load_batch(chunk)
     sizes, hashes, numbers = (row.column(name)[0].as_py() for name in ("sizes", "hashes", "numbers"))
     bounds = np.concatenate([[0], np.cumsum(np.frombuffer(sizes, "<i8"))])
-    words, places = np.frombuffer(hashes, np.uint64), np.frombuffer(numbers, "<u4")
-    return row.column("doc_ids").flatten(), bounds, words, places, windows(words[places], bounds, 2)[0]
+    return row.column("doc_ids").flatten(), bounds, np.frombuffer(hashes, np.uint64), np.frombuffer(numbers, "<u4")
 
 
-def _requests(batches, bits: int):
+def _requests(batches, bits: int, order: int):
     """A chunk's distinct n-grams with their counts, a row for each slice of the count tables."""
     for batch in batches:
         for row in batch.to_pylist():
-            _, _, words, places, pairs = _read(row["chunk"])
+            _, bounds, words, places = _read(row["chunk"])
             out = []
-            for size, (keys, counts) in ((1, (words, np.bincount(places, minlength=len(words)))), (2, np.unique(pairs, return_counts=True))):
+            for size in range(1, order + 1):
+                if size == 1:
+                    keys, counts = words, np.bincount(places, minlength=len(words))
+                else:
+                    keys, counts = np.unique(windows(words[places], bounds, size)[0], return_counts=True)
                 part = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
                 first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
                 for a, b in zip(first, np.append(first[1:], len(keys))):
@@ -124,39 +128,43 @@ def _elsewhere(totals: np.ndarray, places: np.ndarray, doc: np.ndarray) -> np.nd
     return totals[places] - own[group]
 
 
-def _score(batches, total: int):
+def _score(batches, total: int, order: int):
     """Scores of one chunk after another; answers arrive sorted by chunk."""
     for chunk, answers in groupby(each_row(batches), lambda row: row["chunk"]):
-        totals = {1: [], 2: []}
+        parts = [[] for _ in range(order)]
         for answer in answers:
-            totals[answer["size"]].append(answer["totals"])
-        single, double = (np.frombuffer(b"".join(parts), "<i8") for parts in totals.values())
-        docs, bounds, words, places, pairs = _read(chunk)
-        pairs = np.unique(pairs)
+            parts[answer["size"] - 1].append(answer["totals"])
+        totals = [np.frombuffer(b"".join(part), "<i8") for part in parts]
+        docs, bounds, words, places = _read(chunk)
+        keys = [np.unique(windows(words[places], bounds, size)[0]) for size in range(2, order + 1)]
         first = 0
         while first < len(docs):  # some documents at a time, to bound memory
             stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SCORED_WORDS, "right")) - 1)
             part, within = places[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
-            own_pairs = np.searchsorted(pairs, windows(words[part], within, 2)[0])
-            scores = _log_scores(part.astype(np.int64), own_pairs, within, single, double, total)
+            grams = [(part.astype(np.int64), np.arange(len(part)))]
+            for size, known in enumerate(keys, 2):
+                hashes, at = windows(words[part], within, size)
+                grams.append((np.searchsorted(known, hashes), at))
+            scores = _log_scores(grams, within, totals, total)
             yield pa.RecordBatch.from_arrays([docs.slice(first, stop - first), pa.array(np.diff(within)), pa.array(scores)], ["doc_id", "n_words", "log_score"])
             first = stop
 
 
-def _log_scores(places: np.ndarray, pairs: np.ndarray, bounds: np.ndarray, single: np.ndarray, double: np.ndarray, total: int) -> np.ndarray:
-    """Summed log scores of documents, given the numbers of their words and word pairs and the totals of those."""
+def _log_scores(grams: list[tuple[np.ndarray, np.ndarray]], bounds: np.ndarray, totals: list[np.ndarray], total: int) -> np.ndarray:
+    """Summed log scores of documents, given for each length the n-grams' numbers and first places, and their totals."""
     sizes = np.diff(bounds)
     doc = np.repeat(np.arange(len(sizes)), sizes)
     others = np.maximum(total - sizes, 1)[doc]
-    alone = _elsewhere(single, places, doc)
-    score = np.log(np.where(alone > 0, alone, DISCOUNT) / others)
-    second = np.ones(len(doc), dtype=bool)
-    second[bounds[:-1][sizes > 0]] = False
-    at = np.flatnonzero(second)
-    if len(at):
-        together = _elsewhere(double, pairs, doc[at])
+    before = _elsewhere(totals[0], grams[0][0], doc)
+    score = np.log(np.where(before > 0, before, DISCOUNT) / others)
+    for longer, ((numbers, at), sums) in enumerate(zip(grams[1:], totals[1:]), 1):
+        if not len(at):
+            break
+        together = _elsewhere(sums, numbers, doc[at])
         seen = together > 0
-        score[at[~seen]] += np.log(DISCOUNT)
-        score[at[seen]] = np.log(together[seen] / alone[at[seen] - 1])
+        score[at[~seen] + longer] += np.log(DISCOUNT)
+        score[at[seen] + longer] = np.log(together[seen] / before[at[seen]])
+        before = np.zeros(len(doc), np.int64)
+        before[at] = together
     sums = np.concatenate([[0.0], np.cumsum(score)])
     return sums[bounds[1:]] - sums[bounds[:-1]]

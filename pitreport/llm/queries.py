@@ -105,5 +105,5 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is by the word pairs of all others."""
-    return score_documents(table(spark, folder, "documents"))
+    """How likely every document is by the three-word n-grams of all others."""
+    return score_documents(table(spark, folder, "documents"), order=3)

@@ -35,5 +35,28 @@ def test_scores_equal_brute_force(spark, monkeypatch, chunk, table):
         assert (row.mean_log_score is None) == (not ws)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_longer_ngrams_equal_brute_force(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "CHUNK_WORDS", 60)
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 50)
+    rnd = random.Random(7)
+    words = [rnd.choices("abcd", k=rnd.randrange(0, 25)) for _ in range(30)] + [["new", "a", "b"]]
+    count = lambda ws: Counter(tuple(ws[i : i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+    everywhere = sum(map(count, words), Counter())
+    docs = spark.createDataFrame([(i, " ".join(ws)) for i, ws in enumerate(words)], "doc_id long, text string")
+    for row in score_documents(docs, order).collect():
+        ws = words[row.doc_id]
+        own, others = count(ws), sum(map(len, words)) - len(ws)
+        elsewhere = lambda gram: everywhere[gram] - own[gram]
+
+        def chance(gram):
+            if len(gram) == 1:
+                return (elsewhere(gram) or 0.4) / others
+            return elsewhere(gram) / elsewhere(gram[:-1]) if elsewhere(gram) else 0.4 * chance(gram[1:])
+
+        want = sum(math.log(chance(tuple(ws[max(0, i - order + 1) : i + 1]))) for i in range(len(ws)))
+        assert row.log_score == pytest.approx(want)
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
