@@ -19,11 +19,14 @@ from pitreport.llm.jaccard_join import similar_documents
 from pitreport.llm.language_model import score_documents
 from pitreport.llm.license_scan import scan_licenses
 from pitreport.llm.personal_data import KINDS, find_personal_data, spans_text
+from pitreport.llm.piece_encoding import decode_pieces, encode_pieces, model_file
 from pitreport.llm.quality_classifier import quality_scores
 from pitreport.llm.quality_rules import apply_rules
+from pitreport.llm.spelling import spelling_forms
 from pitreport.llm.storage import new_folder, stored
 from pitreport.llm.token_files import checksums, read_token_files, token_ids, write_token_files
 from pitreport.llm.warc import read_archives, write_archives
+from pitreport.llm.whitening import whiten
 from pitreport.sources.read import source_path
 
 
@@ -107,3 +110,22 @@ def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is by the three-word n-grams of all others."""
     return score_documents(table(spark, folder, "documents"), order=3)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's values along the 16 strongest components, scaled to equal variance."""
+    return whiten(table(spark, folder, "embeddings"), components=16)
+
+
+def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and its text decoded from them, as checksums."""
+    model = model_file(tokenizers)
+    decoded = decode_pieces(encode_pieces(table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more common words that they are probably misspelt from."""
+    return spelling_forms(table(spark, folder, "documents"))
