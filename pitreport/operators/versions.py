@@ -73,12 +73,12 @@ def asof_version(
     """The version of the row loaded last before each scope row's cutoff.
 
     The chosen version is the latest *loaded*, not the largest id; ties on
-    load time go to the greater id.  History is first reduced to its
-    distinct (key, version, load) triples -- one row per loaded version
-    instead of one per line -- before it meets the scope.  Scope rows
+    load time go to the greater id.  History is first reduced to the scope's
+    keys and to distinct (key, version, load) triples -- one row per loaded
+    version instead of one per line -- before it meets the cutoffs.  Scope rows
     without earlier history give no row.
     """
-    loads = history.select(*on, version, time).distinct()
+    loads = history.select(*on, version, time).join(scope.select(*on), list(on), "left_semi").distinct()
     cand = history_before(scope, loads, on, time, cutoff, strict)
     group = scope.columns
     return cand.groupBy(*group).agg(F.max(F.struct(F.col(time), F.col(version)))[version].alias(out))

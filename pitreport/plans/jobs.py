@@ -23,14 +23,14 @@ from pitreport.operators import latest_per_key, statement_metrics
 from pitreport.operators.graph import connected_components
 from pitreport.operators.sketch import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from pitreport.params import ReportParams
-from pitreport.plans import checks
+from pitreport.plans import checks, history
 from pitreport.plans.pipeline import KEY, ReportBuild, typed_balances
 from pitreport.plans.ratings import context_quality as classify_contexts
 from pitreport.sources import load as loads
 from pitreport.sources.delivery import deliver_csv, read_delivery
 from pitreport.sources.read import Sources, read_source
 from pitreport.sources.schemas import SCHEMAS
-from pitreport.sources.sinks import RefreshResult, VersionedTable, publish_view, refresh_table, source_table
+from pitreport.sources.sinks import RefreshResult, VersionedTable, publish_view, refresh_table, source_table, source_tag
 
 # Example parameters of the parameterised queries.
 BALANCES_MOMENT = dt.datetime(2022, 8, 5)
@@ -96,6 +96,14 @@ def rating_timeline(spark: SparkSession, source: str) -> DataFrame:
     return checks.rating_timeline(build(spark, source))
 
 
+def rating_timeline_at_scale(spark: SparkSession, source: str) -> DataFrame:
+    return history.rating_positions(read_source(spark, source, "rating_simulations"))
+
+
+def rating_backtest_panel(spark: SparkSession, source: str) -> DataFrame:
+    return history.rating_backtest_panel(Sources.read(spark, source))
+
+
 def context_quality(spark: SparkSession, source: str) -> DataFrame:
     return classify_contexts(read_source(spark, source, "ratings"))
 
@@ -189,6 +197,10 @@ def reloaded_balance_rows(spark: SparkSession, source: str) -> DataFrame:
     return checks.reloaded_balance_rows(read_source(spark, source, "balances"))
 
 
+def balance_restatements(spark: SparkSession, source: str) -> DataFrame:
+    return history.balance_restatements(read_source(spark, source, "balances"))
+
+
 def balances_as_of(spark: SparkSession, source: str) -> DataFrame:
     return checks.balances_as_of(read_source(spark, source, "balances"), BALANCES_MOMENT)
 
@@ -323,13 +335,27 @@ def ratio_fallbacks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def missing_periods(spark: SparkSession, source: str) -> DataFrame:
-    r = build(spark, source).report
-    return gaps(r, ["entityid", "financialid"], F.col("fnc_year").cast("int"))
+    return gaps(build(spark, source).reported_years, ["entityid", "financialid"], F.col("statementyear"))
+
+
+def explain_missing_periods(spark: SparkSession, source: str) -> DataFrame:
+    b = build(spark, source)
+    return history.explain_missing_periods(b, gaps(b.reported_years, ["entityid", "financialid"], F.col("statementyear")))
 
 
 def period_bounds(spark: SparkSession, source: str) -> DataFrame:
-    r = build(spark, source).report
-    return bounds(r, ["entityid", "financialid"], F.col("fnc_year").cast("int"))
+    return bounds(build(spark, source).reported_years, ["entityid", "financialid"], F.col("statementyear"))
+
+
+def peer_position(spark: SparkSession, source: str) -> DataFrame:
+    return history.peer_position(build(spark, source).report)
+
+
+def report_history(spark: SparkSession, source: str) -> DataFrame:
+    """Publish every run that isn't yet a version of the report table, and read all versions with the time they held."""
+    table = _table(spark, "report_history", source)
+    history.publish_runs(table, Sources.read(spark, source), read_source(spark, source, "report_runs"))
+    return history.published_reports(table)
 
 
 def year_over_year_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -345,11 +371,18 @@ def approx_ratio_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return approx_quantiles(r, "fnc_year", "totalbankingdebttoebitda", (0.1, 0.5, 0.9))
 
 
-def report_row_lookup(spark: SparkSession, source: str, label: str | None = None, publish_date: dt.date | None = None) -> DataFrame:
-    """Report rows of one customer label and publish date; without them, of the smallest pair in the report."""
-    r = build(spark, source).report
+def report_row_lookup(spark: SparkSession, source: str, label: str | None = None, publish_date: dt.date | str | None = None) -> DataFrame:
+    """Report rows of one customer label ``entityid|version`` and publish date; without them, of the smallest pair in the report.
+
+    The date may be given as eight digits.  Only the customer's own ratings are read.
+    """
     if label is not None and publish_date is not None:
-        return r.where((F.col("entityid2") == label) & (F.col("publish_date") == F.lit(publish_date)))
+        day = publish_date if isinstance(publish_date, str) else f"{publish_date:%Y%m%d}"
+        sources = Sources.read(spark, source)
+        own = F.col("entityid").try_cast("bigint") == F.lit(label.rpartition("|")[0]).try_cast("bigint")
+        r = ReportBuild(replace(sources, ratings=sources.ratings.where(own)), ReportParams()).report
+        return r.where((F.col("entityid2") == label) & (F.col("publish_date") == day))
+    r = build(spark, source).report
     known = r.where(F.col("entityid2").isNotNull() & F.col("publish_date").isNotNull())
     first = known.agg(F.min(F.struct("entityid2", "publish_date")).alias("k")).select("k.entityid2", "k.publish_date")
     return r.join(first, ["entityid2", "publish_date"], "left_semi").select(*r.columns)
@@ -425,22 +458,37 @@ def run_parameter_table(spark: SparkSession, source: str) -> VersionedTable:
     if not table.exists():
         try:
             table.publish(read_source(spark, source, "run_parameters").select("id_", "ref_date"))
-        except AnalysisException:  # no such source table
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             table.create_if_missing(SCHEMAS["run_parameters"])
     return table
 
 
 def set_run_date(spark: SparkSession, source: str, run_date: dt.date = NEW_RUN_DATE) -> DataFrame:
-    """Replace the run parameter table with (1, run_date) and republish its view; one row tells whether all of it worked."""
+    """Replace the run parameter table with (1, run_date) and switch its view to it; one row tells whether all of it worked.
+
+    The view is switched first, so that a table is never replaced without it.
+    """
     try:
         table = run_parameter_table(spark, source)
-        result = refresh_table(spark.createDataFrame([(1, run_date)], "id_ int, ref_date date"), table)
-        publish_view(spark, RUN_DATE_VIEW, table, ["id_", "ref_date"])
+
+        def show(version: str | None = None) -> DataFrame:
+            return publish_view(spark, run_date_view_name(source), table, ["id_", "ref_date"], version)
+
+        result = refresh_table(spark.createDataFrame([(1, run_date)], "id_ int, ref_date date"), table, show)
+        if not result.status:
+            show()
     except Exception as exc:  # the status row carries the error to the caller
         result = RefreshResult(False, f"{type(exc).__name__}: {exc}")
     return result.to_df(spark)
 
 
+def run_date_view_name(source: str) -> str:
+    """The catalog's name for the run date view over ``source``."""
+    return f"{RUN_DATE_VIEW}_{source_tag(source)}"
+
+
 def run_date_view(spark: SparkSession, source: str) -> DataFrame:
     """The published view over the run parameter table."""
-    return publish_view(spark, RUN_DATE_VIEW, run_parameter_table(spark, source), ["id_", "ref_date"])
+    return publish_view(spark, run_date_view_name(source), run_parameter_table(spark, source), ["id_", "ref_date"])

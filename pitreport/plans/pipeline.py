@@ -299,6 +299,12 @@ class ReportBuild:
             "gc18",
         )
 
+    @cached_property
+    def reported_years(self) -> DataFrame:
+        """Customer, financial id and fiscal year of every report row, without the ledger."""
+        base = join_version(self.twelve_month_pick, self.entities, ["__entity", "entityversion"])
+        return base.select(F.col("ent_entityid").alias("entityid"), "financialid", "statementyear")
+
     @cached_property
     def assembled(self) -> DataFrame:
         """The 12-month picks with customer version, totals and capital change attached.

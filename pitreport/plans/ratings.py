@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,8 @@ def latest_ratings(eligible: DataFrame) -> DataFrame:
     return latest_per_key(eligible, ["entityid"], rating_order()).select(*RATING_COLUMNS)
 
 
-def expand_context(latest: DataFrame) -> DataFrame:
-    """One row per statement token of each rating's context (the scope).
+def expand_context(latest: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> DataFrame:
+    """One row per statement token of each rating's context (the scope), with the rating's ``columns``.
 
     The context is decoded with built-in regex functions and exploded in one
     projection; repeated tokens give repeated rows, tokens without leading
@@ -70,13 +72,13 @@ def expand_context(latest: DataFrame) -> DataFrame:
     """
     ctx = F.col("financialcontext")
     tokens = latest.select(
-        *RATING_COLUMNS,
+        *columns,
         F.explode(context_statement_tokens(ctx)).alias("__token"),
         context_entity_version(ctx).alias("entityversion"),
         context_financial_id(ctx).alias("financialid"),
     )
     return (
-        tokens.select(*RATING_COLUMNS, statement_id_of_token(F.col("__token")).alias("statementid"), "entityversion", "financialid")
+        tokens.select(*columns, statement_id_of_token(F.col("__token")).alias("statementid"), "entityversion", "financialid")
         .where(F.col("statementid").isNotNull())
     )
 

@@ -19,7 +19,7 @@ BASE_MARK = "-- uses: report_base"
 TWO_RUNS_MARK = "-- uses: report_base for two runs"
 
 SOURCE_TABLES = (
-    "ratings", "balances", "statements", "entities", "entity_facts", "balances_latest", "run_parameters",
+    "ratings", "balances", "statements", "entities", "entity_facts", "balances_latest", "run_parameters", "rating_simulations",
 )
 
 

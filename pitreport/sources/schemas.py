@@ -100,6 +100,8 @@ BALANCES_LATEST = _s(
 
 RUN_PARAMETERS = _s(("id_", IntegerType()), ("ref_date", DateType()))
 
+REPORT_RUNS = _s(("run_id", LongType()), ("ref_date", DateType()), ("read_at", TimestampNTZType()), ("committed_at", TimestampNTZType()))
+
 SCHEMAS: dict[str, StructType] = {
     "ratings": RATINGS,
     "balances": BALANCES,
@@ -108,4 +110,6 @@ SCHEMAS: dict[str, StructType] = {
     "entity_facts": ENTITY_FACTS,
     "balances_latest": BALANCES_LATEST,
     "run_parameters": RUN_PARAMETERS,
+    "rating_simulations": RATINGS,
+    "report_runs": REPORT_RUNS,
 }

@@ -18,10 +18,11 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,14 +101,38 @@ class VersionedTable:
             raise FileNotFoundError(f"table {self.path} has no published version")
         return self.spark.read.parquet(self.version_path(version))
 
-    def publish(self, df: DataFrame) -> str:
+    def publish(self, df: DataFrame, **notes: Column) -> str:
         """Write ``df`` as a new version and make it current; return the version id."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = self.write(df)
+        self.commit(version, **notes)
+        return version
+
+    def write(self, df: DataFrame) -> str:
+        """Write ``df`` as a version that isn't current yet; return its id.
+
+        Ids rise with every version, also if this machine's clock is behind
+        that of an earlier publisher.
+        """
+        last = self.current_version()
+        number = max(time.time_ns(), int(last.partition("-")[0]) + 1 if last else 0)
+        version = f"{number:020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(self.version_path(version))
-        stamp = self.spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
-        stamp.coalesce(1).write.mode("append").parquet(self._manifest)
         return version
 
+    def commit(self, version: str, **notes: Column) -> None:
+        """Make a written version current.  ``notes`` are kept beside it in the manifest."""
+        stamp = self.spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
+        stamp.withColumns(notes).coalesce(1).write.mode("append").parquet(self._manifest)
+
+    def versions(self) -> DataFrame:
+        """The manifest: every committed version with its commit time and notes."""
+        return self.spark.read.option("mergeSchema", "true").parquet(self._manifest)
+
+    def read_versions(self, versions: DataFrame) -> DataFrame:
+        """The rows of many versions at once, each with the columns of its row in ``versions`` (a part of the manifest)."""
+        rows = self.spark.read.option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
+        return rows.withColumn("version", F.col("version").cast("string")).join(F.broadcast(versions), "version")
+
     def create_if_missing(self, schema: StructType) -> None:
         """Publish an empty table with ``schema`` when the table has no version yet."""
         if not self.exists():
@@ -121,14 +146,18 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> Versione
     return table
 
 
+def source_tag(source: str) -> str:
+    """A short name for a source folder."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+
+
 def source_table(spark: SparkSession, name: str, source: str) -> VersionedTable:
     """The result table ``name`` of jobs over ``source``, under the tables root.
 
     Keyed by the source folder, so results over different data never mix and
     rerunning a job over the same data finds its earlier versions.
     """
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
-    return VersionedTable(spark, f"{tables_root(spark)}/{name}/src={tag}")
+    return VersionedTable(spark, f"{tables_root(spark)}/{name}/src={source_tag(source)}")
 
 
 def write_table(df: DataFrame, table: VersionedTable) -> str:
@@ -136,22 +165,31 @@ def write_table(df: DataFrame, table: VersionedTable) -> str:
     return table.publish(df)
 
 
-def refresh_table(df: DataFrame, table: VersionedTable) -> RefreshResult:
+def refresh_table(df: DataFrame, table: VersionedTable, before_commit: Callable[[str], object] | None = None) -> RefreshResult:
     """Replace a table's contents, reporting failure instead of raising.
 
-    On failure the previous version stays current and readable.
+    ``before_commit`` takes the written version and does what has to succeed
+    before it may become current.  On failure the previous version stays
+    current and readable.
     """
     try:
-        table.publish(df)
+        version = table.write(df)
+        if before_commit:
+            before_commit(version)
+        table.commit(version)
     except Exception as exc:  # the status row carries the error to the caller
         return RefreshResult(False, f"{type(exc).__name__}: {exc}")
     return RefreshResult(True, None)
 
 
-def publish_view(spark: SparkSession, name: str, table: VersionedTable, cols: list[str]) -> DataFrame:
-    """Create or replace view ``name`` over the table's current version."""
+def publish_view(spark: SparkSession, name: str, table: VersionedTable, cols: list[str], version: str | None = None) -> DataFrame:
+    """Point the catalog's view ``name`` at a version of the table (the current one unless given).
+
+    The view is permanent: every session on the catalog reads it, and sees the
+    new rows once it has been switched.
+    """
     select = ", ".join(f"`{c}`" for c in cols)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {select} FROM parquet.`{table.version_path(table.current_version())}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {select} FROM parquet.`{table.version_path(version or table.current_version())}`")
     return spark.table(name)
 
 
