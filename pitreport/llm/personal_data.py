@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
-#: Stands for a character that can't belong to a match; it never occurs in text.
+#: Stands for a character that can't belong to a match.  Where a text has it, it is read as ``OTHER``.
 GAP = "￿"
+OTHER = "\uFFFE"
 LOCAL = "[A-Za-z0-9._%+" + GAP + "-]"
 LABELERS = ["form", "prefix", "context"]
 PLAIN_CUES = r"(?i)(version|page|number|order|invoice|section|chapter|part|item|www|http)\W{0,4}$"
@@ -36,7 +37,9 @@ QUOTED = r"""[:=]\s*["'`]$"""
 RUN = rf"""[^\s"'`<>{GAP}]*[^\s"'`<>{GAP}.,;:!?()\[\]{{}}*|]"""
 SUSPECT = rf"(?<={GAP}){RUN}|(?<![A-Za-z0-9_])(?:(?:{'|'.join(PREFIXES)}){RUN}|[A-Za-z0-9_]{{12,}})"
 #: Words of prose and web addresses: letters, perhaps joined by punctuation.
-PROSE = r"^(?:(?:\p{L}{1,15}(?:[^\p{L}0-9]+|$))+|(?:https?://|www\.).*)$"
+PROSE = r"(?s)^(?:(?!.*\p{L}{16})\p{L}[^0-9]*|(?:https?://|www\.).*)$"
+#: Arrays and texts are cut into pieces of this size where something is looked up once for each match.
+PIECE = 512
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of different kinds may overlap, except that a secret overlaps no other.
     Null texts have no spans.  An existing column ``spans`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.translate(F.coalesce("text", F.lit("")), GAP, OTHER)
     model = fit(docs.select(text.alias("text")))
     secret = F.filter(_suspects(text), lambda s: _log_odds(s, model) > 0)
     found = F.struct(F.concat(*_patterns(text)).alias("base"), secret.alias("secret"))
@@ -95,16 +98,39 @@ def _span(start: Column, kind: int, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), F.lit(kind).alias("kind"), end.cast("int").alias("end"))
 
 
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, x: total + x)
+
+
+def _piece_sums(numbers: Column) -> Column:
+    """The sum of every ``PIECE`` numbers, so that the sum up to any place takes few steps."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / PIECE).cast("int")), lambda k: _sum(F.slice(numbers, k * PIECE + 1, PIECE)))
+
+
+def _pieces(text: Column) -> Column:
+    """``text`` in pieces, as finding a place in a long text means reading it from the start."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / PIECE).cast("int")), lambda k: F.substring(text, k * PIECE + 1, F.lit(PIECE)))
+
+
+def _before(pieces: Column, start: Column) -> Column:
+    """Up to 64 characters before ``start``."""
+    last = F.floor(start / PIECE).cast("int")
+    near = F.concat(F.coalesce(F.get(pieces, last - 1), F.lit("")), F.get(pieces, last))
+    at = start - F.greatest(last - 1, F.lit(0)) * PIECE
+    return F.substring(near, F.greatest(at - 63, F.lit(1)), F.least(at, F.lit(64)))
+
+
 def _matches(text: Column, pattern: str, valid) -> Column:
     """The valid matches of ``pattern`` as (start, end, word)."""
 
     def places(m: Column) -> Column:
         words, length = m["words"], F.transform(m["gaps"], lambda gap, i: F.length(gap) + F.coalesce(F.length(F.get(m["words"], i - 1)), F.lit(0)))
         numbered = F.filter(F.transform(words, lambda word, i: F.struct(i.alias("i"), word.alias("word"))), lambda n: valid(n["word"]))
-        return _let(length, lambda length: F.transform(numbered, lambda n: place(n, length)))
+        return _let(length, lambda length: _let(_piece_sums(length), lambda sums: F.transform(numbered, lambda n: place(n, length, sums))))
 
-    def place(n: Column, length: Column) -> Column:
-        start = F.aggregate(F.slice(length, 1, n["i"] + 1), F.lit(0), lambda total, x: total + x)
+    def place(n: Column, length: Column, sums: Column) -> Column:
+        whole = F.floor(n["i"] / PIECE).cast("int")
+        start = _sum(F.slice(sums, 1, whole)) + _sum(F.slice(length, whole * PIECE + 1, n["i"] % PIECE + 1))
         return F.struct(start.alias("start"), (start + F.length(n["word"])).alias("end"), n["word"].alias("word"))
 
     return _let(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("words"), F.split(text, pattern).alias("gaps")), places)
@@ -152,9 +178,8 @@ def _suspects(text: Column) -> Column:
     lets the pattern take that word whatever its form.
     """
     marked = F.regexp_replace(text, rf"(?i)({CUE}{LINK}{{0,11}}){LINK}(?!{LINK})", f"$1{GAP}")
-    after = lambda s: F.substring(text, F.greatest(s["start"] - 63, F.lit(1)), F.least(s["start"], F.lit(64)))
     found = _let(marked, lambda marked: _matches(marked, SUSPECT, lambda word: word.rlike(r"[\p{L}0-9]")))
-    placed = F.transform(found, lambda s: F.struct(s["start"], s["end"], s["word"], after(s).alias("before")))
+    placed = _let(_pieces(text), lambda pieces: F.transform(found, lambda s: F.struct(s["start"], s["end"], s["word"], _before(pieces, s["start"]).alias("before"))))
     return F.filter(placed, lambda s: s["word"].rlike("[0-9]") | s["before"].rlike(CUES) | _known(s["word"]))
 
 
@@ -239,8 +264,11 @@ def classifier(rows: list[tuple], chance: dict[tuple, float]) -> list[dict[int,
 
 
 def _log_odds(s: Column, model: list[dict[int, float]]) -> Column:
-    odds = F.lit(model[0][-1])
-    for feature, weights in zip(_features(s), model):
-        for value, weight in sorted(weights.items()):
-            odds = odds + F.when(feature == value, weight).otherwise(0.0) if value >= 0 else odds
-    return odds
+    def odds(seen: Column) -> Column:
+        total = F.lit(model[0][-1])
+        for i, weights in enumerate(model):
+            for value, weight in sorted(weights.items()):
+                total = total + F.when(F.get(seen, F.lit(i)) == value, weight).otherwise(0.0) if value >= 0 else total
+        return total
+
+    return _let(F.array(*_features(s)), odds)
