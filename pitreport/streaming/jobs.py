@@ -17,16 +17,18 @@ from pitreport.sources.sinks import VersionedTable
 from pitreport.streaming.incremental import IncrementalReport, load_span, period_bounds
 from pitreport.streaming.ingest import ingest_balances, read_appended
 from pitreport.streaming.latest import maintain_latest
+from pitreport.streaming.report import StreamedReport
 from pitreport.streaming.source import read_stream, stream_locations
 
 
 def _run_latest(spark: SparkSession, source: str, name: str, table_name: str, keys: list[str], order: list[str], payload: list[str], prepare=None) -> DataFrame:
     """Stream ``table_name`` into a latest-row-per-key table and return that table."""
-    table, ckpt = stream_locations(spark, name, source)
+    location, ckpt = stream_locations(spark, name, source)
     stream = read_stream(spark, source, table_name)
     if prepare is not None:
         stream = prepare(stream)
-    maintain_latest(stream, keys, order, payload, table, ckpt).awaitTermination()
+    table, query = maintain_latest(stream, keys, order, payload, location.path, ckpt)
+    query.awaitTermination()
     return table.read().select(*keys, *[c for c in payload if c not in keys])
 
 
@@ -76,3 +78,11 @@ def incremental_credit_report(spark: SparkSession, source: str) -> DataFrame:
     progress = VersionedTable(spark, f"{table.path}/_progress")
     lo, hi = load_span(sources)
     return IncrementalReport(spark, table, progress).run(sources, period_bounds(lo, hi)).select(*REPORT_COLUMNS)
+
+
+def stream_credit_report(spark: SparkSession, source: str) -> DataFrame:
+    """The credit report, kept current while all four sources stream in, whatever order their rows arrive in."""
+    location, _ = stream_locations(spark, "stream_credit_report", source)
+    report = StreamedReport(spark, source, location.path)
+    report.start().awaitTermination()
+    return report.table.read().select(*REPORT_COLUMNS)

@@ -3,7 +3,7 @@
 A streaming aggregation keeps, per key, the greatest ``struct(order...,
 payload...)`` seen so far in Spark's fault-tolerant state store.  In update
 mode each micro-batch emits only the keys whose maximum changed; a
-``foreachBatch`` sink upserts them into a versioned table.  Because the
+``foreachBatch`` sink replaces them in a table whose other parts stay as they are.  Because the
 emitted row is the maximum over everything seen, late rows with older
 order values never replace newer ones, repeats change nothing, and
 replaying a batch after a failure writes the same table again.
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitreport.operators.sizing import broadcast_if_small
-from pitreport.sources.sinks import VersionedTable, materialize
+from pitreport.sources.parted import PartedTable
+from pitreport.sources.sinks import materialize
 
 
 def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -27,22 +27,12 @@ def latest_state(stream: DataFrame, keys: Sequence[str], order: Sequence[str], p
     return stream.groupBy(*keys).agg(best).select(*keys, *[F.col("__best")[c].alias(c) for c in payload])
 
 
-def upsert(table: VersionedTable, keys: Sequence[str]):
-    """A ``foreachBatch`` function replacing the rows of the batch's keys.
-
-    The batch's changes are computed once; when their counted size is small
-    they are broadcast, so removing the replaced keys from the current table
-    is a map-only pass instead of a shuffle of the whole table.
-    """
+def upsert(table: PartedTable):
+    """A ``foreachBatch`` function replacing the rows of the batch's keys."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch.dropDuplicates(list(keys)))
-        if table.exists():
-            replaced = broadcast_if_small(changes.select(*keys))
-            merged = table.read().join(replaced, list(keys), "left_anti").unionByName(changes)
-        else:
-            merged = changes
-        table.publish(merged)
+        changes = materialize(batch.dropDuplicates(table.keys))
+        table.replace(changes.select(*table.keys), changes)
 
     return apply
 
@@ -52,12 +42,13 @@ def maintain_latest(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str],
-    table: VersionedTable,
+    path: str,
     checkpoint: str,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream that keeps ``table`` at one latest row per key."""
+) -> tuple[PartedTable, StreamingQuery]:
+    """Start the stream that keeps a table under ``path`` at one latest row per key."""
     state = latest_state(stream, keys, order, payload)
-    writer = state.writeStream.outputMode("update").foreachBatch(upsert(table, keys)).option("checkpointLocation", checkpoint)
+    table = PartedTable(stream.sparkSession, path, keys, state.schema)
+    writer = state.writeStream.outputMode("update").foreachBatch(upsert(table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return table, writer.start()

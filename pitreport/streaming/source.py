@@ -30,7 +30,7 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files: int | N
 
 # Bumped whenever a stream's state or result layout changes, so a new layout
 # never resumes from an incompatible checkpoint.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def stream_locations(spark: SparkSession, name: str, source: str) -> tuple[VersionedTable, str]:

@@ -100,3 +100,26 @@ def test_incremental_report_takes_rows_that_arrive_later_in_a_year(spark, data_d
         landed = everything.loaded_by(moment)
         got = report.run(landed, period_bounds(*load_span(landed)))
         _same(got, ReportBuild(landed).report)
+
+
+def test_report_follows_sources_that_arrive_in_any_order(spark, data_dir):
+    """After every batch, and after a restart, the table equals the report over the files received."""
+    from pitreport.plans.pipeline import REPORT_COLUMNS, ReportBuild
+    from pitreport.streaming.report import StreamedReport
+
+    src = _landing(data_dir, parts=3, keep=2)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    checked = []
+
+    class Checked(StreamedReport):
+        def take(self, batch, batch_id):
+            super().take(batch, batch_id)
+            _same(self.table.read().select(*REPORT_COLUMNS), ReportBuild(self.received(), self.params).report)
+            checked.append(batch_id)
+
+    Checked(spark, src, folder).start(max_files=1).awaitTermination()
+    _add_rest(data_dir, src, parts=3)
+    report = Checked(spark, src, folder)
+    report.start(max_files=1).awaitTermination()
+    assert checked == [0, 1, 2]
+    _same(report.table.read().select(*REPORT_COLUMNS), jobs.build(spark, src).report)
