@@ -13,10 +13,10 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache, partial
-from itertools import chain
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,12 @@ from pitreport.llm.words import pieces
 BLANK = "▁"
 #: A run of blanks with the word after it.
 SEGMENT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+").findall
-LONGEST_REMEMBERED = 64
+#: Stands between words that are encoded together; no piece holds it.
+BORDER = "\uffff"
+#: How many words and neighbours a task remembers, and how long such words may be.
+MOST_KNOWN = 1 << 18
+MOST_PAIRS = 1 << 20
+LONGEST_KEPT = 64
 NEVER = float("-inf")
 
 
@@ -39,25 +44,42 @@ class PieceEncoder:
     """The pieces of one BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.processor = p = SentencePieceProcessor(model_proto=model)
+        self.processor = p = _processor(model)
         special = (p.is_control, p.is_unknown, p.is_byte, p.is_unused)
-        self.ids = {p.id_to_piece(i): i for i in range(len(p)) if not any(test(i) for test in special)}
-        self.scores = {piece: p.get_score(i) for piece, i in self.ids.items()}
-        self.bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        # A piece that its own letters are never merged into can't occur.
-        usable = [piece for piece in self.ids if self.merged(piece) == [piece]]
+        ids = {p.id_to_piece(i): i for i in range(len(p)) if not any(test(i) for test in special)}
+        self.scores = {piece: p.get_score(i) for piece, i in ids.items()}
+        self.spelt = [_code(p.piece_to_id(f"<0x{b:02X}>")) for b in range(256)]
+        # Pieces are numbered; for each number: its text, its size, what to try when it doesn't fit, and its id.
+        self.numbers, self.texts, self.sizes, self.shorter, self.codes = {}, [], [], [], []
         self.automaton = ahocorasick.Automaton()
-        for piece in usable:
-            self.automaton.add_word(piece, (len(piece) - 1, piece))
+        for piece in sorted(ids, key=len):
+            if self.merged(piece) == [piece]:  # others can't occur, as their own letters are never merged into them
+                prefix = next((piece[:k] for k in range(len(piece) - 1, 1, -1) if piece[:k] in self.numbers), piece[0])
+                self.add(piece, self.number(prefix) if len(piece) > 1 else None, _code(ids[piece]))
+                self.automaton.add_word(piece, (len(piece) - 1, self.numbers[piece]))
         self.automaton.make_automaton()
-        known = set(usable)
-        self.shorter = {piece: next((piece[:k] for k in range(len(piece) - 1, 1, -1) if piece[:k] in known), piece[0]) for piece in usable if len(piece) > 1}
         # Words can be encoded one by one if no piece reaches over the blank between them.
-        self.splits = not any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in usable)
-        self.fit = lru_cache(1 << 18)(lambda left, right: not left or self.merged(left + right) == [left, right])
-        self.remembered = lru_cache(1 << 19)(self.encode_segment)
+        self.splits = not any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.texts)
+        self.fits: dict[int, bool] = {}
+        self.known: dict[str, bytes] = {}
+
+    def add(self, piece: str, shorter: int | None, code: bytes) -> int:
+        self.numbers[piece] = number = len(self.texts)
+        self.texts.append(piece)
+        self.sizes.append(len(piece))
+        self.shorter.append(shorter)
+        self.codes.append(code)
+        return number
+
+    def number(self, character: str) -> int:
+        """The number of a piece; a character without a piece is spelt in bytes."""
+        found = self.numbers.get(character)
+        return self.add(character, None, b"".join([self.spelt[b] for b in character.encode()])) if found is None else found
+
+    def fit(self, left: int, right: int) -> bool:
+        """Whether two neighbours are what their joined text is merged into."""
+        texts = [self.texts[left], self.texts[right]]
+        return self.merged("".join(texts)) == texts
 
     def merged(self, text: str) -> list[str]:
         """``text`` after all merges, best-scored pair first and leftmost of equals; for short texts."""
@@ -74,39 +96,77 @@ class PieceEncoder:
                 joined[at] = score(parts[at] + parts[at + 1], NEVER)
         return parts
 
-    def split(self, text: str) -> list[str]:
-        """The pieces of ``text``; a character without a piece stands alone."""
-        longest = list(text)
+    def split(self, text: str) -> list[int]:
+        """The numbers of the pieces of ``text``."""
+        longest = [None] * len(text)
         for end, (back, piece) in self.automaton.iter(text):  # of those with one start, the longest comes last
             longest[end - back] = piece
-        size, fit = len(text), self.fit
+        size, sizes, shorter, fits = len(text), self.sizes, self.shorter, self.fits
+        if len(fits) > MOST_PAIRS:
+            fits.clear()
         failed = bytearray(size + 1)
-        found, last, at = [], "", 0
+        found, last, at = [], None, 0
         while at < size:
             piece = longest[at]
-            while piece and (failed[at + len(piece)] or not fit(last, piece)):
-                piece = self.shorter.get(piece)
-            if piece:
+            if piece is None:
+                piece = self.number(text[at])
+            while piece is not None:
+                if not failed[at + sizes[piece]]:
+                    if last is None:
+                        break
+                    pair = last << 21 | piece
+                    fit = fits.get(pair)
+                    if fit is None:
+                        fit = fits[pair] = self.fit(last, piece)
+                    if fit:
+                        break
+                piece = shorter[piece]
+            if piece is not None:
                 found.append(piece)
-                at += len(piece)
+                at += sizes[piece]
             else:
                 failed[at] = 1
-                at -= len(found.pop())
-            last = found[-1] if found else ""
+                at -= sizes[found.pop()]
+            last = found[-1] if found else None
         return found
 
-    def encode_segment(self, text: str) -> tuple[int, ...]:
-        found = self.split(text)
-        try:
-            return tuple([self.ids[piece] for piece in found])
-        except KeyError:  # characters without a piece, spelt in bytes
-            return tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in found))
+    def learn(self, words: list[str]) -> None:
+        """Encode words that are new, all in one text, as starting the automaton takes longer than a word does."""
+        border = self.number(BORDER)
+        found = self.split(BORDER.join(words)) + [border]
+        at = 0
+        for word in words:
+            end = found.index(border, at)
+            self.known[word] = b"".join(map(self.codes.__getitem__, found[at:end]))
+            at = end + 1
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts, as 32-bit numbers."""
+        parts = [SEGMENT(text) if self.splits else [text] for text in map(self.processor.normalize, texts)]
+        if len(self.known) > MOST_KNOWN:
+            self.known.clear()
+        new = set().union(*parts).difference(self.known)
+        plain = [word for word in new if BORDER not in word]
+        if plain:
+            self.learn(plain)
+        for word in new.difference(plain):
+            self.known[word] = b"".join(map(self.codes.__getitem__, self.split(word)))
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del self.known[word]
+        return encoded
+
+
+def _code(piece_id: int) -> bytes:
+    return np.int32(piece_id).tobytes()
+
+
+@lru_cache(maxsize=1)
+def _processor(model: bytes):
+    from sentencepiece import SentencePieceProcessor
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a whole text."""
-        text = self.processor.normalize(text)
-        parts = SEGMENT(text) if self.splits else [text]
-        return list(chain.from_iterable(self.remembered(s) if len(s) <= LONGEST_REMEMBERED else self.encode_segment(s) for s in parts))
+    return SentencePieceProcessor(model_proto=model)
 
 
 @lru_cache(maxsize=1)
@@ -132,12 +192,14 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 def _encode(batches, model: bytes):
     encode = _encoder(model).encode
     for batch in pieces(batches, 1):
-        ids = pa.array([encode(text or "") for text in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+        ids = encode([text or "" for text in batch.column(1).to_pylist()])
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
 
 def _decode(batches, model: bytes):
-    decode = _encoder(model).processor.decode
+    decode = _processor(model).decode
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from pitreport.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces, model_file
 
 
+def ids(encoder, texts):
+    return [np.frombuffer(encoded, np.int32).tolist() for encoded in encoder.encode(texts)]
+
+
 @pytest.fixture(scope="module")
 def model():
     return model_file()
@@ -22,15 +27,17 @@ def library(model):
 
 def test_equals_the_library_on_random_texts(model, library):
     encoder, rng = PieceEncoder(model), random.Random(7)
+    texts = []
     for _ in range(5000):
-        letters = rng.choice(["ab", " a", "aeinst ", "▁ a\n", "é中\U0001f600a ", "<0x41>s/ ", "ABCdef ghi\t", "0123456789. ", "\x00​�́ a"])
-        text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 60)))
-        assert encoder.encode(text) == library.encode(text), repr(text)
+        letters = rng.choice(["ab", " a", "aeinst ", "▁ a\n", "é中\U0001f600a ", "<0x41>s/ ", "ABCdef ghi\t", "0123456789. ", "\x00\u200b\uffff\u0301 a"])
+        texts.append("".join(rng.choice(letters) for _ in range(rng.randint(0, 60))))
+    for at in range(0, len(texts), 100):
+        assert ids(encoder, texts[at : at + 100]) == library.encode(texts[at : at + 100])
 
 
 @pytest.mark.parametrize("text", ["a" * 100_000, " " * 50_000, "ab" * 50_000, "中文" * 30_000, "internationalisation " * 10_000])
 def test_very_long_texts(model, library, text):
-    assert PieceEncoder(model).encode(text) == library.encode(text)
+    assert ids(PieceEncoder(model), [text]) == [library.encode(text)]
 
 
 def test_round_trip_of_a_table(spark, model, library):
