@@ -474,7 +474,7 @@ def set_run_date(spark: SparkSession, source: str, run_date: dt.date = NEW_RUN_D
         table = run_parameter_table(spark, source)
 
         def show(version: str | None = None) -> DataFrame:
-            return publish_view(spark, run_date_view_name(source), table, ["id_", "ref_date"], version)
+            return _show_run_date(spark, source, table, version)
 
         result = refresh_table(spark.createDataFrame([(1, run_date)], "id_ int, ref_date date"), table, show)
         if not result.status:
@@ -489,6 +489,14 @@ def run_date_view_name(source: str) -> str:
     return f"{RUN_DATE_VIEW}_{source_tag(source)}"
 
 
+def _show_run_date(spark: SparkSession, source: str, table: VersionedTable, version: str | None = None) -> DataFrame:
+    """Switch the source's view, to which this session's short name ``run_date_view`` then refers."""
+    name = run_date_view_name(source)
+    shown = publish_view(spark, name, table, ["id_", "ref_date"], version)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{RUN_DATE_VIEW}` AS SELECT * FROM `{name}`")
+    return shown
+
+
 def run_date_view(spark: SparkSession, source: str) -> DataFrame:
     """The published view over the run parameter table."""
-    return publish_view(spark, run_date_view_name(source), run_parameter_table(spark, source), ["id_", "ref_date"])
+    return _show_run_date(spark, source, run_parameter_table(spark, source))

@@ -24,6 +24,13 @@ def odd(data_dir):
     return str(data_dir / "odd")
 
 
+@pytest.fixture(scope="module")
+def dated(spark, scratch):
+    """A source folder of its own, as these tests change its run date."""
+    spark.createDataFrame([(1, dt.date(2022, 8, 5))], "id_ int, ref_date date").write.parquet(f"{scratch}/dated/run_parameters.parquet")
+    return f"{scratch}/dated"
+
+
 def test_every_published_report_can_be_read(spark, odd, scratch):
     """Runs that failed, were overtaken, ran again or had nothing to report."""
     day, at = dt.date, dt.datetime
@@ -50,23 +57,23 @@ def test_every_published_report_can_be_read(spark, odd, scratch):
         assert not oracle.diff(found, expected)
 
 
-def test_another_session_sees_the_new_run_date(spark, odd):
-    jobs.run_date_view(spark, odd)
+def test_another_session_sees_the_new_run_date(spark, dated):
+    jobs.run_date_view(spark, dated)
     other = spark.newSession()
-    assert jobs.set_run_date(spark, odd, dt.date(2023, 1, 31)).first().status
-    assert [tuple(r) for r in other.table(jobs.run_date_view_name(odd)).collect()] == [(1, dt.date(2023, 1, 31))]
+    assert jobs.set_run_date(spark, dated, dt.date(2023, 1, 31)).first().status
+    assert [tuple(r) for r in other.table(jobs.run_date_view_name(dated)).collect()] == [(1, dt.date(2023, 1, 31))]
 
 
-def test_a_run_date_without_its_view_is_not_set(spark, odd, monkeypatch):
-    assert jobs.set_run_date(spark, odd, dt.date(2022, 2, 1)).first().status
+def test_a_run_date_without_its_view_is_not_set(spark, dated, monkeypatch):
+    assert jobs.set_run_date(spark, dated, dt.date(2022, 2, 1)).first().status
 
     def broken(*args):
         raise RuntimeError("no catalog")
 
     monkeypatch.setattr(jobs, "publish_view", broken)
-    result = jobs.set_run_date(spark, odd, dt.date(2022, 9, 9)).first()
+    result = jobs.set_run_date(spark, dated, dt.date(2022, 9, 9)).first()
     assert not result.status and "no catalog" in result.error
-    assert jobs.read_run_date(spark, odd) == dt.date(2022, 2, 1)
+    assert jobs.read_run_date(spark, dated) == dt.date(2022, 2, 1)
 
 
 def test_run_parameters_of_another_shape_are_an_error(spark, scratch):
