@@ -4,11 +4,14 @@ Every pair of documents whose shingle sets are similar enough is linked, and
 linked documents form a component.  No link is lost:
 
 1. Documents with equal sets count as one.
-2. Shingles are ordered from rare to common.  Two similar sets share so many
-   that the rarest common ones are among the rarest few of both.  Sets
-   connected by such shingles form a *family*.  A passage that many documents
-   quote is common, so it connects none that have text of their own; sets
-   that share too few rare shingles with all others are left out.
+2. Shingles are ordered from rare to common, by the number of distinct sets
+   that have them.  These numbers come from a count table partitioned by
+   hash, which the documents ask in compressed chunks.  Two similar sets share
+   so many shingles that the rarest common ones are among the rarest few of
+   both.  Sets connected by such shingles form a *family*.  A passage that
+   many documents quote is common, so it connects none that have text of their
+   own; sets that share too few rare shingles with all others are left out,
+   and shingles that only one set has never leave its task.
 3. Each family is joined by a *signature tree*: sets are ordered by size,
    every node holds the OR of its sets' token bitmaps and their size range,
    and a traversal of node pairs from the root down drops each pair whose
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.llm.storage import stored
+from pitreport.llm.storage import each_row, load_batch, new_folder, packed, save_batch, spread, stored, unpacked
 from pitreport.llm.words import WHITESPACE, WordHasher, mix, pieces, signed, windows
 from pitreport.operators.graph import component_roots
 from pitreport.operators.sizing import broadcast_if_small
@@ -37,8 +41,8 @@ from pitreport.operators.sizing import broadcast_if_small
 UNIT_SETS = 2048
 UNIT_SHINGLES = 1 << 21
 FAN_OUT = 4
-BUCKETS = 1 << 20
-SLICE = 1 << 14
+CHUNK_BYTES = 1 << 23
+TABLE_SHINGLES = 1 << 21
 FEWEST_SHARED = 4
 
 
@@ -55,15 +59,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
     document.  A null id links with nothing and stays null.  Only the two
     named columns are read.
     """
-    own = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    counts = shingle_counts(own, words)
+    own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    folder = new_folder(docs.sparkSession, "shingled-texts")
     keyed = stored(
-        own.mapInArrow(partial(_summaries, words=words, percent=percent, counts=counts), "id long, n_shingles long, set_a long, set_b long, keys array<long>"),
+        own.mapInArrow(partial(_summaries, words=words, folder=folder), "id long, n_shingles long, set_a long, set_b long, chunk string, place int"),
         "shingle-sets",
     )
     same = ["n_shingles", "set_a", "set_b"]
+    first = F.min(F.struct("id", "chunk", "place")).alias("first")
     sets = stored(
-        keyed.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("rep"), F.first("keys").alias("keys")),
+        keyed.where("n_shingles > 0 and id is not null").groupBy(*same).agg(first).select(*same, F.col("first.id").alias("rep"), "first.chunk", "first.place"),
         "distinct-sets",
     )
     links = _links(own, sets, words, percent)
@@ -89,7 +94,7 @@ def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough (a, b) links between distinct sets to connect each component."""
-    members = component_roots(_meetings(sets, percent)).select(F.col("node").alias("rep"), F.col("root").alias("family"))
+    members = component_roots(_meetings(_rare_shingles(sets, words, percent), percent)).select(F.col("node").alias("rep"), F.col("root").alias("family"))
     members = stored(members.join(sets.select("rep", "n_shingles"), "rep"), "families")
     families = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / UNIT_SETS, F.sum("n_shingles") / UNIT_SHINGLES)).cast("int").alias("chunks"), F.max("rep").alias("last")
@@ -112,6 +117,20 @@ def _links(own: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFra
     return links.union(_join_units(pairs.select("rep", "family", unit, "root"), own, words, percent))
 
 
+def _rare_shingles(sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``rep``, ``n_shingles`` and ``keys``, the rarest shingles that other sets have too, of every set with enough of them."""
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = int(total // TABLE_SHINGLES).bit_length()
+    chunks = stored(sets.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("place", "rep"))).alias("members")), "set-chunks")
+    asked = spread(chunks, 1).mapInArrow(partial(_questions, words=words, bits=bits), "slice int, chunk string, keys binary, counts binary")
+    answers = asked.repartition(1 << bits, "slice").sortWithinPartitions("slice").mapInArrow(_answers, "chunk string, slice int, levels binary")
+    by_chunk = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("slice", "levels"))).alias("answers"))
+    rare = spread(stored(chunks.join(by_chunk, "chunk"), "shingle-levels"), 1).mapInArrow(
+        partial(_rare_keys, words=words, bits=bits, percent=percent), "rep long, n_shingles long, keys array<long>"
+    )
+    return stored(rare, "rare-shingles")
+
+
 def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     """(rep, lo) links that put all similar sets into one family.
 
@@ -142,25 +161,16 @@ def _join_units(units: DataFrame, own: DataFrame, words: int, percent: int) -> D
     return placed.mapInArrow(partial(_tree_links, percent=percent), "a long, b long")
 
 
-def shingle_counts(own: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the shingles of each hash bucket occur; all documents count."""
-    slices = own.select("text").mapInArrow(partial(_count, words=words), "slice int, counts binary")
-    total = np.zeros((BUCKETS // SLICE, SLICE), np.int64)
-    for row in slices.repartition("slice").mapInArrow(_add, "slice int, counts binary").collect():
-        total[row["slice"]] += np.frombuffer(row["counts"], "<i8")
-    return total.ravel()
-
-
-def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a sorted set.
+def rarest(levels: np.ndarray, percent: int) -> np.ndarray:
+    """The places of a sorted set's rarest shingles, given how common each is.
 
     Similar sets share at least ``percent`` % of the larger one, so only the
     remaining places can come before the rarest shingle they share.  The
     places added to those make similar, unequal sets have at least
     ``least_shared`` of the smaller one's size in common here.
     """
-    order = np.argsort(counts[shingles & np.uint64(BUCKETS - 1)], kind="stable")
-    return shingles[order[: len(shingles) * (100 - percent) // 100 + least_shared(len(shingles), percent)]]
+    order = np.argsort(levels, kind="stable")
+    return order[: len(levels) * (100 - percent) // 100 + least_shared(len(levels), percent)]
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -188,44 +198,91 @@ def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
 
 
-def _count(batches, words: int):
-    total = np.zeros(BUCKETS, np.int64)
-    for batch in pieces(batches, 0):
-        shingles = np.concatenate(list(_shingle_sets(batch.column(0), words)))
-        total += np.bincount((shingles & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-    yield _slices(enumerate(total.reshape(-1, SLICE)))
-
-
-def _add(batches):
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[i] = total.get(i, 0) + np.frombuffer(counts.as_buffer(), "<i8")
-    yield _slices(total.items())
-
-
-def _slices(counts) -> pa.RecordBatch:
-    rows = [{"slice": i, "counts": x.astype("<i8").tobytes()} for i, x in counts]
-    return pa.RecordBatch.from_pylist(rows, pa.schema([("slice", pa.int32()), ("counts", pa.binary())]))
-
-
-def _summaries(batches, words: int, percent: int, counts: np.ndarray):
-    for batch in pieces(batches, 1):
+def _summaries(batches, words: int, folder: str):
+    """Size and checksums of each text's set, and where its text is kept."""
+    for batch in pieces(batches, 1, CHUNK_BYTES):
         sets = list(_shingle_sets(batch.column(1), words))
-        keys = [rarest(s, counts, percent) if len(s) else s for s in sets]
-        ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+        chunk = save_batch(folder, batch.select([1]))
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0).cast(pa.int64()),
+                batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64))),
                 pa.array(signed(np.array([mix(~s).sum(dtype=np.uint64) for s in sets], np.uint64))),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(keys).astype(np.uint64)))),
+                pa.array([chunk] * len(sets)),
+                pa.array(np.arange(len(sets), dtype=np.int32)),
             ],
-            ["id", "n_shingles", "set_a", "set_b", "keys"],
+            ["id", "n_shingles", "set_a", "set_b", "chunk", "place"],
         )
 
 
+def _chunk_sets(row: dict, words: int, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sets of a chunk's members, and all their shingles cut to the ``bits`` of the slice and 32 more.
+
+    Shingles that are equal when cut only seem more common than they are.
+    """
+    texts = load_batch(row["chunk"]).column(0).take(pa.array([m["place"] for m in row["members"]]))
+    sets = list(_shingle_sets(texts, words))
+    return sets, np.concatenate(sets) >> np.uint64(32 - bits)
+
+
+def _questions(batches, words: int, bits: int):
+    """A chunk's distinct shingles and how many of its sets have each, a row for each slice of the count table."""
+    schema = pa.schema([("slice", pa.int32()), ("chunk", pa.string()), ("keys", pa.binary()), ("counts", pa.binary())])
+    for row in each_row(batches):
+        keys, counts = np.unique(_chunk_sets(row, words, bits)[1], return_counts=True)
+        part = keys >> np.uint64(32)
+        first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
+        out = [
+            {"slice": int(part[a]), "chunk": row["chunk"], "keys": _pack_sorted(keys[a:b].astype("<u4")), "counts": packed(pa.array(counts[a:b].astype(np.uint32)))}
+            for a, b in zip(first, np.append(first[1:], len(keys)))
+        ]
+        yield pa.RecordBatch.from_pylist(out, schema)
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Differences of sorted numbers, high bytes first, as these are mostly 0."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return packed(pa.array(steps.astype(">u4").view(np.uint8).reshape(-1, 4).T.ravel()))
+
+
+def _unpack_sorted(cell: bytes) -> np.ndarray:
+    planes = unpacked(cell).to_numpy().reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u4").ravel(), dtype=np.uint32)
+
+
+def _answers(batches):
+    """How common each shingle asked for is: 0 if one set has it, else eight times the binary logarithm of their number."""
+    schema = pa.schema([("chunk", pa.string()), ("slice", pa.int32()), ("levels", pa.binary())])
+    for part, rows in groupby(each_row(batches), lambda row: row["slice"]):
+        chunks, keys, counts = zip(*((r["chunk"], _unpack_sorted(r["keys"]), unpacked(r["counts"]).to_numpy()) for r in rows))
+        _, number = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(number, weights=np.concatenate(counts))
+        levels = np.minimum(255, np.rint(8 * np.log2(total))).astype(np.uint8)[number]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        yield pa.RecordBatch.from_pylist([{"chunk": c, "slice": part, "levels": packed(pa.array(x))} for c, x in zip(chunks, np.split(levels, ends))], schema)
+
+
+def _rare_keys(batches, words: int, bits: int, percent: int):
+    for row in each_row(batches):
+        sets, cut = _chunk_sets(row, words, bits)
+        levels = np.concatenate([unpacked(a["levels"]).to_numpy() for a in row["answers"]])[np.unique(cut, return_inverse=True)[1]]
+        reps, sizes, keys, start = [], [], [], 0
+        for member, shingles in zip(row["members"], sets):
+            own = levels[start : start + len(shingles)]
+            start += len(shingles)
+            few = rarest(own, percent)
+            few = few[own[few] > 0]
+            if len(few) >= least_shared(len(shingles) * percent // 100, percent):
+                reps.append(member["rep"])
+                sizes.append(len(shingles))
+                keys.append(shingles[few])
+        if reps:
+            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(signed(np.concatenate(keys))))
+            yield pa.RecordBatch.from_arrays([pa.array(reps, pa.int64()), pa.array(sizes, pa.int64()), lists], ["rep", "n_shingles", "keys"])
+
+
 def _contents(batches, words: int):
     for batch in pieces(batches, 1):
         sets = pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), words)], pa.binary())

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from pitreport.llm import jaccard_join
-from pitreport.llm.jaccard_join import BUCKETS, least_shared, rarest, similar_documents, tree_join
+from pitreport.llm.jaccard_join import least_shared, rarest, similar_documents, tree_join
 
 
 def shingles(text: str | None, words: int) -> set:
@@ -63,7 +63,11 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_rare_shingles(percent):
     rng = np.random.default_rng(percent)
-    counts = rng.integers(0, 5, BUCKETS)
+    levels = rng.integers(0, 5, 1 << 20)
+
+    def rare(shingles):
+        return shingles[rarest(levels[shingles & np.uint64(len(levels) - 1)], percent)]
+
     for _ in range(1500):
         n = int(rng.integers(2, 300))
         base = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2))
@@ -71,7 +75,7 @@ def test_similar_sets_share_rare_shingles(percent):
         other = np.unique(np.concatenate([keep, rng.integers(0, 2**63, int(rng.integers(0, 1 + n // 12)), dtype=np.uint64)]))
         both = len(np.intersect1d(base, other))
         if len(base) != both and 100 * both >= percent * (len(base) + len(other) - both):
-            assert len(np.intersect1d(rarest(base, counts, percent), rarest(other, counts, percent))) >= least_shared(min(len(base), len(other)), percent)
+            assert len(np.intersect1d(rare(base), rare(other))) >= least_shared(min(len(base), len(other)), percent)
 
 
 def test_tree_links_connect_what_all_pairs_connect():
