@@ -41,8 +41,8 @@ from pitreport.operators.sizing import broadcast_if_small
 UNIT_SETS = 2048
 UNIT_SHINGLES = 1 << 21
 FAN_OUT = 4
-CHUNK_BYTES = 1 << 23
-TABLE_SHINGLES = 1 << 21
+CHUNK_BYTES = 1 << 22
+TABLE_SHINGLES = 1 << 20
 FEWEST_SHARED = 4
 
 
@@ -183,16 +183,17 @@ def least_shared(size: int, percent: int) -> int:
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    hashes, bounds = _HASHER(texts)
-    shingles, at = windows(hashes, bounds, words)
-    cut = np.searchsorted(at, bounds)
-    for i in range(len(texts)):
-        n = bounds[i + 1] - bounds[i]
-        if 0 < n < words:
-            yield windows(hashes[bounds[i] : bounds[i + 1]], np.array([0, n]), int(n))[0] + np.uint64(n)
-        else:
-            yield np.unique(shingles[cut[i] : cut[i + 1]])
+    """The sorted distinct shingle hashes of each text, hashed about a megabyte at a time to bound memory."""
+    for part in pieces([pa.RecordBatch.from_arrays([texts], ["text"])], 0, 1 << 20):
+        hashes, bounds = _HASHER(part.column(0))
+        shingles, at = windows(hashes, bounds, words)
+        cut = np.searchsorted(at, bounds)
+        for i in range(part.num_rows):
+            n = bounds[i + 1] - bounds[i]
+            if 0 < n < words:
+                yield windows(hashes[bounds[i] : bounds[i + 1]], np.array([0, n]), int(n))[0] + np.uint64(n)
+            else:
+                yield np.unique(shingles[cut[i] : cut[i + 1]])
 
 
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
