@@ -24,11 +24,12 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: in
     return materialize(df.repartitionByRange(slices, *keys, *order).withColumn("__slice", F.spark_partition_id()))
 
 
-def _handed_on(rows: DataFrame, keys: Sequence[str], end: Column, combine) -> DataFrame:
-    """Per key and slice of the keys in several slices: what the earlier slices come to."""
-    earlier = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+def _handed_on(rows: DataFrame, keys: Sequence[str], end: Column, combine, later: bool = False) -> DataFrame:
+    """Per key and slice of the keys in several slices: what the earlier slices, or the later ones, come to."""
+    span = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    others = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(*span)
     ends = rows.groupBy(*keys, "__slice").agg(end.alias("__end"))
-    ends = ends.select("*", combine(F.col("__end")).over(earlier).alias("__before"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("__n"))
+    ends = ends.select("*", combine(F.col("__end")).over(others).alias("__before"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("__n"))
     return F.broadcast(ends.where("__n > 1").select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__slice").alias("__of"), "__before"))
 
 
@@ -84,3 +85,18 @@ def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], amount:
     local = rows.select("*", F.sum(amount).over(earlier).alias("__sum"))
     total = F.coalesce("__sum", F.lit(0)) + F.coalesce("__before", F.lit(0))
     return _with_earlier(local, carried, keys).select(*df.columns, total.alias(out))
+
+
+def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, later: bool = False, slices: int | None = None) -> DataFrame:
+    """``df`` with ``out``, the ``value`` of its key's row just before in ``order`` (``later``: just after), null for the outermost.
+
+    ``order`` must differ between the rows of a key, and ``value`` must not be null.
+    """
+    rows = _sliced(df, keys, order, slices)
+    inside = Window.partitionBy(*keys, "__slice").orderBy(*order)
+    if later:
+        near, end, combine = F.lead(value).over(inside), F.min_by(value, F.struct(*order)), F.first
+    else:
+        near, end, combine = F.lag(value).over(inside), F.max_by(value, F.struct(*order)), F.last
+    carried = _handed_on(rows, keys, end, combine, later)
+    return _with_earlier(rows.select("*", near.alias("__near")), carried, keys).select(*df.columns, F.coalesce("__near", "__before").alias(out))

@@ -23,10 +23,11 @@ from pitreport.operators import latest_per_key, statement_metrics
 from pitreport.operators.graph import connected_components
 from pitreport.operators.sketch import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from pitreport.params import ReportParams
-from pitreport.plans import checks, history
-from pitreport.plans.pipeline import KEY, ReportBuild, typed_balances
+from pitreport.plans import checks, history, ledger, review
+from pitreport.plans.pipeline import KEY, LINE_ON, ReportBuild, typed_balances
 from pitreport.plans.ratings import context_quality as classify_contexts
 from pitreport.sources import load as loads
+from pitreport.sources.bucketed import publish_bucketed, read_bucketed
 from pitreport.sources.delivery import deliver_csv, read_delivery
 from pitreport.sources.read import Sources, read_source
 from pitreport.sources.schemas import SCHEMAS
@@ -201,6 +202,18 @@ def balance_restatements(spark: SparkSession, source: str) -> DataFrame:
     return history.balance_restatements(read_source(spark, source, "balances"))
 
 
+def ledger_periods(spark: SparkSession, source: str) -> DataFrame:
+    """From when to when each ledger version was current, published with the versions' lines for reading the ledger of any moment."""
+    balances = read_source(spark, source, "balances")
+    publish_bucketed(ledger.ledger_lines(balances), _table(spark, "ledger_lines", source), history.VERSION)
+    periods = _table(spark, "ledger_periods", source)
+    return read_bucketed(periods, publish_bucketed(ledger.ledger_periods(balances), periods, LINE_ON))
+
+
+def ledger_copy_differences(spark: SparkSession, source: str) -> DataFrame:
+    return ledger.ledger_copy_differences(read_source(spark, source, "balances"), read_source(spark, source, "balances_latest"))
+
+
 def balances_as_of(spark: SparkSession, source: str) -> DataFrame:
     return checks.balances_as_of(read_source(spark, source, "balances"), BALANCES_MOMENT)
 
@@ -351,6 +364,18 @@ def peer_position(spark: SparkSession, source: str) -> DataFrame:
     return history.peer_position(build(spark, source).report)
 
 
+def mixed_statement_versions(spark: SparkSession, source: str) -> DataFrame:
+    return review.mixed_statement_versions(build(spark, source))
+
+
+def ratios_since_rating(spark: SparkSession, source: str) -> DataFrame:
+    return review.ratios_since_rating(build(spark, source))
+
+
+def group_exposure(spark: SparkSession, source: str) -> DataFrame:
+    return review.group_exposure(build(spark, source), entity_groups(spark, source))
+
+
 def report_history(spark: SparkSession, source: str) -> DataFrame:
     """Publish every run that isn't yet a version of the report table, and read all versions with the time they held."""
     table = _table(spark, "report_history", source)

@@ -299,11 +299,15 @@ class ReportBuild:
             "gc18",
         )
 
+    @cached_property
+    def reported(self) -> DataFrame:
+        """The statement version and customer version of every report row, without the ledger."""
+        return join_version(self.twelve_month_pick, self.entities, ["__entity", "entityversion"])
+
     @cached_property
     def reported_years(self) -> DataFrame:
-        """Customer, financial id and fiscal year of every report row, without the ledger."""
-        base = join_version(self.twelve_month_pick, self.entities, ["__entity", "entityversion"])
-        return base.select(F.col("ent_entityid").alias("entityid"), "financialid", "statementyear")
+        """Customer, financial id and fiscal year of every report row."""
+        return self.reported.select(F.col("ent_entityid").alias("entityid"), "financialid", "statementyear")
 
     @cached_property
     def assembled(self) -> DataFrame:
@@ -358,6 +362,7 @@ class ReportBuild:
         extras = [
             F.col("cdicode"),
             F.col("pkid_"),
+            F.col("cutoff"),
             F.col("entityid").alias("scope_entityid"),
             F.col("statementid").alias("scope_statementid"),
             F.col("totalbankingdebt").alias("raw_totalbankingdebt"),

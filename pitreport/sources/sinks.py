@@ -108,16 +108,20 @@ class VersionedTable:
         return version
 
     def write(self, df: DataFrame) -> str:
-        """Write ``df`` as a version that isn't current yet; return its id.
+        """Write ``df`` as a version that isn't current yet; return its id."""
+        version = self.new_version()
+        df.write.mode("errorifexists").parquet(self.version_path(version))
+        return version
+
+    def new_version(self) -> str:
+        """An id for the next version.
 
         Ids rise with every version, also if this machine's clock is behind
         that of an earlier publisher.
         """
         last = self.current_version()
         number = max(time.time_ns(), int(last.partition("-")[0]) + 1 if last else 0)
-        version = f"{number:020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(self.version_path(version))
-        return version
+        return f"{number:020d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, version: str, **notes: Column) -> None:
         """Make a written version current.  ``notes`` are kept beside it in the manifest."""
