@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitreport.llm.huffman import Codebook, code_lengths
-from pitreport.llm.segments import segments
+from pitreport.llm.segments import segment_codes
 from pitreport.llm.storage import file_system, new_file, spread, stored
 from pitreport.llm.words import pieces
 
 BLOCK_TOKENS = 1 << 20
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 600_000
 MAGIC = b"TOKENS01"
 NO_ID = -(1 << 63)
 INDEX = "part int, block int, file string, offset long, size long, n_tokens long"
@@ -76,6 +76,7 @@ def _tokenizer(text: str):
 
     tokenizer = Tokenizer.from_str(text)
     tokenizer.encode_special_tokens = True
+    tokenizer.model._resize_cache(0)  # every word is encoded once, so remembering it costs more than it saves
     return tokenizer
 
 
@@ -85,16 +86,32 @@ def _encode(batches, tokenizer: str, end_id: int):
         _cache.clear()
         _cache_of[0] = encoder
     for batch in pieces(batches, 1):
-        cut = [segments(text) for text in batch.column(1).to_pylist()]
-        if len(_cache) > CACHED_SEGMENTS:
+        distinct, codes, ends = segment_codes(batch.column(1))
+        encoded = [_cache.get(s) for s in distinct]
+        new = [i for i, ids in enumerate(encoded) if ids is None]
+        if len(_cache) + len(new) > CACHED_SEGMENTS:
             _cache.clear()
-        new = list(set().union(*cut).difference(_cache))
+            _cache.update((s, ids) for s, ids in zip(distinct, encoded) if ids is not None)
         for at in range(0, len(new), 20_000):
-            _cache.update(_encode_segments(encoder, new[at : at + 20_000]))
-        ids = [pack_ids(b"".join(map(_cache.__getitem__, parts)) + end) for parts in cut]
+            some = new[at : at + 20_000]
+            found = dict(_encode_segments(encoder, [distinct[i] for i in some]))
+            _cache.update(found)
+            for i in some:
+                encoded[i] = found[distinct[i]]
+        packed, lasts = _concatenated(encoded, codes, ends)
+        ids = [pack_ids(packed[a:b].tobytes() + end) for a, b in zip([0, *lasts], lasts)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
+def _concatenated(encoded: list[bytes], codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The ids of ``encoded[code]`` for all ``codes`` in one array, and where each text's ids end in it."""
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    starts, n = np.cumsum(sizes) - sizes, sizes[codes]
+    after = np.cumsum(n)
+    at = np.repeat(starts[codes] - (after - n), n) + np.arange(n.sum())
+    return np.frombuffer(b"".join(encoded), "<u4")[at], np.concatenate([[0], after])[ends].tolist()
+
+
 @lru_cache(maxsize=1)
 def _token_sizes(encoder) -> np.ndarray:
     """How many bytes each token stands for; a byte-level token has one character per byte."""
@@ -107,8 +124,9 @@ def _encode_segments(encoder, segments: list[str], together: int = 200) -> Itera
     Segments that start with a blank and a word are encoded ``together`` in
     one text, where no token spans two of them, and told apart by their sizes.
     """
-    inner = [s for s in segments if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace()]
-    single = list(set(segments).difference(inner))
+    inner, single = [], []
+    for s in segments:
+        (inner if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() else single).append(s)
     yield from ((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(single, encoder.encode_batch_fast(single, add_special_tokens=False)))
     texts = ["".join(inner[at : at + together]) for at in range(0, len(inner), together)]
     ids = np.array([i for e in encoder.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
