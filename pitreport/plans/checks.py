@@ -47,12 +47,13 @@ def latest_loaded_versions(balances: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def version_loads(balances: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct (statement, version, load time): one row per loaded version.
+    """Every version of each statement with the time of its last load.
 
     A hash aggregate combined map-side; it shrinks the ledger by the number of
-    lines per version before any sort-based step.
+    lines per version before any sort-based step.  Plain distinct rows would not:
+    Spark leaves out a ``distinct`` below a maximum and sorts all lines instead.
     """
-    return balances.select(*keys, "versionid_", "sourcepopulateddate_").distinct()
+    return balances.groupBy(*keys, "versionid_").agg(F.max("sourcepopulateddate_").alias("sourcepopulateddate_"))
 
 
 def late_balance_impact(b: ReportBuild) -> DataFrame:

@@ -19,7 +19,7 @@ from pitreport.functions import MONEY, ntz, scale_amount
 from pitreport.operators import filter_accounts
 from pitreport.operators.compare import reconcile_by_digest
 from pitreport.operators.ordered import neighbour
-from pitreport.operators.sizing import broadcast_if_small
+from pitreport.operators.sizing import partitions_for
 from pitreport.plans.checks import latest_loaded_versions, version_loads
 from pitreport.plans.history import VERSION, scaled_lines
 from pitreport.plans.pipeline import LINE_ON, typed_balances
@@ -67,17 +67,21 @@ def ledger_copy_differences(balances: DataFrame, copy: DataFrame) -> DataFrame:
     """
     known = typed_balances(balances)
     latest = latest_loaded_versions(version_loads(known, LINE_ON), LINE_ON).select(*VERSION)
-    lines = known.join(broadcast_if_small(materialize(latest)), VERSION, "left_semi")
+    figures = _figures(known, partitions_for(balances)).join(latest, VERSION)  # one version of each statement
     copied = copy.select(F.col("financialid").try_cast("int").alias("financialid"), "statementid", "versionid_", "accountid", "originrounding", F.col("originbalance").alias("cents"))
     found = reconcile_by_digest(
-        _account_totals(lines), _account_totals(copied), LINE_ON, [*VERSION, "accountid"], ["total"], left_prefix="history_", right_prefix="copy_"
+        _account_totals(figures), _account_totals(_figures(copied, partitions_for(copy))), LINE_ON, [*VERSION, "accountid"], ["total"], left_prefix="history_", right_prefix="copy_"
     )
     status = F.when(F.col("status") == "missing_in_right", "missing").when(F.col("status") == "missing_in_left", "extra").otherwise("differs")
     return found.select(*VERSION, "accountid", status.alias("status"), "history_total", "copy_total")
 
 
-def _account_totals(lines: DataFrame) -> DataFrame:
-    """Stored totals per version and report account; repeated figures count once, absent ones not at all."""
+def _figures(lines: DataFrame, partitions: int) -> DataFrame:
+    """Distinct scaled amounts in the report accounts, in ``partitions`` by version; absent amounts are left out."""
     figures = filter_accounts(lines.where("cents is not null"), REPORT_ACCOUNTS)
-    figures = figures.select(*VERSION, "accountid", scale_amount(F.col("cents"), F.col("originrounding")).alias("amount")).distinct()
+    return figures.select(*VERSION, "accountid", scale_amount(F.col("cents"), F.col("originrounding")).alias("amount")).repartition(partitions, *VERSION).distinct()
+
+
+def _account_totals(figures: DataFrame) -> DataFrame:
+    """Stored totals per version and account."""
     return materialize(figures.groupBy(*VERSION, "accountid").agg(F.sum("amount").cast(MONEY).alias("total")))

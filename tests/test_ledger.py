@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pitreport.accounts import REPORT_ACCOUNTS
 from pitreport.operators.compare import differing_groups, reconcile, reconcile_by_digest
+from pitreport.operators import sizing
 from pitreport.operators.ordered import neighbour
-from pitreport.plans import jobs, ledger
+from pitreport.plans import checks, jobs, ledger
 from pitreport.sources.bucketed import publish_bucketed, read_bucketed
 from pitreport.sources.sinks import VersionedTable, source_table
 
@@ -88,3 +89,37 @@ def test_digests_find_what_a_full_comparison_finds(spark):
     assert {r.g for r in differing_groups(left, right, ["g"]).collect()} == {3, 4, 60}
     assert rows(reconcile_by_digest(left, right, ["g"], ["g", "id"], ["v"])) == rows(reconcile(left, right, ["g", "id"], ["v"]))
     assert reconcile_by_digest(left, left, ["g"], ["g", "id"], ["v"]).count() == 0
+
+
+@pytest.fixture
+def many_parts(spark, monkeypatch):
+    """Made-up ledger lines, and 50 partitions for them where the session would have 8."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    day = dt.datetime(2022, 1, 1)
+    yield spark.createDataFrame([(str(i % 7), "1", i % 35, day + dt.timedelta(i % 35), str(1520 + i % 9), "0", str(i)) for i in range(499)], BALANCES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def moves(df):
+    """Keys and number of partitions of each of the plan's shuffles."""
+    return [line.split("hashpartitioning(")[1].split("),")[0] for line in plan_of(df).splitlines() if "Exchange hashpartitioning(" in line]
+
+
+def test_latest_versions_are_found_without_sorting_the_lines(many_parts):
+    latest = checks.latest_loaded_versions(checks.version_loads(many_parts, ledger.LINE_ON), ledger.LINE_ON)
+    lowest = [line for line in plan_of(latest).splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in lowest, plan_of(latest)
+
+
+def test_copy_comparison_deals_out_figures_by_the_size_of_the_ledger(many_parts, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ledger, "materialize", lambda df: seen.append(df) or df)
+    ledger.ledger_copy_differences(many_parts, many_parts.withColumn("originbalance", F.col("originbalance").cast("decimal(19,4)")))
+    totals = [df for df in seen if "total" in df.columns]
+    assert [sum(", 50" in keys for keys in moves(df)) for df in totals] == [2, 1]  # figures and latest versions; the copy's figures
