@@ -18,7 +18,7 @@ from pitreport.accounts import BUCKETS_BY_NAME
 from pitreport.functions import MONEY, debt_to_ebitda, ntz, scale_amount, to_cents
 from pitreport.operators import filter_accounts
 from pitreport.operators.ordered import last_before, sum_before
-from pitreport.operators.sizing import broadcast_if_small
+from pitreport.operators.sizing import broadcast_if_small, partitions_for
 from pitreport.params import ReportParams
 from pitreport.plans.pipeline import LINE_ON, REPORT_COLUMNS, ReportBuild, full_period, typed_balances
 from pitreport.plans.ratings import eligible_ratings, expand_context
@@ -84,24 +84,27 @@ def balance_restatements(balances: DataFrame) -> DataFrame:
     Each version's totals are sent to two places: to itself as new figures and
     to the next version as old ones.  They meet in one grouping by account, so
     versions are never paired, and a large version is spread over its accounts.
+    The ledger is moved once by version and its totals once by place; the order
+    of the versions comes from a scan that leaves one row of each.
     """
-    lines = scaled_lines(balances).groupBy(*VERSION, "accountid", "amount").agg(F.min("sourcepopulateddate_").alias("loaded_at"))
-    totals = lines.groupBy(*VERSION, "accountid").agg(F.sum("amount").cast(MONEY).alias("total"), F.min("loaded_at").alias("loaded_at"))
+    parts = partitions_for(balances)
+    lines = scaled_lines(balances)
     in_order = Window.partitionBy(*LINE_ON).orderBy("loaded_at", "versionid_")
-    versions = totals.groupBy(*VERSION).agg(F.min("loaded_at").alias("loaded_at")).select(
+    versions = lines.groupBy(*VERSION).agg(F.min("sourcepopulateddate_").alias("loaded_at")).select(
         *VERSION,
         F.when(F.row_number().over(in_order) > 1, F.struct("versionid_", "loaded_at")).alias("own"),
         F.lead(F.struct("versionid_", "loaded_at")).over(in_order).alias("next"),
     )
+    figures = lines.select(*VERSION, "accountid", "amount").repartition(parts, *VERSION).distinct()
+    totals = figures.groupBy(*VERSION, "accountid").agg(F.sum("amount").cast(MONEY).alias("total"))
     nothing = F.lit(None).cast(MONEY)
     places = F.array(
         F.struct(F.col("own").alias("at"), nothing.alias("old"), F.col("total").alias("new")),
         F.struct(F.col("next").alias("at"), F.col("total").alias("old"), nothing.alias("new")),
     )
-    sent = totals.drop("loaded_at").join(versions, VERSION).select(*LINE_ON, "accountid", F.explode(places).alias("p")).where("p.at is not null")
-    met = sent.groupBy(*LINE_ON, F.col("p.at.versionid_"), "accountid").agg(
-        F.max("p.at.loaded_at").alias("loaded_at"), F.max("p.old").alias("old_total"), F.max("p.new").alias("new_total")
-    )
+    sent = totals.join(versions, VERSION).select(*LINE_ON, "accountid", F.explode(places).alias("p")).where("p.at is not null")
+    sent = sent.select(*LINE_ON, "p.at.versionid_", "accountid", "p.at.loaded_at", "p.old", "p.new").repartition(parts, *VERSION, "accountid")
+    met = sent.groupBy(*VERSION, "accountid").agg(F.max("loaded_at").alias("loaded_at"), F.max("old").alias("old_total"), F.max("new").alias("new_total"))
     change = F.when(F.col("old_total").isNull(), "added").when(F.col("new_total").isNull(), "removed").otherwise("changed")
     return met.where(~F.col("old_total").eqNullSafe(F.col("new_total"))).select(*VERSION, "accountid", "loaded_at", change.alias("change"), "old_total", "new_total")
 

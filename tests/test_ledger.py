@@ -11,7 +11,7 @@ from pitreport.accounts import REPORT_ACCOUNTS
 from pitreport.operators.compare import differing_groups, reconcile, reconcile_by_digest
 from pitreport.operators import sizing
 from pitreport.operators.ordered import neighbour
-from pitreport.plans import checks, jobs, ledger
+from pitreport.plans import checks, history, jobs, ledger
 from pitreport.sources.bucketed import publish_bucketed, read_bucketed
 from pitreport.sources.sinks import VersionedTable, source_table
 
@@ -123,3 +123,8 @@ def test_copy_comparison_deals_out_figures_by_the_size_of_the_ledger(many_parts,
     ledger.ledger_copy_differences(many_parts, many_parts.withColumn("originbalance", F.col("originbalance").cast("decimal(19,4)")))
     totals = [df for df in seen if "total" in df.columns]
     assert [sum(", 50" in keys for keys in moves(df)) for df in totals] == [2, 1]  # figures and latest versions; the copy's figures
+
+
+def test_restatements_move_the_ledger_and_its_totals_once(many_parts):
+    found = history.balance_restatements(many_parts)
+    assert len(moves(found)) == 5, plan_of(found)  # lines, totals, and three times only the versions
