@@ -15,6 +15,7 @@ from pitreport.accounts import ACCOUNT_BUCKET, BUCKETS, REPORT_ACCOUNTS
 from pitreport.functions import date_key_issue, ntz, scale_amount, strict_int, zero
 from pitreport.operators import latest_by_max, latest_per_key, rollup_accounts
 from pitreport.operators.ranking import split_rank
+from pitreport.operators.sizing import partitions_for
 from pitreport.plans.pipeline import BUCKET_COLUMNS, KEY, LINE_ON, MEASURE_COLUMNS, ReportBuild, typed_balances
 from pitreport.plans import ratings as rating_plans
 from pitreport.plans.ratings import RATING_COLUMNS, RATING_ORDER_COLUMNS, expand_context, rating_order
@@ -94,8 +95,10 @@ def balances_as_of(balances_raw: DataFrame, moment: dt.datetime) -> DataFrame:
     bound = ntz(moment)
     lines = typed_balances(balances_raw).where(F.col("sourcepopulateddate_") < bound)
     chosen = latest_loaded_versions(version_loads(lines, LINE_ON), LINE_ON).select(*LINE_ON, "versionid_")
-    snap = lines.join(chosen, LINE_ON + ["versionid_"], "left_semi")
-    return snap.select(*LINE_ON, "versionid_", "accountid", scale_amount(F.col("cents"), F.col("originrounding")).alias("amount")).distinct()
+    version = [*LINE_ON, "versionid_"]
+    amounts = lines.select(*version, "accountid", scale_amount(F.col("cents"), F.col("originrounding")).alias("amount"))
+    # Not a semi join, which Spark would move before the repartitioning; there is one chosen version of each statement.
+    return amounts.repartition(partitions_for(balances_raw), *version).distinct().join(chosen, version)
 
 
 def reconcile_bucket_totals(b: ReportBuild, balances_latest: DataFrame) -> DataFrame:

@@ -125,6 +125,11 @@ def test_copy_comparison_deals_out_figures_by_the_size_of_the_ledger(many_parts,
     assert [sum(", 50" in keys for keys in moves(df)) for df in totals] == [2, 1]  # figures and latest versions; the copy's figures
 
 
+def test_the_ledger_of_a_moment_is_dealt_out_by_its_size(many_parts):
+    found = checks.balances_as_of(many_parts, dt.datetime(2022, 1, 20))
+    assert sum(", 50" in keys for keys in moves(found)) == 2, plan_of(found)  # amounts and chosen versions
+
+
 def test_restatements_move_the_ledger_and_its_totals_once(many_parts):
     found = history.balance_restatements(many_parts)
     assert len(moves(found)) == 5, plan_of(found)  # lines, totals, and three times only the versions
