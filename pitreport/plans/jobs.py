@@ -21,6 +21,7 @@ from pitreport.operators import period_bounds as bounds
 from pitreport.operators import history_before as before
 from pitreport.operators import latest_per_key, statement_metrics
 from pitreport.operators.graph import connected_components
+from pitreport.operators.sizing import partitions_for
 from pitreport.operators.sketch import approx_distinct_per_group, approx_quantiles, heavy_hitters
 from pitreport.params import ReportParams
 from pitreport.plans import checks, history, ledger, review
@@ -205,7 +206,7 @@ def balance_restatements(spark: SparkSession, source: str) -> DataFrame:
 def ledger_periods(spark: SparkSession, source: str) -> DataFrame:
     """From when to when each ledger version was current, published with the versions' lines for reading the ledger of any moment."""
     balances = read_source(spark, source, "balances")
-    publish_bucketed(ledger.ledger_lines(balances), _table(spark, "ledger_lines", source), history.VERSION)
+    publish_bucketed(ledger.ledger_lines(balances), _table(spark, "ledger_lines", source), history.VERSION, partitions_for(balances))
     periods = _table(spark, "ledger_periods", source)
     return read_bucketed(periods, publish_bucketed(ledger.ledger_periods(balances), periods, LINE_ON))
 

@@ -40,7 +40,8 @@ def ledger_periods(balances: DataFrame) -> DataFrame:
 
 def ledger_lines(balances: DataFrame) -> DataFrame:
     """Every distinct figure of every version in report units, with the time of its first load."""
-    return scaled_lines(balances).groupBy(*VERSION, "accountid", "amount").agg(F.min("sourcepopulateddate_").alias("first_load"))
+    lines = scaled_lines(balances).repartition(partitions_for(balances), *VERSION)
+    return lines.groupBy(*VERSION, "accountid", "amount").agg(F.min("sourcepopulateddate_").alias("first_load"))
 
 
 def _current(moment: Column) -> Column:

@@ -130,6 +130,11 @@ def test_the_ledger_of_a_moment_is_dealt_out_by_its_size(many_parts):
     assert sum(", 50" in keys for keys in moves(found)) == 2, plan_of(found)  # amounts and chosen versions
 
 
+def test_stored_lines_are_moved_once_in_parts_by_their_size(many_parts):
+    found = ledger.ledger_lines(many_parts)
+    assert len(moves(found)) == 1 and found.rdd.getNumPartitions() == 50
+
+
 def test_restatements_move_the_ledger_and_its_totals_once(many_parts):
     found = history.balance_restatements(many_parts)
     assert len(moves(found)) == 5, plan_of(found)  # lines, totals, and three times only the versions
