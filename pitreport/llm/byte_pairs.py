@@ -29,6 +29,7 @@ from pitreport.llm.words import pieces
 
 CHUNK_BYTES = 1 << 24
 SLICE_WORDS = 1 << 19
+PART_WORDS = 1 << 15
 
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:
@@ -109,9 +110,15 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _strings(words: pa.Array):
+    """``words`` as lists of Python strings, a part at a time, as they take several times the array's memory; one list at least."""
+    for at in range(0, max(1, len(words)), PART_WORDS):
+        yield words.slice(at, PART_WORDS).to_pylist()
+
+
 def _by_slice(words: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``words`` by slice of their hashes and then by letters, which compresses well, and the sorted slices."""
-    part = np.array([zlib.crc32(w.encode()) for w in words.to_pylist()], np.int64) * slices >> 32
+    part = np.fromiter((zlib.crc32(w.encode()) for some in _strings(words) for w in some), np.int64, len(words)) * slices >> 32
     order = pc.sort_indices(words).to_numpy()
     order = order[np.argsort(part[order], kind="stable")]
     return order, part[order]
@@ -136,7 +143,7 @@ def _encode(batches, file: bytes):
     for part, rows in groupby(each_row(batches), lambda row: row["slice"]):
         chunks, lists = zip(*((row["chunk"], unpacked(row["words"])) for row in rows))
         words = pa.concat_arrays(lists).dictionary_encode()
-        ids = pa.array(map(encode, words.dictionary.to_pylist()), pa.list_(pa.int32()))
+        ids = pa.concat_arrays([pa.array(map(encode, some), pa.list_(pa.int32())) for some in _strings(words.dictionary)])
         at = 0
         for chunk, own in zip(chunks, lists):
             found = ids.take(words.indices.slice(at, len(own)))

@@ -34,3 +34,19 @@ def test_chunks_are_cut_by_size(tmp_path, monkeypatch):
 def test_empty_table(spark):
     file = byte_pairs.rank_file()
     assert byte_pairs.encode_documents(spark.createDataFrame([], "doc_id long, text string"), file).count() == 0
+
+
+def test_words_become_python_strings_a_part_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    words = pa.array([f"{i:0200d}" for i in range(200_000)])  # 40 MB of made-up words
+    tracemalloc.start()
+    try:
+        order, part = byte_pairs._by_slice(words, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(order) == list(range(len(words))) and set(part) == set(range(5))
+    assert peak < 30e6
