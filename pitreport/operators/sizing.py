@@ -36,4 +36,4 @@ def partitions_for(table: DataFrame) -> int:
     holds all their rows and merges hardly any.  Counting a stored table reads
     only its files' footers.
     """
-    return min(MOST_PARTITIONS, table.count() // ROWS_PER_TASK + 1)
+    return min(MOST_PARTITIONS, max(2, table.count() // ROWS_PER_TASK + 1))
