@@ -6,13 +6,15 @@ back to one word less, at a discount, and at last to the word's own frequency.
 scored, else nothing would ever be unseen.
 
 The count tables are partitioned by n-gram hash.  Documents are taken in
-*chunks*, whose words stay in one file each; a chunk sends its distinct
-n-grams to the tables once, with their numbers, and gets their totals back,
-which are joined to the chunk's documents and summed per document.
+*chunks*, whose words stay in one file each.  Length by length, a chunk sends
+its distinct n-grams to the tables once, with their numbers, and gets their
+totals back.  An n-gram can only occur in another document if the two shorter
+ones inside it do, so the others, most of the longer ones, are never sent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
@@ -21,13 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitreport.llm.storage import each_row, load_batch, new_folder, save_batch, spread, stored
+from pitreport.llm.storage import each_row, load_batch, new_folder, save_batch, stored
 from pitreport.llm.words import WHITESPACE, WordHasher, pieces, windows
 
 DISCOUNT = 0.4
 CHUNK_WORDS = 1 << 21
 TABLE_WORDS = 1 << 21
-SCORED_WORDS = 1 << 18
 _HASHER = WordHasher(WHITESPACE, fold_case=True)
 
 
@@ -46,13 +47,22 @@ def score_documents(docs: DataFrame, order: int = 2) -> DataFrame:
     chunks = stored(rows.mapInArrow(partial(_chunks, folder=folder), "chunk string, n_words long"), "word-chunks")
     total = chunks.agg(F.sum("n_words")).first()[0] or 0
     bits = max(0, int(total // TABLE_WORDS).bit_length())
-    grams = spread(chunks.select("chunk"), 1).mapInArrow(partial(_requests, bits=bits, order=order), "slice long, chunk string, size int, keys binary, counts binary")
-    tables = grams.repartition("slice", "size").sortWithinPartitions("slice", "size").mapInArrow(_totals, "chunk string, size int, slice long, totals binary")
-    answers = tables.repartition("chunk").sortWithinPartitions("chunk", "size", "slice")
-    scored = answers.mapInArrow(partial(_score, total=total, order=order), "doc_id long, n_words long, log_score double")
+    answers = _ask(chunks, bits)
+    for _ in range(1, order):
+        chunks = stored(answers.mapInArrow(partial(_answered, folder=folder), "chunk string"), "answered-chunks")
+        answers = _ask(chunks, bits)
+    scored = answers.mapInArrow(partial(_score, total=total), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
 
 
+def _ask(chunks: DataFrame, bits: int) -> DataFrame:
+    """The totals of every chunk's n-grams, one word longer than those it has totals of."""
+    n = max(1, chunks.count())
+    grams = chunks.select("chunk").repartition(n).mapInArrow(partial(_requests, bits=bits), "slice long, chunk string, n long, keys binary, counts binary")
+    tables = grams.repartition("slice").sortWithinPartitions("slice").mapInArrow(partial(_totals, bits=bits), "chunk string, slice long, n long, totals binary")
+    return tables.repartition(n, "chunk").sortWithinPartitions("chunk", "slice")
+
+
 def _chunks(batches, folder: str):
     docs, sizes, words, n = [], [], [], 0
     for batch in pieces(batches, 1):
@@ -69,102 +79,149 @@ def _chunks(batches, folder: str):
 
 
 def _chunk(folder: str, docs: list, sizes: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-    distinct, numbers = np.unique(words, return_inverse=True)
-    binary = [pa.array([x.tobytes()], pa.binary()) for x in (sizes.astype("<i8"), distinct, numbers.astype("<u4"))]
+    distinct, numbers, counts = np.unique(words, return_inverse=True, return_counts=True)
+    common = np.argsort(-counts)  # small numbers for common words take less space
+    rank = np.empty(len(common), np.int64)
+    rank[common] = np.arange(len(common))
+    binary = [pa.array([x], pa.binary()) for x in (sizes.astype("<i8").tobytes(), distinct[common].tobytes(), _pack(rank[numbers]))]
     path = save_batch(folder, pa.RecordBatch.from_arrays([pa.array([docs], pa.list_(pa.int64())), *binary], ["doc_ids", "sizes", "hashes", "numbers"]))
     return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(words)], pa.int64())], ["chunk", "n_words"])
 
 
-def _read(chunk: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's document ids and bounds, distinct words, and their numbers in order."""
-    row = load_batch(chunk)
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with their first bytes together, then their second ones, and so on."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _unpack(cell: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(cell, 8 * n, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
+def _read(chunk: str) -> tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A chunk's document ids and bounds, the words' hashes, and the totals known so far, by length."""
+    row, totals = load_batch(chunk), []
+    while "totals" in row.schema.names:
+        last = row.to_pylist()[0]
+        totals.insert(0, _unpack(last["totals"], last["n"]))
+        row = load_batch(last["chunk"])
     sizes, hashes, numbers = (row.column(name)[0].as_py() for name in ("sizes", "hashes", "numbers"))
     bounds = np.concatenate([[0], np.cumsum(np.frombuffer(sizes, "<i8"))])
-    return row.column("doc_ids").flatten(), bounds, np.frombuffer(hashes, np.uint64), np.frombuffer(numbers, "<u4")
+    return row.column("doc_ids").flatten(), bounds, np.frombuffer(hashes, np.uint64)[_unpack(numbers, int(bounds[-1]))], totals
+
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """What sorts ``keys``, equal ones staying in order.
 
-def _requests(batches, bits: int, order: int):
+    Sorting the keys' upper bits with the places below them is several times
+    faster than sorting places by key, and seldom not enough.
+    """
+    low = np.uint64(len(keys).bit_length())
+    places = (keys >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    places.sort()
+    places = (places & ((np.uint64(1) << low) - np.uint64(1))).view(np.int64)
+    ranked = keys[places]
+    return places if (ranked[1:] >= ranked[:-1]).all() else np.argsort(keys, kind="stable")
+
+
+def _starts(ranked: np.ndarray) -> np.ndarray:
+    """Whether a sorted key differs from the one before."""
+    return np.concatenate([np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1]])
+
+
+def _candidates(words: np.ndarray, bounds: np.ndarray, size: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first places of the n-grams that other documents may have, given how often they have the ones a word shorter."""
+    keys, at = windows(words, bounds, size)
+    if shorter is None:
+        return keys, at
+    may = (shorter[at] > 0) & (shorter[at + 1] > 0)
+    return keys[may], at[may]
+
+
+def _elsewhere(words: np.ndarray, bounds: np.ndarray, totals: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each length, how often the n-gram from each place on occurs outside its own document."""
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    found = None
+    for size, sums in enumerate(totals, 1):
+        keys, at = _candidates(words, bounds, size, found)
+        order = _order(keys)
+        new = _starts(keys[order])
+        own = np.flatnonzero(new | _starts(doc[at[order]]))
+        found = np.zeros(len(words), np.int64)
+        found[at[order]] = sums[np.cumsum(new) - 1] - np.repeat(*[np.diff(own, append=len(keys))] * 2)
+        yield found
+
+
+def _requests(batches, bits: int):
     """A chunk's distinct n-grams with their counts, a row for each slice of the count tables."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            _, bounds, words, places = _read(row["chunk"])
-            out = []
-            for size in range(1, order + 1):
-                if size == 1:
-                    keys, counts = words, np.bincount(places, minlength=len(words))
-                else:
-                    keys, counts = np.unique(windows(words[places], bounds, size)[0], return_counts=True)
-                part = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
-                first = np.flatnonzero(np.diff(part.astype(np.int64), prepend=-1))
-                for a, b in zip(first, np.append(first[1:], len(keys))):
-                    out.append({"slice": int(part[a]), "chunk": row["chunk"], "size": size, "keys": keys[a:b].tobytes(), "counts": counts[a:b].astype("<i8").tobytes()})
-            if not out:  # a chunk without words still gets an answer
-                out = [{"slice": 0, "chunk": row["chunk"], "size": 1, "keys": b"", "counts": b""}]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int64()), ("chunk", pa.string()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-
-def _totals(batches):
+    for row in each_row(batches):
+        _, bounds, words, totals = _read(row["chunk"])
+        shorter = None
+        for shorter in _elsewhere(words, bounds, totals):
+            pass
+        keys = np.sort(_candidates(words, bounds, len(totals) + 1, shorter)[0])
+        first = np.flatnonzero(_starts(keys))
+        keys, counts = keys[first], np.diff(first, append=len(keys))
+        part = (keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)).astype(np.int64)
+        first = np.flatnonzero(_starts(part)) if len(keys) else np.zeros(1, np.int64)  # a chunk without n-grams still gets an answer
+        out = []
+        for a, b in zip(first, np.append(first[1:], len(keys))):
+            steps = np.diff(keys[a:b], prepend=np.uint64(0))
+            out.append({"slice": int(part[a]) if len(part) else 0, "chunk": row["chunk"], "n": int(b - a), "keys": _pack(steps), "counts": _pack(counts[a:b])})
+        yield pa.RecordBatch.from_pylist(out, pa.schema([("slice", pa.int64()), ("chunk", pa.string()), ("n", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
+
+
+def _totals(batches, bits: int):
     """Answers of one slice of a count table after another; rows arrive sorted by slice."""
-    for _, rows in groupby(each_row(batches), lambda row: (row["slice"], row["size"])):
-        yield _answer(list(rows))
+    for _, rows in groupby(each_row(batches), lambda row: row["slice"]):
+        yield _answer(list(rows), bits)
 
 
-def _answer(rows: list[dict]) -> pa.RecordBatch:
-    keys = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), "<i8")
-    order = np.argsort(keys, kind="stable")
-    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+def _answer(rows: list[dict], bits: int) -> pa.RecordBatch:
+    keys = np.concatenate([np.cumsum(_unpack(r["keys"], r["n"]).view(np.uint64)) for r in rows]) << np.uint64(bits)  # a slice's keys start alike
+    counts = np.concatenate([_unpack(r["counts"], r["n"]) for r in rows])
+    order = _order(keys)
+    new = _starts(keys[order])
     sums = np.add.reduceat(counts[order], np.flatnonzero(new)) if len(keys) else counts
-    totals = np.empty(len(keys), "<i8")
+    totals = np.empty(len(keys), np.int64)
     totals[order] = sums[np.cumsum(new) - 1]
-    ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
-    out = [{"chunk": r["chunk"], "size": r["size"], "slice": r["slice"], "totals": part.tobytes()} for r, part in zip(rows, np.split(totals, ends[:-1]))]
-    return pa.RecordBatch.from_pylist(out, pa.schema([("chunk", pa.string()), ("size", pa.int32()), ("slice", pa.int64()), ("totals", pa.binary())]))
+    ends = np.cumsum([r["n"] for r in rows])
+    out = [{"chunk": r["chunk"], "slice": r["slice"], "n": r["n"], "totals": _pack(part)} for r, part in zip(rows, np.split(totals, ends[:-1]))]
+    return pa.RecordBatch.from_pylist(out, pa.schema([("chunk", pa.string()), ("slice", pa.int64()), ("n", pa.int64()), ("totals", pa.binary())]))
+
 
+def _by_chunk(batches) -> Iterator[tuple[str, np.ndarray]]:
+    """Each chunk with the totals of its n-grams; answers arrive sorted by chunk and slice."""
+    for chunk, answers in groupby(each_row(batches), lambda row: row["chunk"]):
+        yield chunk, np.concatenate([_unpack(answer["totals"], answer["n"]) for answer in answers])
 
-def _elsewhere(totals: np.ndarray, places: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each n-gram occurrence, how often the n-gram occurs outside its own document."""
-    _, group, own = np.unique(doc * np.int64(len(totals)) + places, return_inverse=True, return_counts=True)
-    return totals[places] - own[group]
 
+def _answered(batches, folder: str):
+    """Keep each chunk's totals in a file that names the chunk's file before."""
+    for chunk, totals in _by_chunk(batches):
+        path = save_batch(folder, pa.RecordBatch.from_pylist([{"chunk": chunk, "n": len(totals), "totals": _pack(totals)}]))
+        yield pa.RecordBatch.from_arrays([pa.array([path])], ["chunk"])
 
-def _score(batches, total: int, order: int):
-    """Scores of one chunk after another; answers arrive sorted by chunk."""
-    for chunk, answers in groupby(each_row(batches), lambda row: row["chunk"]):
-        parts = [[] for _ in range(order)]
-        for answer in answers:
-            parts[answer["size"] - 1].append(answer["totals"])
-        totals = [np.frombuffer(b"".join(part), "<i8") for part in parts]
-        docs, bounds, words, places = _read(chunk)
-        keys = [np.unique(windows(words[places], bounds, size)[0]) for size in range(2, order + 1)]
-        first = 0
-        while first < len(docs):  # some documents at a time, to bound memory
-            stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SCORED_WORDS, "right")) - 1)
-            part, within = places[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first]
-            grams = [(part.astype(np.int64), np.arange(len(part)))]
-            for size, known in enumerate(keys, 2):
-                hashes, at = windows(words[part], within, size)
-                grams.append((np.searchsorted(known, hashes), at))
-            scores = _log_scores(grams, within, totals, total)
-            yield pa.RecordBatch.from_arrays([docs.slice(first, stop - first), pa.array(np.diff(within)), pa.array(scores)], ["doc_id", "n_words", "log_score"])
-            first = stop
-
-
-def _log_scores(grams: list[tuple[np.ndarray, np.ndarray]], bounds: np.ndarray, totals: list[np.ndarray], total: int) -> np.ndarray:
-    """Summed log scores of documents, given for each length the n-grams' numbers and first places, and their totals."""
+
+def _score(batches, total: int):
+    """Scores of one chunk after another."""
+    for chunk, last in _by_chunk(batches):
+        docs, bounds, words, totals = _read(chunk)
+        scores = _log_scores(_elsewhere(words, bounds, [*totals, last]), bounds, total)
+        yield pa.RecordBatch.from_arrays([docs, pa.array(np.diff(bounds)), pa.array(scores)], ["doc_id", "n_words", "log_score"])
+
+
+def _log_scores(elsewhere: Iterator[np.ndarray], bounds: np.ndarray, total: int) -> np.ndarray:
+    """Summed log scores of documents, given for each length how often other documents have the n-gram from each place on."""
     sizes = np.diff(bounds)
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    others = np.maximum(total - sizes, 1)[doc]
-    before = _elsewhere(totals[0], grams[0][0], doc)
-    score = np.log(np.where(before > 0, before, DISCOUNT) / others)
-    for longer, ((numbers, at), sums) in enumerate(zip(grams[1:], totals[1:]), 1):
-        if not len(at):
-            break
-        together = _elsewhere(sums, numbers, doc[at])
+    before = next(elsewhere)
+    score = np.log(np.where(before > 0, before, DISCOUNT) / np.repeat(np.maximum(total - sizes, 1), sizes))
+    left = np.repeat(bounds[1:], sizes) - np.arange(len(score))
+    for longer, together in enumerate(elsewhere, 1):
         seen = together > 0
-        score[at[~seen] + longer] += np.log(DISCOUNT)
-        score[at[seen] + longer] = np.log(together[seen] / before[at[seen]])
-        before = np.zeros(len(doc), np.int64)
-        before[at] = together
+        score[np.flatnonzero(~seen & (left > longer)) + longer] += np.log(DISCOUNT)
+        at = np.flatnonzero(seen)
+        score[at + longer] = np.log(together[at] / before[at])
+        before = together
     sums = np.concatenate([[0.0], np.cumsum(score)])
     return sums[bounds[1:]] - sums[bounds[:-1]]

@@ -58,5 +58,19 @@ def test_longer_ngrams_equal_brute_force(spark, monkeypatch, order):
         assert row.log_score == pytest.approx(want)
 
 
+def test_only_ngrams_that_others_may_have_are_looked_up(spark, monkeypatch):
+    ask, sent = language_model._ask, []
+
+    def counted(chunks, bits):
+        answers = ask(chunks, bits)
+        sent.append(answers.agg({"n": "sum"}).first()[0])
+        return answers
+
+    monkeypatch.setattr(language_model, "_ask", counted)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "b a d c f e a b")], "doc_id long, text string").coalesce(1)
+    assert score_documents(docs, order=3).count() == 2
+    assert sent == [6, 11, 0]  # the texts share six words, but only one pair
+
+
 def test_no_documents(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
