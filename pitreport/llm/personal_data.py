@@ -29,6 +29,8 @@ PLAIN_CUES = r"(?i)(version|page|number|order|invoice|section|chapter|part|item|
 PREFIXES = ["AKIA", "ASIA", "ghp_", "gho_", "xoxb", "xoxp", "sk_live", "AIza"]
 #: A word that announces a secret, as in ``aws_secret_access_key``, and what may stand between it and the secret.
 CUE = r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private|auth).?key|credential|login)s?(?:_[A-Za-z0-9_]{1,24}+)?(?:\s(?:is|was)(?=\s))?"
+#: Every ``CUE`` has one of these in lower case.
+CUE_PARTS = ["passw", "passphrase", "passcode", "pwd", "secret", "token", "key", "credential", "login"]
 LINK = r"""[\s:=>"'`(\[{*|,-]"""
 CUES = rf"(?i){CUE}{LINK}{{1,12}}$"
 ASSIGNED = r"[:=][^:=]{0,8}$"
@@ -49,11 +51,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of different kinds may overlap, except that a secret overlaps no other.
     Null texts have no spans.  An existing column ``spans`` is replaced.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), GAP, OTHER)
+    text = F.replace(F.coalesce("text", F.lit("")), F.lit(GAP), F.lit(OTHER))
     model = fit(docs.select(text.alias("text")))
-    secret = F.filter(_suspects(text), lambda s: _log_odds(s, model) > 0)
-    found = F.struct(F.concat(*_patterns(text)).alias("base"), secret.alias("secret"))
-    return docs.withColumn("spans", _let(found, lambda f: F.array_sort(F.concat(f["base"], F.flatten(F.transform(f["secret"], lambda s: _outside(s, f["base"])))))))
+
+    def found(text: Column) -> Column:
+        secret = F.filter(_suspects(text), lambda s: _log_odds(s, model) > 0)
+        return F.struct(F.concat(*_patterns(text)).alias("base"), secret.alias("secret"))
+
+    return docs.withColumn("spans", _let(_let(text, found), lambda f: F.array_sort(F.concat(f["base"], F.flatten(F.transform(f["secret"], lambda s: _outside(s, f["base"])))))))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -154,9 +159,9 @@ def _patterns(text: Column) -> list[Column]:
     byte = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
     return [
         spans(0, F.contains(text, F.lit("@")), dots, email, lambda _: F.lit(True)),
-        spans(1, text.rlike(r"[0-9]\.[0-9]"), text, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda w: w.rlike(rf"^{byte}\.{byte}\.{byte}\.{byte}$")),
-        spans(2, text.rlike("[0-9][ -]?[0-9]"), singles, r"[0-9][0-9 -]{10,}[0-9]", lambda w: digits(w).between(12, 19) & _luhn(F.regexp_replace(w, "[ -]", ""))),
-        spans(3, F.contains(text, F.lit("+")), text, r"\+[0-9][ ().0-9-]+[0-9]", lambda w: digits(w).between(9, 15)),
+        spans(1, text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), text, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda w: w.rlike(rf"^{byte}\.{byte}\.{byte}\.{byte}$")),
+        spans(2, text.rlike("(?:[0-9][ -]?){11}[0-9]"), singles, r"[0-9][0-9 -]{10,}[0-9]", lambda w: digits(w).between(12, 19) & _luhn(F.regexp_replace(w, "[ -]", ""))),
+        spans(3, text.rlike(r"\+[0-9]"), text, r"\+[0-9][ ().0-9-]+[0-9]", lambda w: digits(w).between(9, 15)),
     ]
 
 
@@ -172,7 +177,13 @@ def _luhn(digits: Column) -> Column:
 
 
 def _suspects(text: Column) -> Column:
-    """Words that might be secrets, as (start, end, word, before), ``before`` being up to 64 characters.
+    """Words that might be secrets, as (start, end, word, before), ``before`` being up to 64 characters."""
+    none = F.array().cast("array<struct<start:int,end:int,word:string,before:string>>")
+    return F.when(_may_have_suspects(text), _search_suspects(text)).otherwise(none)
+
+
+def _search_suspects(text: Column) -> Column:
+    """The suspects of a text that may have some.
 
     The last character between a cue and the word after it is marked, which
     lets the pattern take that word whatever its form.
@@ -183,6 +194,13 @@ def _suspects(text: Column) -> Column:
     return F.filter(placed, lambda s: s["word"].rlike("[0-9]") | s["before"].rlike(CUES) | _known(s["word"]))
 
 
+def _may_have_suspects(text: Column) -> Column:
+    """False for most texts without any suspect, which is found much faster than the places of suspects."""
+    cue = _let(F.lower(text), lambda lower: reduce(lambda a, b: a | b, (F.contains(lower, F.lit(part)) for part in CUE_PARTS)))
+    known = reduce(lambda a, b: a | b, (F.contains(text, F.lit(p)) for p in PREFIXES))
+    return cue | known | text.rlike(r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{12}")
+
+
 def _known(word: Column) -> Column:
     return reduce(lambda a, b: a | b, (F.startswith(word, F.lit(p)) for p in PREFIXES))
 
