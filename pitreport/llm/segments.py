@@ -62,3 +62,16 @@ def segment_codes(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     distinct += place
     used = np.bincount(codes, minlength=len(distinct)) > 0
     return [s for s, u in zip(distinct, used.tolist()) if u], (np.cumsum(used) - 1)[codes], np.cumsum(counts)
+
+
+def in_order(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The ids of all texts in one array, and where each text's ids end in it.
+
+    ``codes`` and ``ends`` are as from ``segment_codes``; the ids of segment i
+    are the ``sizes[i]`` ones from ``starts[i]`` on.
+    """
+    n = sizes[codes]
+    after = np.cumsum(n)
+    at = np.repeat(starts[codes] - (after - n), n)
+    at += np.arange(len(at))
+    return ids[at], np.concatenate([[0], after])[ends].tolist()

@@ -14,6 +14,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitreport.llm.huffman import Codebook, code_lengths
-from pitreport.llm.segments import segment_codes
+from pitreport.llm.segments import in_order, segment_codes
 from pitreport.llm.storage import file_system, new_file, spread, stored
 from pitreport.llm.words import pieces
 
 BLOCK_TOKENS = 1 << 20
-CACHED_SEGMENTS = 600_000
+#: So much text is encoded at a time, and each distinct word in it once.
+ENCODED_BYTES = 1 << 23
 MAGIC = b"TOKENS01"
 NO_ID = -(1 << 63)
 INDEX = "part int, block int, file string, offset long, size long, n_tokens long"
-_cache: dict[str, bytes] = {}
-_cache_of = [None]
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -70,68 +70,118 @@ def checksums(documents: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(text: str):
+def _tokenizers(text: str):
+    """The tokenizer, and one that takes a whole text for one word."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
-    tokenizer = Tokenizer.from_str(text)
-    tokenizer.encode_special_tokens = True
-    tokenizer.model._resize_cache(0)  # every word is encoded once, so remembering it costs more than it saves
-    return tokenizer
+    both = Tokenizer.from_str(text), Tokenizer.from_str(text)
+    for tokenizer in both:
+        tokenizer.encode_special_tokens = True
+        tokenizer.model._resize_cache(0)  # every word is encoded once, so remembering it costs more than it saves
+    both[1].pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    return both
 
 
 def _encode(batches, tokenizer: str, end_id: int):
-    encoder, end = _tokenizer(tokenizer), struct.pack("<I", end_id)
-    if _cache_of[0] is not encoder:
-        _cache.clear()
-        _cache_of[0] = encoder
-    for batch in pieces(batches, 1):
+    (encoder, uncut), end = _tokenizers(tokenizer), struct.pack("<I", end_id)
+    for batch in pieces(batches, 1, ENCODED_BYTES):
         distinct, codes, ends = segment_codes(batch.column(1))
-        encoded = [_cache.get(s) for s in distinct]
-        new = [i for i, ids in enumerate(encoded) if ids is None]
-        if len(_cache) + len(new) > CACHED_SEGMENTS:
-            _cache.clear()
-            _cache.update((s, ids) for s, ids in zip(distinct, encoded) if ids is not None)
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            found = dict(_encode_segments(encoder, [distinct[i] for i in some]))
-            _cache.update(found)
-            for i in some:
-                encoded[i] = found[distinct[i]]
-        packed, lasts = _concatenated(encoded, codes, ends)
+        packed, lasts = in_order(*_encode_segments(encoder, uncut, distinct), codes, ends)
         ids = [pack_ids(packed[a:b].tobytes() + end) for a, b in zip([0, *lasts], lasts)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
 
-def _concatenated(encoded: list[bytes], codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The ids of ``encoded[code]`` for all ``codes`` in one array, and where each text's ids end in it."""
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    starts, n = np.cumsum(sizes) - sizes, sizes[codes]
-    after = np.cumsum(n)
-    at = np.repeat(starts[codes] - (after - n), n) + np.arange(n.sum())
-    return np.frombuffer(b"".join(encoded), "<u4")[at], np.concatenate([[0], after])[ends].tolist()
-
-
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _token_sizes(encoder) -> np.ndarray:
     """How many bytes each token stands for; a byte-level token has one character per byte."""
     return np.array([len(encoder.id_to_token(i) or "") for i in range(encoder.get_vocab_size())], np.int64)
 
 
-def _encode_segments(encoder, segments: list[str], together: int = 200) -> Iterator[tuple[str, bytes]]:
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Letters, numbers and marks of European scripts as 1, 2 and 3, and a new line as 4.
+
+    Other white space, control characters, the apostrophe (it may split a word)
+    and, as the last entry, all further characters are 0.
+    """
+    kinds = [{"L": 1, "N": 2, "M": 3, "P": 3, "S": 3}.get(category(chr(c))[0], 0) for c in range(0x530)]
+    kinds[ord("'")], kinds[ord("\n")] = 0, 4
+    return np.array([*kinds, 0], np.uint8)
+
+
+def _encode_segments(encoder, uncut, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all segments, where each one's begin, and how many they are.
+
+    Segments of a blank and known characters are cut into words here, where the
+    kind of character changes, so that equal words are encoded once.
+    """
+    lengths = np.fromiter(map(len, segments), np.int64, len(segments))
+    chars = np.frombuffer("".join(segments).encode("utf-32-le"), "<u4")
+    kinds = _kinds()[np.minimum(chars, 0x530)]
+    kinds[1:][(chars[1:] == ord("\n")) & ((chars[:-1] == ord("\n")) | (chars[:-1] == ord(" ")))] = 0
+    others = np.concatenate([[0], np.cumsum(kinds == 0)])[np.concatenate([[0], np.cumsum(lengths)])]
+    simple = np.array([s[:1] == " " for s in segments], bool) & (np.diff(others) == 1) & (lengths > 1)
+
+    inside = np.repeat(simple, lengths)
+    chars, kinds = chars[inside], kinds[inside]
+    after = np.append(kinds[1:], 0)[: len(kinds)]
+    last = np.flatnonzero((kinds != 0) & (kinds != after))  # a blank belongs to the word after it
+    bounds = np.append(0, np.cumsum(1 + (chars >= 0x80))[last]).astype(np.int32)
+    text = "".join([s for s, x in zip(segments, simple.tolist()) if x]).encode()
+    words = pa.StringArray.from_buffers(len(last), pa.py_buffer(bounds), pa.py_buffer(text)).dictionary_encode()
+    found = _encode_words(encoder, uncut, words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    ids, ends = in_order(*found, words.indices.to_numpy(), np.flatnonzero(after[last] == 0) + 1)
+
+    rest = [s for s, x in zip(segments, simple.tolist()) if not x]
+    known = dict(_encode_others(encoder, rest))
+    rest = [known[s] for s in rest]
+    sizes = np.zeros(len(segments), np.int64)
+    sizes[simple], sizes[~simple] = np.diff(ends, prepend=0), np.array([len(x) // 4 for x in rest], np.int64)
+    starts = np.zeros(len(segments), np.int64)
+    starts[simple], starts[~simple] = np.cumsum(sizes[simple]) - sizes[simple], len(ids) + np.cumsum(sizes[~simple]) - sizes[~simple]
+    return np.concatenate([ids, np.frombuffer(b"".join(rest), "<u4")]), starts, sizes
+
+
+def _encode_words(encoder, uncut, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words, where each one's begin, and how many they are.
+
+    Cutting a text into words takes the library longer than encoding them.  So
+    many words are encoded as one, each after a blank or a new line.  If no
+    token reaches over a word's borders, its ids are as if it stood alone.
+    """
+    ids, reached = _encode_together(uncut, [w if w[0] == " " else "\n" + w for w in words])
+    size = np.array([len(w) if w.isascii() else len(w.encode()) for w in words], np.int64)
+    end = np.cumsum(size + np.array([w[0] != " " for w in words], bool))
+    start, stop = np.searchsorted(reached, end - size), np.searchsorted(reached, end)
+    n = stop - start
+    joined = np.flatnonzero((reached[start] != end - size) | (reached[stop] != end)).tolist()
+    alone = [np.array(e.ids, "<u4") for e in encoder.encode_batch_fast([words[i] for i in joined], add_special_tokens=False)]
+    n[joined] = [len(x) for x in alone]
+    start[joined] = len(ids) + np.cumsum(n[joined]) - n[joined]
+    return np.concatenate([ids, *alone]), start, n
+
+
+def _encode_together(encoder, segments: list[str], together: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``segments``, ``together`` of them in one text, and how many bytes there are before each id and in all."""
+    texts = ["".join(segments[at : at + together]) for at in range(0, len(segments), together)]
+    ids = np.array([i for e in encoder.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
+    return ids, np.append(0, np.cumsum(_token_sizes(encoder)[ids]))
+
+
+def _encode_others(encoder, segments: list[str]) -> Iterator[tuple[str, bytes]]:
     """Each segment with its ids.
 
-    Segments that start with a blank and a word are encoded ``together`` in
-    one text, where no token spans two of them, and told apart by their sizes.
+    Segments that start with a blank and a word are encoded together, as no
+    token spans two of them, and told apart by their sizes.
     """
     inner, single = [], []
     for s in segments:
         (inner if len(s) > 1 and s[0] == " " and not s[1].isspace() and not s[-1].isspace() else single).append(s)
     yield from ((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(single, encoder.encode_batch_fast(single, add_special_tokens=False)))
-    texts = ["".join(inner[at : at + together]) for at in range(0, len(inner), together)]
-    ids = np.array([i for e in encoder.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
-    ends = np.cumsum([len(s.encode()) for s in inner])
-    cuts = (4 * (np.searchsorted(np.cumsum(_token_sizes(encoder)[ids]), ends) + 1)).tolist()
+    ids, reached = _encode_together(encoder, inner)
+    cuts = (4 * np.searchsorted(reached, np.cumsum([len(s.encode()) for s in inner]))).tolist()
     packed = ids.tobytes()
     yield from ((s, packed[a:b]) for s, a, b in zip(inner, [0, *cuts], cuts))
 

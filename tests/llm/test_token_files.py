@@ -47,6 +47,33 @@ def test_segments_encode_alone():
         assert sum((tokenizer.encode(p, add_special_tokens=False).ids for p in parts), []) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_equal_words_are_encoded_once(monkeypatch):
+    """Made-up segments: most are cut into words first, the rest are encoded whole; all have the library's ids."""
+    json = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    encoder, uncut = token_files._tokenizers(json)
+    whole, others = [], token_files._encode_others
+    monkeypatch.setattr(token_files, "_encode_others", lambda encoder, some: whole.extend(some) or others(encoder, some))
+    words, encode_words = [], token_files._encode_words
+    monkeypatch.setattr(token_files, "_encode_words", lambda encoder, uncut, some: words.extend(some) or encode_words(encoder, uncut, some))
+    rng = np.random.default_rng(1)
+    plain = sorted({" a" + "".join(rng.choice(list("aest19.,é£ßЖ%\u0301"), rng.integers(1, 12))) for _ in range(3000)})
+    rest = [" don't", " x\n\ny", " \nx", "first", " 中文", " ", "", " a\x85b"]
+    segments = [" house", " house,", " house.\nThe", *plain, *rest, " house\n"]
+    ids, starts, sizes = token_files._encode_segments(encoder, uncut, segments)
+    assert whole == rest and len(set(words)) == len(words)
+    for text, start, size in zip(segments, starts, sizes, strict=True):
+        assert ids[start : start + size].tolist() == encoder.encode(text, add_special_tokens=False).ids
+
+
+def test_tokens_over_borders():
+    """Words that the uncut text would join to their neighbours are encoded alone."""
+    json = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    encoder, uncut = token_files._tokenizers(json)
+    words = [" the", "\n", "house", "\u00a0", " \u00a0", " is"]
+    ids, starts, sizes = token_files._encode_words(encoder, uncut, words)
+    assert [ids[a : a + n].tolist() for a, n in zip(starts, sizes)] == [encoder.encode(w, add_special_tokens=False).ids for w in words]
+
+
 @pytest.mark.parametrize("block", [1 << 20, 5])
 def test_files_round_trip(spark, monkeypatch, block):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", block)
